@@ -141,11 +141,12 @@ def approx_value_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> D
 def approx_coverage_counts(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Estimated distinct departments, department-days and readings per scenario, in one pass.
 
-    HyperLogLog sketches of ``2 ** 14`` registers have a standard error below 1 percent.
+    Theta sketches of ``2 ** 14`` entries have a standard error below 1 percent. They keep the
+    lowest hashes, so neither repeats nor the order of the rows move an estimate.
     """
 
     def estimate(*columns: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*columns), sketch_bits))
+        return F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(*columns), sketch_bits))
 
     return (
         readings.where(all_present(["scenario", "nom_dep", "time", "metric"]))

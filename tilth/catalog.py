@@ -13,6 +13,7 @@ from collections.abc import Callable
 from graphlib import TopologicalSorter
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,13 @@ _PACKAGES = (
 def named_queries() -> dict[str, Query]:
     """Every named query of the library."""
     modules = [import_module(f"{__package__}.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """The public functions that a module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

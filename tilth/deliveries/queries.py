@@ -45,5 +45,7 @@ def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the forecasts as one headed CSV output per scenario, and read them back."""
     folder = scratch_folder(spark, "export")
-    write_forecast_csv(read_table(spark, data_dir, FORECASTS), folder)
+    forecasts = read_table(spark, data_dir, FORECASTS)
+    # Few outside readers tell an empty name from a missing one, so both are published alike.
+    write_forecast_csv(forecasts.replace("", None, "nom_dep"), folder)
     return read_forecast_csv(spark, folder)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import period_total, total
@@ -19,6 +19,8 @@ from tilth.operators.tables import nan_to_null
 from tilth.schemas import CLIMATE_FEATURES, SEASONAL_FEATURES, YEAR_KEY
 from tilth.settings import FeatureSettings
 
+# The department leads because Spark sorts fastest when the first column tells most rows apart.
+_SERIES = ["nom_dep", "year", "scenario"]
 _DAY_ORDER = ["time", "code_dep"]
 
 
@@ -49,7 +51,7 @@ def dry_runs(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) ->
             F.count("*").alias("run_length"),
         )
     )
-    run_no = F.row_number().over(Window.partitionBy(*YEAR_KEY).orderBy("wet_so_far"))
+    run_no = F.row_number().over(Window.partitionBy(*_SERIES).orderBy("wet_so_far"))
     return runs.select(
         *YEAR_KEY, run_no.cast("long").alias("run_no"), "start_time", "end_time", "run_length"
     )
@@ -129,8 +131,8 @@ def _is_dry(settings: FeatureSettings) -> Column:
     return holds(F.col("precip") < settings.dry_below_mm)
 
 
-def _days_so_far():
-    in_order = Window.partitionBy(*YEAR_KEY).orderBy(*_DAY_ORDER)
+def _days_so_far() -> WindowSpec:
+    in_order = Window.partitionBy(*_SERIES).orderBy(*_DAY_ORDER)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 

@@ -124,7 +124,8 @@ def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
     arranged by their content and checkpointed, so a rerun or a lost executor changes nothing.
     """
     spark = rows.sparkSession
-    examples = rows.where(is_finite("yield")).select("features", "yield")
+    # Without their descriptions all features count as ordered numbers, which trees split faster.
+    examples = rows.where(is_finite("yield")).select("features", "yield").withMetadata("features", {})
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("there are no labelled rows to train on")

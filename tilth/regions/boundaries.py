@@ -17,9 +17,9 @@ def region_table(boundaries: DataFrame, name_field: str | None = None) -> DataFr
     """``feature_no``, ``name_field`` and ``name`` per feature; null unless the name is text."""
     if name_field is None:
         name_field = find_name_field(boundaries)
-    entries = F.filter(_properties(), lambda entry: entry["key"] == name_field)
-    name = _text_of(F.try_element_at(entries, F.lit(-1))["value"])
-    return boundaries.select(
+    entries = F.filter("properties", lambda entry: entry["key"] == name_field)
+    name = _text_of(F.try_element_at(entries, F.lit(-1)))
+    return _properties(boundaries).select(
         "feature_no", F.lit(name_field).alias("name_field"), name.alias("name")
     )
 
@@ -29,8 +29,8 @@ def find_name_field(boundaries: DataFrame) -> str:
 
     A well-known property wins; otherwise the first that holds text too long to be a code.
     """
-    texts = F.transform(_properties(), lambda entry: F.array(entry["key"], _text_of(entry["value"])))
-    described = boundaries.select("feature_no", texts.alias("texts"))
+    texts = F.transform("properties", lambda entry: F.array(entry["key"], _text_of(entry)))
+    described = _properties(boundaries).select("feature_no", texts.alias("texts"))
     first = described.orderBy(F.isnull("texts"), "feature_no").first()
     properties = dict(first.texts or []) if first else {}
     known = [key for key in NAME_PROPERTIES if key in properties]
@@ -40,16 +40,18 @@ def find_name_field(boundaries: DataFrame) -> str:
     return (known + wordy)[0]
 
 
-def _properties() -> Column:
-    """A feature's properties as (key, value) entries in document order; null if it has none.
+def _properties(boundaries: DataFrame) -> DataFrame:
+    """Each feature's ``properties`` as (key, value) entries in document order, or null.
 
-    The parser skips the geometry without building it. Reading the text as a list of one makes
-    it refuse anything that trails the feature.
+    The parser skips the geometry without building it. Reading the text as a list that must
+    have one element exposes anything that trails the feature.
     """
     schema = "ARRAY<STRUCT<properties: MAP<STRING, VARIANT>>>"
-    parsed = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, _STRICT_JSON)
-    return F.map_entries(F.get(parsed, 0)["properties"])
+    as_list = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, _STRICT_JSON)
+    entries = F.when(F.size("parsed") == 1, F.map_entries(F.get("parsed", 0)["properties"]))
+    return boundaries.withColumn("parsed", as_list).select("feature_no", entries.alias("properties"))
 
 
-def _text_of(value: Column) -> Column:
+def _text_of(entry: Column) -> Column:
+    value = entry["value"]
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

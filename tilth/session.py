@@ -1,4 +1,4 @@
-"""The Spark session used by the command line."""
+"""A Spark session tuned for these jobs. Results never depend on the settings; speed does."""
 
 from __future__ import annotations
 
@@ -6,17 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results never depend on these settings; speed does.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that Spark reads only when it starts.
+_STARTUP_SETTINGS = {
+    # Boosting sends thousands of tiny broadcasts, and each one allocates a whole block.
+    "spark.broadcast.blockSize": "256k",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# Settings that give way to those of the cluster or of ``spark-submit``.
+_SQL_DEFAULTS = {
     # A reading takes under three bytes in Parquet, so a default 128 MB split would hand
     # more than 50 million rows to one task and overflow its partial aggregate.
-    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -27,4 +31,9 @@ def build_session(
     builder = SparkSession.builder.appName("tilth")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
