@@ -13,7 +13,7 @@ from tests.builders import INF, NAN
 from tilth.settings import DAILY_MEASURES, PRECIPITATION, SCENARIO_LABELS
 
 HOT = "Grande_Plaine"
-SHARED_NAMES = ["Ain", " Ain", "Cote_d_Or", "Saint_Denis ", "", "Haute_Loire", "Zed", "ain"]
+SHARED_NAMES = ["Ain", " Ain", "Cote_d_Or", "Saint_Denis\u00a0", "", "Haute_Loire", "Zed", "ain"]
 CLIMATE_NAMES = [*SHARED_NAMES, "Loire", "Indre_et_Loire", "Sainte_Foy", "_"]
 HARVEST_NAMES = [*SHARED_NAMES, "\tZed ", "Côte-d’Or", "HAUTE-LOIRE", "Loiret", "Foy", " ", 'A;"b\nc']
 MANY_NAMES = [f"Canton_{number:02d}" for number in range(80)]

@@ -22,7 +22,7 @@ def lines_of(spark, files):
 
 def test_headers_are_cleaned_and_judged(spark):
     files = {
-        "a": ['﻿Department; Year ;"YIELD";Area;Production*;"a;b"'],
+        "a": ['\ufeffDepartment; Year ;"YIELD";Area;Production*;"a;b"'],
         "b": [";department;year;Yield (t/ha);production"],
         "c": [f"{HEADER};Unnamed: 0"],
         "d": [None, HEADER],

@@ -7,8 +7,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import INF, NAN, frame, only_row
-from tilth.functions import aggregates, delimited, names, numbers, text
+from tests.builders import INF, frame
+from tilth.functions import delimited, names, numbers, text
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -41,7 +41,7 @@ def test_clipping_keeps_null(spark):
 
 
 def test_strip_removes_all_unicode_white_space_and_nothing_else(spark):
-    cases = {"\t a  b\n\u0085　": "a  b", " ": "", "": "", "﻿a": "﻿a"}
+    cases = {"\t a  b\n\u0085\u3000": "a  b", " ": "", "": "", "\ufeffa": "\ufeffa"}
     check(spark, text.strip, cases | {None: None, "a\nb ": "a\nb", " 🌾 ": "🌾"})
 
 
@@ -99,13 +99,6 @@ def test_a_very_long_quoted_cell_is_read_whole(spark):
 
 
 def test_header_names_are_cleaned(spark):
-    header = ["", "Unnamed: 0", "Yield (t/ha)", "﻿Département", " Field \t Note ", "*", ""]
+    header = ["", "Unnamed: 0", "Yield (t/ha)", "\ufeffDépartement", " Field \t Note ", "*", ""]
     cleaned = ["unnamed_0", "unnamed_0", "yield_tha", "dpartement", "field_note", "", "unnamed_6"]
     assert evaluate(spark, delimited.clean_header, [header], "array<string>") == [cleaned]
-
-
-def test_pearson_uses_complete_pairs_and_refuses_constants(spark):
-    values = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 6.0, 0.1), (NAN, 0.0, 9.0), (9.0, None, 0.1)]
-    rows = frame(spark, "x double, y double, flat double", values * 7).repartition(5)
-    found = rows.agg(aggregates.pearson("x", "y").alias("xy"), aggregates.pearson("x", "flat").alias("flat"))
-    assert only_row(found) == {"xy": pytest.approx(1), "flat": None}

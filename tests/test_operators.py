@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import INF, NAN, frame, only_row, tuples
 from tilth.operators import joins, ordering, profiles, quantiles
 from tilth.operators.containment import contained_pairs
-from tilth.operators.correlation import fit_parabolas, trace_parabolas
+from tilth.operators.correlation import correlations_with, fit_parabolas, trace_parabolas
 from tilth.operators.sampling import exact_sample
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -68,11 +68,11 @@ def test_top_rows_of_each_group(spark, skewed, k):
     assert tuples(found, "id", "place") == sorted((r[1], place) for top in leaders for place, r in top)
 
 
-@pytest.mark.parametrize("in_task_values", [0, 200, 10_000])
-def test_quantiles_are_exact_on_either_path(spark, skewed, in_task_values):
+@pytest.mark.parametrize("in_task_rows", [0, 200, 10_000])
+def test_quantiles_are_exact_on_either_path(spark, skewed, in_task_rows):
     levels = {"low": 0.0, "p05": 0.05, "p50": 0.5, "p95": 0.95, "high": 1.0}
     rows = skewed_frame(spark, skewed)
-    described = quantiles.describe_groups(rows, ["group"], "value", levels, in_task_values)
+    described = quantiles.describe_groups(rows, ["group"], "value", levels, in_task_rows)
     found = {row[0]: row[1:] for row in described.collect()}
     assert found.pop("no values") == (0, *[None] * 9)
     assert found.pop("single") == (1, 2.5, None, *[2.5] * 7)
@@ -83,6 +83,21 @@ def test_quantiles_are_exact_on_either_path(spark, skewed, in_task_values):
         assert figures == pytest.approx((len(x), x.mean(), x.std(ddof=1), x.min(), *spread, x.max()))
 
 
+def test_quantiles_are_exact_when_nearly_all_values_share_one_bin(spark):
+    crowded = spark.range(300_000).select((280 + F.rand(1) / 1e6).alias("x"))
+    rows = crowded.union(frame(spark, "x double", zip([-1e150, -0.0, 0.0, 1e-300, 1e150, None])))
+    found = only_row(quantiles.describe_column(rows, "x", quantiles.QUARTILES))
+    expected = np.quantile(rows.dropna().toPandas().x, [0.25, 0.5, 0.75])
+    np.testing.assert_allclose([found[name] for name in quantiles.QUARTILES], expected, 1e-15)
+
+
+def test_listed_membership_falls_back_to_a_join(spark):
+    rows = spark.range(3000)
+    for limit in (10, joins.MAX_LISTED_VALUES + 500):
+        flagged = joins.with_listed_membership(rows, "known", spark.range(limit), "id")
+        assert tuples(flagged.where("known"), "id") == list(zip(range(limit)))
+
+
 def test_lookup_matches_null_keys_only_on_request(spark):
     rows = frame(spark, "key string", [("a",), (None,), ("",)])
     table = frame(spark, "key string, found int", [("a", 1), (None, 2)])
@@ -135,6 +150,13 @@ def test_a_sample_never_exceeds_its_population(spark, size, expected):
     assert exact_sample(spark.range(10), size, ["id"], seed=1).count() == expected
 
 
+def test_correlations_use_complete_pairs_and_refuse_constants(spark):
+    values = [(1.0, 2.0, 0.1), (2.0, 4.0, 0.1), (3.0, 6.0, 0.1), (NAN, 0.0, 9.0), (9.0, None, 0.1)]
+    rows = frame(spark, "x double, y double, flat double", values * 7).repartition(5)
+    found = tuples(correlations_with(rows, "x", ["y", "flat"]))
+    assert found == [("flat", 28, None), ("y", 21, pytest.approx(1))]
+
+
 def test_parabolas_equal_least_squares_and_need_enough_points(spark):
     dice = Random(9)
     far_out = [(x, dice.gauss(5, 1)) for x in (1e4 + dice.random() for _ in range(200))]

@@ -12,7 +12,7 @@ from tilth.cleaning.harvests import with_recovered_yields
 from tilth.functions.numbers import holds, percent
 from tilth.operators.joins import with_figures
 from tilth.operators.ordering import with_row_numbers, with_top_places
-from tilth.operators.quantiles import QUARTILES, describe_large_groups
+from tilth.operators.quantiles import QUARTILES, describe_column
 from tilth.operators.tables import all_present, literal_table, nan_to_null
 from tilth.schemas import HARVEST_MEASURES
 from tilth.sources.scratch import materialize
@@ -126,7 +126,7 @@ def yield_recoverability(harvests: DataFrame) -> DataFrame:
         F.count_if("recovered").alias("n_recoverable"),
         F.count_if(~F.col("recovered")).alias("n_unrecoverable"),
     )
-    return with_figures(counts, describe_large_groups(missing, [], "yield", QUARTILES).drop("n"))
+    return with_figures(counts, describe_column(missing, "yield", QUARTILES).drop("n"))
 
 
 def _missing_counts() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilth.functions.numbers import holds, is_finite, percent, present
 from tilth.operators.joins import with_figures
 from tilth.operators.ordering import with_top_places
-from tilth.operators.quantiles import QUARTILES, describe_large_groups
+from tilth.operators.quantiles import QUARTILES, describe_column
 from tilth.operators.tables import all_present, nan_to_null
 
 SMALL_AREA_HA = 100
@@ -57,16 +57,14 @@ def ratio_summary(checked: DataFrame) -> DataFrame:
             for level in DISAGREEMENT_LEVELS_PCT
         ],
     )
-    spread = describe_large_groups(nan_to_null(checked), [], "diff", QUARTILES)
+    spread = describe_column(nan_to_null(checked), "diff", QUARTILES)
     return with_figures(counts, spread.drop("n"))
 
 
 def yield_fences(harvests: DataFrame, reach: float = 1.5) -> DataFrame:
     """One row: the bounds that lie ``reach`` interquartile ranges outside the yield quartiles."""
-    quartiles = describe_large_groups(
-        harvests.where(is_finite("yield")), [], "yield", {"q1": 0.25, "q3": 0.75}
-    )
-    q1, q3 = F.col("q1"), F.col("q3")
+    quartiles = describe_column(harvests.where(is_finite("yield")), "yield", QUARTILES)
+    q1, q3 = F.col("p25"), F.col("p75")
     return quartiles.select(
         (q1 - reach * (q3 - q1)).alias("low_bound"), (q3 + reach * (q3 - q1)).alias("high_bound")
     )

@@ -14,7 +14,7 @@ from tilth.cleaning.harvests import with_recovered_yields
 from tilth.functions.aggregates import total
 from tilth.functions.numbers import holds, percent, present
 from tilth.functions.text import strip
-from tilth.operators.joins import lookup, with_membership
+from tilth.operators.joins import lookup, with_listed_membership, with_membership
 from tilth.operators.tables import all_present, nan_to_null, one_row_each, trimmed_names, union_all
 from tilth.schemas import DEPARTMENT_YEAR, HARVEST_MEASURES
 from tilth.settings import DAILY_MEASURES, HISTORICAL, PRECIPITATION
@@ -66,7 +66,8 @@ def cleaning_funnel(harvests: DataFrame, readings: DataFrame) -> DataFrame:
         "area": F.col("area") > 0,
     }
     survivors = zip(rules, accumulate(rules.values(), Column.__and__))
-    return _with_known_keys(with_recovered_yields(harvests), historical(readings)).select(
+    past = materialize(historical(readings).select(*DEPARTMENT_YEAR).distinct())
+    return _with_known_keys(with_recovered_yields(harvests), past).select(
         one_row_each(
             {
                 "step_no": step_no,
@@ -140,4 +141,4 @@ def _with_known_keys(harvests: DataFrame, past: DataFrame) -> DataFrame:
     """Flag rows whose department, trimmed on both sides, and whose year occur in ``past``."""
     names = trimmed_names(past, "nom_dep")
     rows = with_membership(harvests, "known_department", names, {"nom_dep": strip("department")})
-    return with_membership(rows, "known_year", past, ["year"])
+    return with_listed_membership(rows, "known_year", past, "year")

@@ -46,7 +46,7 @@ def fuzzy_name_match(reconciled: DataFrame) -> DataFrame:
     A ``match`` has the same audit key. Only a name without one is given ``similar`` names:
     those whose key contains its key or is contained in it.
     """
-    keyed = materialize(reconciled.withColumn("key", audit_spelling("nom_dep")).where("key != ''"))
+    keyed = materialize(reconciled.withColumn("key", audit_spelling("nom_dep"))).where("key != ''")
     wanted = keyed.where("NOT in_climate").select("nom_dep", "key").toDF("yield_name", "yield_key")
     known = keyed.where("in_climate").select("nom_dep", "key").toDF("climate_name", "climate_key")
     matches = lookup(wanted, known, {"climate_key": "yield_key"}, "inner")

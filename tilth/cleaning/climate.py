@@ -16,20 +16,15 @@ def historical(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("scenario") == HISTORICAL)
 
 
-def is_measurement() -> Column:
-    """Whether a reading is of a known metric and has a value."""
-    known = F.col("metric").isin(list(DAILY_MEASURES))
-    return known & F.isnotnull("value") & ~F.isnan("value")
-
-
 def value_of(metric: str) -> Column:
     """The reading's value if it is of this metric, else null."""
     return F.when(F.col("metric") == metric, F.col("value"))
 
 
 def accepted_readings(readings: DataFrame) -> DataFrame:
-    """The measurements that have a whole day key, each in the column of its measure."""
-    accepted = readings.where(all_present(DAY_KEY) & is_measurement())
+    """The readings with a whole day key, a known metric and a value, in its measure's column."""
+    known = F.col("metric").isin(list(DAILY_MEASURES))
+    accepted = readings.where(all_present([*DAY_KEY, "value"]) & known & ~F.isnan("value"))
     measures = [value_of(metric).alias(name) for metric, name in DAILY_MEASURES.items()]
     return accepted.select(*DAY_KEY, *measures)
 

@@ -37,7 +37,7 @@ def project_production(
 ) -> DataFrame:
     """Grow each department's baseline area by a yearly rate and apply the predicted yield.
 
-    Adds ``area_baseline``, ``area_adj`` and ``production_pred``, all null without a baseline.
+    Adds the baseline's columns, ``area_adj`` and ``production_pred``, all null without one.
     A baseline that holds a department twice fails, since it would double that production.
     """
     if not -MAX_GROWTH_PCT <= growth_pct <= MAX_GROWTH_PCT:

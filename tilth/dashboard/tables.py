@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.dashboard.history import baseline_area, observed_harvests
 from tilth.dashboard.projection import project_production, usable_forecasts, without_baseline
-from tilth.operators.joins import matching
+from tilth.operators.joins import lookup, matching
 from tilth.operators.tables import union_tagged
 from tilth.regions.matching import place_departments, unplaced, with_places
 from tilth.reporting import warn_about
@@ -31,10 +31,13 @@ def projection_table(
 ) -> DataFrame:
     """Projected area and production with map names; departments lacking either are logged."""
     predictions = usable_forecasts(forecasts)
-    places = materialize(place_departments(predictions, regions, fixes))
-    warn_about("forecast departments without a map name", unplaced(places))
-    warn_about("forecast departments without a baseline area", without_baseline(places, baseline))
-    return project_production(with_places(predictions, places), baseline, growth_pct)
+    # All that is known per department is gathered first, so the forecasts are joined only once.
+    places = place_departments(predictions, regions, fixes)
+    departments = materialize(lookup(places, baseline, ["department"]))
+    unprojected = departments.where(F.isnull("area_baseline")).select("department")
+    warn_about("forecast departments without a map name", unplaced(departments))
+    warn_about("forecast departments without a baseline area", unprojected)
+    return project_production(predictions, departments, growth_pct)
 
 
 def dashboard_warnings(

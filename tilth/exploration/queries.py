@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.exploration import relationships, summaries
 from tilth.features.annual import METRIC_FIGURES
-from tilth.features.datasets import exploration_table, explored_yields
+from tilth.features.datasets import complete_exploration_rows, explored_yields
 from tilth.operators.correlation import correlation_pairs
 from tilth.operators.sampling import exact_sample
 from tilth.schemas import CLIMATE_READINGS, HARVESTS
@@ -46,7 +46,7 @@ def department_yield_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield and temperature in the northern and the southern zone."""
     harvests, readings = _raw(spark, data_dir)
-    return summaries.zone_summary(_complete(harvests, readings), readings)
+    return summaries.zone_summary(complete_exploration_rows(harvests, readings), readings)
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,17 +56,14 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among yield and the yearly metric figures, to find redundant ones."""
-    return correlation_pairs(_complete(*_raw(spark, data_dir)), ["yield", *METRIC_FIGURES])
+    complete = complete_exploration_rows(*_raw(spark, data_dir))
+    return correlation_pairs(complete, ["yield", *METRIC_FIGURES])
 
 
 def quadratic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parabolas of yield against four climate figures, traced at 100 points each."""
-    return relationships.yield_curves(_complete(*_raw(spark, data_dir)))
+    return relationships.yield_curves(complete_exploration_rows(*_raw(spark, data_dir)))
 
 
 def _raw(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, HARVESTS, CLIMATE_READINGS)
-
-
-def _complete(harvests: DataFrame, readings: DataFrame) -> DataFrame:
-    return exploration_table(harvests, readings).where("complete")

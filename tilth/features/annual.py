@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.cleaning.climate import historical, is_measurement, value_of
-from tilth.functions.aggregates import period_total
+from tilth.cleaning.climate import historical, value_of
+from tilth.functions.aggregates import once_per_group, period_total
 from tilth.functions.calendar import in_months
 from tilth.functions.numbers import finite, not_negative
 from tilth.functions.text import strip
@@ -108,26 +108,29 @@ def with_lags(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
     return yearly.withColumns({f"{name}_lag1": F.lag(name).over(by_year) for name in columns})
 
 
-def yearly_metric_stats(readings: DataFrame) -> DataFrame:
-    """The mean and maximum of each known metric, per trimmed historical department and year.
+def metric_totals(readings: DataFrame) -> DataFrame:
+    """Each known metric's sum, count and maximum, per historical spelling and year.
 
-    Names are trimmed after a first aggregation, once per year instead of once per reading.
+    Every spelling appears, with or without measurements. ``nom_dep`` is trimmed afterwards,
+    so padded twins are separate rows under one name.
     """
-    measured = historical(readings).where(all_present(DEPARTMENT_YEAR) & is_measurement())
-    parts, figures = [], []
+    parts = [once_per_group(strip("nom_dep")).alias("trimmed")]
     for metric, name in DAILY_MEASURES.items():
-        value = value_of(metric)
-        parts += [
-            F.sum(value).alias(f"{name}_sum"),
-            F.count(value).alias(f"{name}_n"),
-            F.max(value).alias(f"{name}_max"),
-        ]
-        figures += [
-            F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n")).alias(f"{metric}_mean"),
-            F.max(f"{name}_max").alias(f"{metric}_max"),
-        ]
-    as_stored = with_clipped_rain(measured).groupBy(*DEPARTMENT_YEAR).agg(*parts)
-    return as_stored.groupBy(strip("nom_dep").alias("nom_dep"), "year").agg(*figures)
+        kinds = {"sum": F.sum, "n": F.count, "max": F.max}
+        parts += [of(value_of(metric)).alias(f"{name}_{kind}") for kind, of in kinds.items()]
+    named = historical(readings).where(F.isnotnull("nom_dep"))
+    totals = with_clipped_rain(nan_to_null(named)).groupBy(*DEPARTMENT_YEAR).agg(*parts)
+    return totals.withColumn("nom_dep", F.col("trimmed")).drop("trimmed")
+
+
+def yearly_metric_stats(totals: DataFrame) -> DataFrame:
+    """From ``metric_totals``: the mean and maximum of each metric, per department and year."""
+    figures = []
+    for metric, name in DAILY_MEASURES.items():
+        mean = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))
+        figures += [mean.alias(f"{metric}_mean"), F.max(f"{name}_max").alias(f"{metric}_max")]
+    measured = F.greatest(*[f"{name}_n" for name in DAILY_MEASURES.values()]) > 0
+    return totals.where(F.isnotnull("year") & measured).groupBy(*DEPARTMENT_YEAR).agg(*figures)
 
 
 def series_values(readings: DataFrame) -> DataFrame:
@@ -139,4 +142,7 @@ def series_values(readings: DataFrame) -> DataFrame:
 def yearly_distribution(readings: DataFrame) -> DataFrame:
     """Moments, extremes and exact 5th, 50th and 95th percentiles of each yearly series."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    return describe_groups(series_values(readings), SERIES_KEY, "value", quantiles)
+    # Spark sorts the readings by group, and does so fastest with the department in front.
+    keys = sorted(SERIES_KEY, key=lambda name: name != "nom_dep")
+    described = describe_groups(series_values(readings), keys, "value", quantiles)
+    return described.select(*SERIES_KEY, *described.drop(*keys).columns)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import historical
 from tilth.cleaning.harvests import with_recovered_yields
-from tilth.features.annual import METRIC_FIGURES, annual_features, yearly_metric_stats
+from tilth.features.annual import METRIC_FIGURES, annual_features, metric_totals, yearly_metric_stats
 from tilth.functions.text import strip
 from tilth.operators.joins import lookup, matching
 from tilth.operators.tables import all_present, nan_to_null, trimmed_names, union_tagged
 from tilth.schemas import CLIMATE_FEATURES, DEPARTMENT_YEAR, YEAR_KEY
 from tilth.settings import HISTORICAL, LAST_TRAINING_YEAR
+from tilth.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -64,16 +65,26 @@ def annual_model_table(harvests: DataFrame, readings: DataFrame) -> DataFrame:
 
 def explored_yields(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Reported and recovered yields of the trimmed names that historical climate knows."""
-    yields = (
-        with_recovered_yields(harvests)
-        .where(F.isnotnull("yield"))
-        .select(strip("department").alias("nom_dep"), "year", "yield")
-    )
-    return matching(yields, trimmed_names(historical(readings), "nom_dep"), ["nom_dep"])
+    return _yields_of(harvests, trimmed_names(historical(readings), "nom_dep"))
 
 
 def exploration_table(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Explored yields with each metric's yearly mean and maximum; ``complete`` if it has all."""
-    yields = explored_yields(harvests, readings)
-    joined = lookup(yields, yearly_metric_stats(readings), DEPARTMENT_YEAR)
+    totals = materialize(metric_totals(readings))
+    joined = lookup(_yields_of(harvests, totals), yearly_metric_stats(totals), DEPARTMENT_YEAR)
     return joined.withColumn("complete", all_present(METRIC_FIGURES))
+
+
+def complete_exploration_rows(harvests: DataFrame, readings: DataFrame) -> DataFrame:
+    """The ``complete`` rows of the exploration table, which take just one join."""
+    figures = yearly_metric_stats(metric_totals(readings)).where(all_present(METRIC_FIGURES))
+    return lookup(_trimmed_yields(harvests), figures, DEPARTMENT_YEAR, "inner")
+
+
+def _trimmed_yields(harvests: DataFrame) -> DataFrame:
+    known = with_recovered_yields(harvests).where(F.isnotnull("yield"))
+    return known.select(strip("department").alias("nom_dep"), "year", "yield")
+
+
+def _yields_of(harvests: DataFrame, departments: DataFrame) -> DataFrame:
+    return matching(_trimmed_yields(harvests), departments, ["nom_dep"])

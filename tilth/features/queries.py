@@ -64,7 +64,8 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_metric_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly mean and maximum of each historical metric, as columns."""
-    return annual.yearly_metric_stats(read_table(spark, data_dir, CLIMATE_READINGS))
+    readings = read_table(spark, data_dir, CLIMATE_READINGS)
+    return annual.yearly_metric_stats(annual.metric_totals(readings))
 
 
 def yearly_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import as_column, present
+from tilth.functions.numbers import as_column
 
 
 def total(value: Column | str) -> Column:
@@ -23,6 +23,14 @@ def period_total(in_period: Column, value: Column | str) -> Column:
     return F.sum(F.when(in_period, F.coalesce(value, F.lit(0.0))))
 
 
+def once_per_group(of_key: Column) -> Column:
+    """Pin a costly expression over grouping keys to the aggregation's output.
+
+    Catalyst would otherwise move it, or a later filter on it, down to every input row.
+    """
+    return F.when(F.count("*") > 0, of_key)
+
+
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """The mean of values that each stand for ``weight`` rows; null if the weights add up to 0."""
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
@@ -33,15 +41,8 @@ def varies(value: Column | str) -> Column:
     return F.min(value) < F.max(value)
 
 
-def pair_count(x: Column | str, y: Column | str) -> Column:
-    """The number of rows in which both values are present."""
-    return F.regr_count(present(x), present(y))
-
-
 def pearson(x: Column | str, y: Column | str) -> Column:
-    """Pearson's r over the rows that have both values; null if either side is constant."""
-    x, y = present(x), present(y)
-    x, y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+    """Pearson's r of two columns that are null in the same rows; null if either is constant."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), r)
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import lookup, matching, not_matching
+from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
 from tilth.operators.ordering import with_row_numbers
 from tilth.operators.profiles import value_frequencies
 from tilth.sources.scratch import materialize
@@ -111,8 +111,8 @@ class Indicators:
         return encoded.select(*rows.columns, *added), added
 
     def _with_indexes(self, rows: DataFrame) -> DataFrame:
-        for name in self.sizes:
+        for name, size in self.sizes.items():
             own = self.table.where(F.col("column_name") == name)
             indexes = own.select("value", F.col("index").alias(f"{name}_index"))
-            rows = lookup(rows, indexes, {"value": name})
+            rows = lookup(rows, broadcast_if_small(indexes, size), {"value": name})
         return rows

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numbers import finite, is_finite
+from tilth.models.imputation import FillValues
 from tilth.settings import SEED
 from tilth.sources.scratch import checkpoint_folder
 
@@ -103,16 +104,15 @@ def regressor_named(model_type: str, **parameters: object) -> Regressor:
 
 
 def with_features(
-    rows: DataFrame, numbers: Sequence[str], fill_values: dict, vectors: Sequence[str] = ()
+    rows: DataFrame, numbers: Sequence[str], fill_values: FillValues, vectors: Sequence[str] = ()
 ) -> DataFrame:
     """Assemble the ``features`` vector, leaving the source columns as they are.
 
     MLlib takes finite numbers only. Others get their fill value, or 0 in a column that never
     had a value in training, which is then constant and carries no weight.
     """
-    usable = {
-        f"_{name}": F.coalesce(finite(name), F.lit(fill_values.get(name, 0.0))) for name in numbers
-    }
+    fills = {name: finite(F.lit(fill_values.get(name, 0.0))) for name in numbers}
+    usable = {f"_{name}": F.coalesce(finite(name), fills[name], F.lit(0.0)) for name in numbers}
     assembler = VectorAssembler(inputCols=[*usable, *vectors], outputCol="features")
     return assembler.transform(rows.withColumns(usable)).drop(*usable)
 

@@ -2,37 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.aggregates import pair_count, pearson
+from tilth.functions.aggregates import pearson
 from tilth.functions.numbers import holds, present
-from tilth.operators.joins import lookup
-from tilth.operators.tables import all_present, nan_to_null, one_row_each
+from tilth.operators.joins import with_figures
+from tilth.operators.tables import literal_table, one_row_each, union_all
 
 
-def correlations(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """``column_a``, ``column_b``, ``n`` and ``r`` for pairs of columns, in a single pass."""
-    return rows.select(
-        one_row_each(
-            {"column_a": a, "column_b": b, "n": pair_count(a, b), "r": pearson(a, b)}
-            for a, b in pairs
-        )
-    )
-
-
-def correlations_with(rows: DataFrame, target: str, features: Iterable[str]) -> DataFrame:
-    """``feature``, ``n`` and ``r`` of each feature against the target column."""
-    found = correlations(rows, [(feature, target) for feature in features])
-    return found.select(F.col("column_a").alias("feature"), "n", "r")
+def correlations_with(rows: DataFrame, target: str, features: Sequence[str]) -> DataFrame:
+    """``feature``, ``n`` and ``r`` against the target, over the rows that have both values."""
+    points = rows.select(*features, F.col(target).alias("_y")).unpivot("_y", None, "feature", "_x")
+    listed = literal_table(rows.sparkSession, [{"feature": name} for name in features])
+    by_feature = union_all([points.dropna(), listed]).groupBy("feature")
+    return by_feature.agg(F.count("_x").alias("n"), pearson("_x", "_y").alias("r"))
 
 
 def correlation_pairs(rows: DataFrame, columns: Sequence[str], high: float = 0.7) -> DataFrame:
-    """Correlate every two of the columns and flag those beyond ``high`` in either direction."""
-    found = correlations(rows, combinations(sorted(columns), 2))
+    """Correlate every two columns over the rows that have them all; flag those beyond ``high``."""
+    pairs = one_row_each(
+        {"column_a": a, "column_b": b, "n": F.count("*"), "r": pearson(a, b)}
+        for a, b in combinations(sorted(columns), 2)
+    )
+    found = rows.select(*columns).dropna().select(pairs)
     return found.withColumn("is_high", holds(F.abs(present("r")) > high))
 
 
@@ -43,7 +39,7 @@ def fit_parabolas(points: DataFrame, per: str) -> DataFrame:
     and scaled to ``u``, in the orthogonal basis 1, u and ``u^2 - tilt * u - mean(u^2)``: raw
     powers of values such as kelvin temperatures would cancel most of their digits.
     """
-    points = nan_to_null(points).where(all_present(["x", "y"]))
+    points = points.dropna(subset=["x", "y"])
     x, y = F.col("x"), F.col("y")
     low, high, x_mean, y_mean = (F.col(name) for name in ("x_min", "x_max", "x_mean", "y_mean"))
     frames = points.groupBy(per).agg(
@@ -57,7 +53,7 @@ def fit_parabolas(points: DataFrame, per: str) -> DataFrame:
     u, v = F.try_divide(x - x_mean, span), y - y_mean
     means = {"uu": u * u, "uuu": u**3, "uuuu": u**4, "uv": u * v, "uuv": u * u * v}
     fitted = (
-        lookup(points, frames, [per], "inner")
+        with_figures(points, frames, [per])
         .groupBy(*frames.columns)
         .agg(
             ((F.count("*") > 3) & F.bool_or((low < x) & (x < high))).alias("enough"),

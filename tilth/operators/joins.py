@@ -1,10 +1,13 @@
 """Many-to-one joins that tolerate one key holding a large share of the rows.
 
-Nothing here forces a broadcast: Spark broadcasts the lookup side when its measured size allows
-and shuffles otherwise. Adaptive execution then splits an oversized partition over many tasks,
-but only if both sides come straight out of a shuffle, and a lookup table that was just
-aggregated by its key does not. Comparing keys null-safely gives it a shuffle of its own, which
-keeps the split available.
+Spark broadcasts the lookup side when its size allows and shuffles otherwise. Adaptive execution
+then splits an oversized partition over many tasks, but only if both sides come straight out of
+a shuffle, and a lookup table that was just aggregated by its key does not. Comparing keys
+null-safely gives it a shuffle of its own, which keeps the split available.
+
+Keys with only a few values, such as years or scenarios, must not be shuffled on at all: if the
+join is turned into a broadcast afterwards, it runs in as few tasks as there were values. Their
+tables are measured before the join is planned.
 """
 
 from __future__ import annotations
@@ -16,15 +19,24 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numbers import as_column, holds
 from tilth.operators.tables import all_present
+from tilth.sources.scratch import materialize
 
 # Shared column names, or the lookup table's key columns mapped to expressions over the rows.
 JoinKeys = Sequence[str] | Mapping[str, Column | str]
 
+MAX_BROADCAST_ROWS = 500_000
+MAX_LISTED_VALUES = 1_000
+
 
 class DuplicateKeyError(ValueError):
     """A lookup table holds a key more than once."""
 
 
+def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if its counted rows are few enough."""
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
@@ -56,10 +68,18 @@ def with_membership(rows: DataFrame, flag: str, other: DataFrame, on: JoinKeys)
     return lookup(rows, members, on).withColumn(flag, holds(F.col(flag)))
 
 
+def with_listed_membership(rows: DataFrame, flag: str, other: DataFrame, column: str) -> DataFrame:
+    """``with_membership`` for a column that should have few values; it joins if there are many."""
+    values = other.select(column).distinct().take(MAX_LISTED_VALUES + 1)
+    if len(values) > MAX_LISTED_VALUES:
+        return with_membership(rows, flag, other, [column])
+    return rows.withColumn(flag, holds(F.col(column).isin([row[0] for row in values])))
+
+
 def with_figures(rows: DataFrame, figures: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Give every row the figures of its group, or those of a one-row table if there are none."""
     if per:
-        return lookup(rows, figures, per, match_nulls=True)
+        return lookup(rows, materialize(figures), per, match_nulls=True)
     packed = figures.select(F.struct(*figures.columns)).scalar()
     return rows.withColumn("_figures", packed).select(*rows.columns, "_figures.*")
 

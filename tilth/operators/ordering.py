@@ -16,46 +16,38 @@ from tilth.sources.scratch import materialize
 
 SortOrder = Sequence[Column | str]
 
+# The most rows of one group that are knowingly handed to a single task.
+IN_TASK_ROWS = 100_000
+
 _RANGE = "_range"
 _TOP_K_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 def with_running_totals(
-    rows: DataFrame, totals: Mapping[str, Column], order: SortOrder, per: Sequence[str] = ()
+    rows: DataFrame,
+    totals: Mapping[str, Column],
+    order: SortOrder,
+    per: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add each expression's sum over the group's rows up to and including the current one.
 
-    ``order`` must leave no ties within a group.
+    ``order`` must leave no ties within a group. Give ``largest_group`` if it is known: small
+    groups need no cutting.
     """
+    if largest_group is not None and largest_group <= IN_TASK_ROWS:
+        return rows.withColumns(_totals_within(per, order, totals))
     # Range bounds come from a sample, so they are fixed in a table before being used twice.
     ranged = materialize(
         rows.repartitionByRange(*per, *order).withColumn(_RANGE, F.spark_partition_id())
     )
-    earlier = Window.partitionBy(*per).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        ranged.groupBy(*per, _RANGE)
-        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(
-            *per,
-            _RANGE,
-            F.count("*").over(earlier).alias("_earlier_ranges"),
-            *[F.sum(name).over(earlier).alias(name) for name in totals],
-        )
-        .where(F.col("_earlier_ranges") > 0)
-        .drop("_earlier_ranges")
-    )
-    # Only a range's first group can have begun earlier: at most one row per shuffle partition.
-    continued = lookup(ranged, F.broadcast(carried), [*per, _RANGE], match_nulls=True)
-    so_far = (
-        Window.partitionBy(*per, _RANGE)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = {
-        name: F.coalesce(name, F.lit(0)) + F.coalesce(F.sum(value).over(so_far), F.lit(0))
-        for name, value in totals.items()
-    }
-    return continued.withColumns(running).drop(_RANGE)
+    running = _totals_within([*per, _RANGE], order, totals)
+    if len(ranged.inputFiles()) > 1:
+        # Only a range's first group can have begun earlier: one row per shuffle partition at most.
+        carried = F.broadcast(_totals_of_earlier_ranges(ranged, per, totals))
+        ranged = lookup(ranged, carried, [*per, _RANGE], match_nulls=True)
+        running = {name: F.coalesce(name, F.lit(0)) + own for name, own in running.items()}
+    return ranged.withColumns(running).drop(_RANGE)
 
 
 def with_row_numbers(
@@ -104,3 +96,27 @@ def with_top_places(
     candidates = rows if among is None else rows.where(among)
     leaders = top_rows(candidates, k, order, per, place).select(*per, *key, place)
     return lookup(rows, leaders, [*per, *key], match_nulls=True)
+
+
+def _totals_within(
+    partition: Sequence[str], order: SortOrder, totals: Mapping[str, Column]
+) -> dict[str, Column]:
+    in_order = Window.partitionBy(*partition).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {name: F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in totals.items()}
+
+
+def _totals_of_earlier_ranges(
+    ranged: DataFrame, per: Sequence[str], totals: Mapping[str, Column]
+) -> DataFrame:
+    """For each group that continues into a range: its totals over the ranges before."""
+    sums = [F.sum(value).alias(name) for name, value in totals.items()]
+    earlier = Window.partitionBy(*per).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {name: F.sum(name).over(earlier) for name in totals}
+    return (
+        ranged.groupBy(*per, _RANGE)
+        .agg(*sums)
+        .withColumns({**carried, "_continues": F.count("*").over(earlier) > 0})
+        .where("_continues")
+        .drop("_continues")
+    )

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import total, total_where
 from tilth.functions.numbers import finite, is_finite, percent
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import top_rows
-from tilth.operators.quantiles import QUARTILES, describe_counted
+from tilth.operators.quantiles import QUARTILES, describe_few_groups
 from tilth.operators.tables import all_present, literal_table, nan_to_null, one_row_each, union_all
 from tilth.sources.scratch import materialize
 
@@ -62,13 +62,18 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_columns(
-    rows: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float] = QUARTILES
+    rows: DataFrame,
+    columns: Sequence[str],
+    quantiles: Mapping[str, float] = QUARTILES,
+    usable: Callable[[Column], Column] = finite,
 ) -> DataFrame:
-    """One row per numeric column with the moments and exact quantiles of its finite values."""
-    numbers = rows.select([finite(F.col(name).cast("double")).alias(name) for name in columns])
-    listed = literal_table(rows.sparkSession, [{"column_name": name} for name in columns])
-    counted = union_all([value_frequencies(numbers, columns).where("value IS NOT NULL"), listed])
-    return describe_counted(counted, ["column_name"], quantiles)
+    """One row per numeric column with the moments and exact quantiles of its usable values."""
+    # One null value per column keeps it listed even if the table is empty.
+    stacked = literal_table(rows.sparkSession, [{"column_name": name} for name in columns])
+    for name in columns:
+        value = usable(F.col(name).cast("double")).alias("value")
+        stacked = union_all([stacked, rows.select(F.lit(name).alias("column_name"), value)])
+    return describe_few_groups(stacked, ["column_name"], "value", quantiles, rows.count())
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:

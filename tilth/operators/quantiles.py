@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.aggregates import moments, total, weighted_mean
-from tilth.operators.joins import matching, not_matching, with_figures
-from tilth.operators.ordering import with_running_totals
+from tilth.functions.aggregates import moments, total
+from tilth.functions.numbers import holds
+from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
+from tilth.operators.ordering import IN_TASK_ROWS, with_running_totals
 from tilth.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MEDIAN = {"median": 0.5}
 
-# The most values of one group that are sorted in a single task's memory.
-IN_TASK_VALUES = 100_000
+# Bins widen with the magnitude of their values, so all doubles fit in under 1.5 million of them.
+_BINS_PER_E_FOLD = 1024
 
 
 def describe_groups(
@@ -24,82 +25,42 @@ def describe_groups(
     keys: Sequence[str],
     column: str,
     quantiles: Mapping[str, float],
-    in_task_values: int = IN_TASK_VALUES,
+    in_task_rows: int = IN_TASK_ROWS,
 ) -> DataFrame:
     """Per group: ``n``, mean, sample deviation, extremes and the named quantiles of ``column``.
 
-    Meant for many groups that are mostly small. Their sizes are counted first; small groups
-    are sorted where they are aggregated, and the others go through ``describe_large_groups``.
-    Null values are skipped.
+    Null values are skipped. Groups are counted first: those of up to ``in_task_rows`` are
+    sorted where they are aggregated, and the others are described across the cluster.
     """
     # A hash collision can only send a small group down the path for large ones.
     tagged = rows.select(*keys, column, F.xxhash64(*keys).alias("_group"))
-    large = tagged.groupBy("_group").count().where(F.col("count") > in_task_values)
+    large = materialize(tagged.groupBy("_group").count().where(F.col("count") > in_task_rows))
     if large.isEmpty():
-        return _describe_small_groups(rows, keys, column, quantiles)
-    large = materialize(large)
-    small_rows = not_matching(tagged, large, ["_group"])
-    large_rows = matching(tagged, large, ["_group"])
-    return _describe_small_groups(small_rows, keys, column, quantiles).unionByName(
-        describe_large_groups(large_rows, keys, column, quantiles)
-    )
+        return _describe_small(rows, keys, column, quantiles)
+    small_rows, large_rows = (pick(tagged, large, ["_group"]) for pick in (not_matching, matching))
+    described = _describe_small(small_rows, keys, column, quantiles)
+    return described.unionByName(_describe_large(large_rows, keys, column, quantiles))
 
 
-def describe_large_groups(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+def describe_few_groups(
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], size: int
 ) -> DataFrame:
-    """The result of ``describe_groups`` for a few groups that may each span the cluster.
-
-    Without keys, the whole table is one group and there is always one row.
-    """
-    counted = rows.groupBy(*keys, F.col(column).alias("value")).count()
-    return describe_counted(counted, keys, quantiles)
+    """The result of ``describe_groups`` for a handful of groups of at most ``size`` rows each."""
+    describe = _describe_small if size <= IN_TASK_ROWS else _describe_large
+    return describe(rows, keys, column, quantiles)
 
 
-def describe_counted(
-    counted: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Describe groups from their distinct values, given as ``value`` and its ``count``.
+def describe_column(rows: DataFrame, column: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """One row with the figures of ``describe_groups`` for a whole column."""
+    return describe_few_groups(rows, [], column, quantiles, rows.count())
 
-    The values are sorted across tasks, and a running count tells each one which sorted
-    positions it occupies.
-    """
-    value, count, end = F.col("value"), F.col("count"), F.col("_end")
-    counted = counted.withColumn("count", F.when(value.isNull(), 0).otherwise(count))
-    placed = with_running_totals(counted, {"_end": count}, ["value"], keys)
-    sizes = placed.groupBy(*keys).agg(
-        F.sum(count).alias("_n"), weighted_mean(value, count).alias("_mean")
-    )
 
-    def quantile(q: float) -> Column:
-        position = q * (F.col("_n") - 1)
-        below, above = (
-            F.max(F.when((end - count <= index) & (index < end), value))
-            for index in (F.floor(position), F.ceil(position))
-        )
-        return _interpolate(below, above, F.max(position))
-
-    squares = F.sum(count * (value - F.col("_mean")) ** 2)
-    return (
-        with_figures(placed, sizes, keys)
-        .groupBy(*keys)
-        .agg(
-            total(count).alias("n"),
-            F.max("_mean").alias("mean_value"),
-            F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_value"),
-            F.min(value).alias("min_value"),
-            *[quantile(q).alias(name) for name, q in quantiles.items()],
-            F.max(value).alias("max_value"),
-        )
-    )
-
-
-def _describe_small_groups(
+def _describe_small(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     def quantile(q: float) -> Column:
         position = q * (F.col("n") - 1)
-        below, above = (F.get("_sorted", end(position).cast("int")) for end in (F.floor, F.ceil))
+        below, above = (F.get("_sorted", index.cast("int")) for index in _around(position))
         return _interpolate(below, above, position)
 
     return (
@@ -110,6 +71,78 @@ def _describe_small_groups(
     )
 
 
+def _describe_large(
+    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Summarise narrow bins of values, then sort only the few bins in which a quantile falls."""
+    value, count, start = F.col("value"), F.col("count"), F.col("start")
+    bin_of_value = F.signum(value) * F.rint(_BINS_PER_E_FOLD * F.log1p(F.abs(value)))
+    binned = rows.select(*keys, F.col(column).alias("value")).withColumn("bin", bin_of_value)
+    bins = materialize(_summarise_bins(binned, keys))
+    positions = {name: q * (F.col("group_size") - 1) for name, q in quantiles.items()}
+
+    def covers(index: Column) -> Column:
+        return (start <= index) & (index < start + count)
+
+    wanted = [covers(index) for position in positions.values() for index in _around(position)]
+    unsettled = holds(F.greatest(*wanted) & (F.col("low") < F.col("high")))
+    pieces = bins.where(~unsettled).unionByName(_split_bins(bins.where(unsettled), binned, keys))
+
+    def quantile(position: Column) -> Column:
+        below, above = (F.max(F.when(covers(index), F.col("low"))) for index in _around(position))
+        return _interpolate(below, above, F.max(position))
+
+    squares = F.sum(count * (F.col("variance") + (F.col("mean") - F.col("group_mean")) ** 2))
+    return pieces.groupBy(*keys).agg(
+        total(count).alias("n"),
+        F.max("group_mean").alias("mean_value"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("std_value"),
+        F.min("low").alias("min_value"),
+        *[quantile(position).alias(name) for name, position in positions.items()],
+        F.max("high").alias("max_value"),
+    )
+
+
+def _summarise_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each bin's moments and range, and the sorted position at which it starts in its group."""
+    bins = binned.groupBy(*keys, "bin").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    group, count = Window.partitionBy(*keys), F.col("count")
+    group_size = F.sum(count).over(group)
+    return bins.withColumns(
+        {
+            "start": F.sum(count).over(group.orderBy("bin")) - count,
+            "group_size": group_size,
+            "group_mean": F.try_divide(F.sum(count * F.col("mean")).over(group), group_size),
+        }
+    )
+
+
+def _split_bins(bins: DataFrame, binned: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Replace each bin by one row per distinct value, which takes a second pass over the rows."""
+    n_bins, fullest = bins.agg(F.count("*"), F.max("count")).first()
+    if n_bins == 0:
+        return bins
+    bin_key = [*keys, "bin"]
+    frames = broadcast_if_small(bins.select(*bin_key, "start", "group_size", "group_mean"), n_bins)
+    inside = lookup(binned, frames, bin_key, "inner", match_nulls=True)
+    counted, count, value = inside.groupBy(*inside.columns).count(), F.col("count"), F.col("value")
+    placed = with_running_totals(counted, {"end": count}, ["value"], bin_key, fullest)
+    exact = {"mean": value, "variance": F.lit(0.0), "low": value, "high": value}
+    return placed.withColumns({**exact, "start": F.col("start") + F.col("end") - count}).select(
+        bins.columns
+    )
+
+
+def _around(position: Column) -> tuple[Column, Column]:
+    return F.floor(position), F.ceil(position)
+
+
 def _interpolate(below: Column, above: Column, position: Column) -> Column:
     share = position - F.floor(position)
     return F.when(below == above, below).otherwise((1 - share) * below + share * above)

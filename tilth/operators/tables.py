@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.aggregates import once_per_group
 from tilth.functions.numbers import present
 from tilth.functions.text import strip
 
@@ -36,8 +37,8 @@ def union_tagged(tag: str, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def trimmed_names(rows: DataFrame, column: str) -> DataFrame:
     """The column's non-null spellings, each trimmed once. Padded twins remain as repeats."""
-    spellings = rows.select(column).where(F.isnotnull(column)).distinct()
-    return spellings.select(strip(column).alias(column))
+    spellings = rows.where(F.isnotnull(column)).groupBy(F.col(column).alias("_stored"))
+    return spellings.agg(once_per_group(strip(column)).alias(column)).drop("_stored")
 
 
 def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 log = logging.getLogger("tilth")
 
@@ -19,8 +20,10 @@ def report(title: str, summary: DataFrame) -> None:
 
 def warn_about(title: str, findings: DataFrame) -> int:
     """Warn with the number of findings and the first of them; stay silent if there are none."""
-    examples = findings.orderBy(findings.columns).take(LOGGED_ROWS)
-    count = len(examples) if len(examples) < LOGGED_ROWS else findings.count()
+    tally = Observation()
+    counted = findings.observe(tally, F.count("*").alias("n"))
+    examples = counted.orderBy(findings.columns).take(LOGGED_ROWS)
+    count = len(examples) if len(examples) < LOGGED_ROWS else tally.get["n"]
     if count:
         more = "; ..." if count > len(examples) else ""
         log.warning("%s (%d): %s%s", title, count, "; ".join(map(_as_text, examples)), more)

@@ -10,6 +10,7 @@ from tilth.operators.joins import matching
 from tilth.schemas import DAY_KEY, DOUBLE, LONG, SILVER_CLIMATE, YEAR_KEY, Table
 from tilth.settings import DAILY_MEASURES
 from tilth.sources.keyed_table import FIRST_COMMIT, LAST_COMMIT, KeyedTable
+from tilth.sources.scratch import materialize
 
 _MEASURES = list(DAILY_MEASURES.values())
 
@@ -63,10 +64,15 @@ class DailyClimateStore:
 
     def days_in(self, years: DataFrame) -> DataFrame:
         """All current days of the given (``scenario``, ``nom_dep``, ``year``) keys."""
+        years = materialize(years.select(*YEAR_KEY).distinct())
         first, last = years.agg(F.min("year"), F.max("year")).first()
         in_span = F.col("year").between(F.lit(first), F.lit(last))
-        totals = self.totals.read_part(lambda rows: matching(rows.where(in_span), years, YEAR_KEY))
-        return _means(totals).select(*SILVER_CLIMATE.columns)
+
+        def select_keys(totals: DataFrame) -> DataFrame:
+            # One shuffle by year serves both the folding of days and the yearly figures after it.
+            return matching(totals.where(in_span), years, YEAR_KEY).repartition(*YEAR_KEY)
+
+        return _means(self.totals.read_part(select_keys)).select(*SILVER_CLIMATE.columns)
 
 
 def _means(totals: DataFrame) -> DataFrame:
