@@ -15,7 +15,16 @@ from tilth.settings import DAILY_MEASURES, PRECIPITATION, SCENARIO_LABELS
 HOT = "Grande_Plaine"
 SHARED_NAMES = ["Ain", " Ain", "Cote_d_Or", "Saint_Denis\u00a0", "", "Haute_Loire", "Zed", "ain"]
 CLIMATE_NAMES = [*SHARED_NAMES, "Loire", "Indre_et_Loire", "Sainte_Foy", "_"]
-HARVEST_NAMES = [*SHARED_NAMES, "\tZed ", "Côte-d’Or", "HAUTE-LOIRE", "Loiret", "Foy", " ", 'A;"b\nc']
+HARVEST_NAMES = [
+    *SHARED_NAMES,
+    "\tZed ",
+    "Côte-d’Or",
+    "HAUTE-LOIRE",
+    "Loiret",
+    "Foy",
+    " ",
+    'A;"b\nc',
+]
 MANY_NAMES = [f"Canton_{number:02d}" for number in range(80)]
 
 
@@ -65,7 +74,9 @@ def _reading(dice: _Dice) -> tuple:
     year = dice.choice([1981, 2010, 2011, 2012, 2014])
     month, hour = dice.choice([1, 2, 3, 7, 8, 9, 10, 12]), dice.choice([12] * 9 + [0])
     time = datetime(year, month, dice.randint(1, 4), hour)
-    metric = dice.choice([*DAILY_MEASURES] * 2 + [PRECIPITATION] * 12 + ["soil_temperature", "wind"])
+    metric = dice.choice(
+        [*DAILY_MEASURES] * 2 + [PRECIPITATION] * 12 + ["soil_temperature", "wind"]
+    )
     if metric == PRECIPITATION:
         value = dice.choice([0.0] * 5 + [-0.5, dice.measure(0, 30, 20.0)])
     else:
@@ -110,7 +121,9 @@ def _features(dice: _Dice) -> list[str | None]:
     names = ["Ain", "AIN", "Côte-d’Or", "Haute-Loire", "St Denis", "Loire", "-", 7, None, ["Ain"]]
     spellings = dice.choices(names, k=30) + dice.choices(["Grande-Plaine", "Grande Plaine"], k=15)
     features = [
-        json.dumps({"geometry": {"coordinates": [[0, 1.5]]}, "properties": {"code": "01", "nom": name}})
+        json.dumps(
+            {"geometry": {"coordinates": [[0, 1.5]]}, "properties": {"code": "01", "nom": name}}
+        )
         for name in spellings
     ]
     return [None, '{"properties": null}', '{"properties": {"name": "cut', *features, "{}"]

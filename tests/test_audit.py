@@ -36,8 +36,17 @@ def test_missing_shares_round_halves_to_even(spark):
 
 def test_ratio_summary_counts_each_level(spark):
     rows = [("Ain", 2000, 100, 1, production) for production in (100, 101, 103, 107, 120)]
-    summary = only_row(plausibility.ratio_summary(plausibility.ratio_consistency(harvests_of(spark, rows))))
-    wanted = {"n_checked": 5, "over_1_pct": 3, "over_5_pct": 2, "over_10_pct": 1, "p50": 3, "max_value": 20}
+    summary = only_row(
+        plausibility.ratio_summary(plausibility.ratio_consistency(harvests_of(spark, rows)))
+    )
+    wanted = {
+        "n_checked": 5,
+        "over_1_pct": 3,
+        "over_5_pct": 2,
+        "over_10_pct": 1,
+        "p50": 3,
+        "max_value": 20,
+    }
     assert wanted.items() <= summary.items()
 
 
@@ -51,7 +60,9 @@ def test_the_wide_matrix_holds_the_same_cells(spark, odd_dir):
 def test_an_equal_key_silences_similar_names(spark):
     known = [(name, False, True) for name in ["Loire", "Haute_Loire", "Loiret", "Ain", "_"]]
     wanted = [(name, True, False) for name in ["LOIRE", "Saint-Loiret", "Aut", "Nord", "-"]]
-    reconciled = frame(spark, "nom_dep string, in_yield boolean, in_climate boolean", known + wanted)
+    reconciled = frame(
+        spark, "nom_dep string, in_yield boolean, in_climate boolean", known + wanted
+    )
     assert tuples(reconciliation.fuzzy_name_match(reconciled)) == [
         ("Aut", "Haute_Loire", "similar"),
         ("LOIRE", "Loire", "match"),
@@ -63,7 +74,9 @@ def test_an_equal_key_silences_similar_names(spark):
 def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, request, folder):
     readings = read_table(spark, request.getfixturevalue(folder), CLIMATE_READINGS)
     values = defaultdict(list)
-    for scenario, metric, value in readings.select("scenario", "metric", "value").dropna().collect():
+    for scenario, metric, value in readings.select(
+        "scenario", "metric", "value"
+    ).dropna().collect():
         values[scenario, metric] += [value] * math.isfinite(value)
     estimated = climate.approx_value_quantiles(readings).collect()
     assert len(estimated) == sum(map(bool, values.values()))

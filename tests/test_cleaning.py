@@ -10,7 +10,14 @@ from tilth.settings import MEAN_TEMPERATURE, PRECIPITATION
 
 
 def test_only_a_missing_yield_on_a_positive_area_is_recovered(spark):
-    measures = [(None, 10, 55), (NAN, 10, 60), (None, 0, 5), (None, NAN, 5), (None, 9, NAN), (7, 10, 55)]
+    measures = [
+        (None, 10, 55),
+        (NAN, 10, 60),
+        (None, 0, 5),
+        (None, NAN, 5),
+        (None, 9, NAN),
+        (7, 10, 55),
+    ]
     harvests = frame(spark, HARVESTS, [(i, "Ain", 2000, *row) for i, row in enumerate(measures)])
     recovered = tuples(with_recovered_yields(harvests), "row_no", "yield")
     assert [value for _, value in recovered] == [5.5, 6, None, None, None, 7]
@@ -18,10 +25,23 @@ def test_only_a_missing_yield_on_a_positive_area_is_recovered(spark):
 
 def test_department_and_year_are_covered_independently(spark):
     past = [reading("2000-01-01", None, None, "A"), reading("2001-01-01", None, None, "B")]
-    readings = frame(spark, CLIMATE_READINGS, [*past, reading("2002-01-01", None, 1.0, "C", "ssp1_2_6")])
-    keys = [("A", 2001), ("A ", 2000), ("C", 2000), ("A", 2002), ("a", 2000), (None, 2000), ("A", None)]
+    readings = frame(
+        spark, CLIMATE_READINGS, [*past, reading("2002-01-01", None, 1.0, "C", "ssp1_2_6")]
+    )
+    keys = [
+        ("A", 2001),
+        ("A ", 2000),
+        ("C", 2000),
+        ("A", 2002),
+        ("a", 2000),
+        (None, 2000),
+        ("A", None),
+    ]
     harvests = frame(spark, HARVESTS, [(i, *key, 5.0, None, None) for i, key in enumerate(keys)])
-    assert tuples(clean_yields(harvests, readings), "nom_dep", "year") == [("A", 2001), ("A ", 2000)]
+    assert tuples(clean_yields(harvests, readings), "nom_dep", "year") == [
+        ("A", 2001),
+        ("A ", 2000),
+    ]
     assert tuples(clean_yields(harvests, readings, trim_names=True), "nom_dep") == [("A",), ("A",)]
 
 

@@ -48,8 +48,13 @@ def test_series_can_be_limited_to_chosen_departments(spark):
 
 @pytest.mark.parametrize(("growth_pct", "area"), [(10, 121), (0, 100), (-10, 81)])
 def test_area_compounds_from_the_baseline_year(spark, predictions, growth_pct, area):
-    projected = projection.project_production(predictions, frame(spark, BASELINE, [("Ain", 100)]), growth_pct)
-    assert tuples(projected, "area_adj", "production_pred") == [(None, None), pytest.approx((area, 5 * area))]
+    projected = projection.project_production(
+        predictions, frame(spark, BASELINE, [("Ain", 100)]), growth_pct
+    )
+    assert tuples(projected, "area_adj", "production_pred") == [
+        (None, None),
+        pytest.approx((area, 5 * area)),
+    ]
 
 
 def test_a_projection_refuses_a_wild_rate_and_a_repeated_baseline(spark, predictions):
@@ -90,8 +95,16 @@ def test_the_dashboard_warns_about_departments_it_cannot_use(spark, odd_dir, cap
 
 def test_falling_yields_cost_land_and_carbon(three_departments):
     outlook = land.department_outlook(*three_departments)
-    assert tuples(land.yield_vulnerability(outlook), "place", "pct_change") == [(1, -50), (2, -20), (3, 0)]
-    assert tuples(land.land_use(outlook, 2), "extra_land_ha", "top_place") == [(0, None), (25, 2), (100, 1)]
+    assert tuples(land.yield_vulnerability(outlook), "place", "pct_change") == [
+        (1, -50),
+        (2, -20),
+        (3, 0),
+    ]
+    assert tuples(land.land_use(outlook, 2), "extra_land_ha", "top_place") == [
+        (0, None),
+        (25, 2),
+        (100, 1),
+    ]
     assert only_row(land.carbon_totals(outlook))["co2_t"] == 12_500
 
 
@@ -101,7 +114,9 @@ def test_dropping_the_weakest_department_saves_land(three_departments):
 
 
 def test_keeping_the_best_departments_has_a_value(three_departments):
-    assert tuples(money.financial_impact(*three_departments, KEEP_TWO_DROP_ONE)) == [("s", 5, 4, 300, 36_000)]
+    assert tuples(money.financial_impact(*three_departments, KEEP_TWO_DROP_ONE)) == [
+        ("s", 5, 4, 300, 36_000)
+    ]
     assert only_row(money.financial_impact(*three_departments))["impact_usd"] == 0
 
 

@@ -67,7 +67,9 @@ def test_harvest_lines_are_typed_or_rejected_with_a_reason(spark, caplog):
 def test_column_order_does_not_matter(spark):
     cells = {"department": "Ain", "year": "2000", "yield": "1", "area": "2", "production": "3"}
     files = {str(p): [";".join(p), ";".join(map(cells.get, p))] for p in permutations(cells)}
-    assert tuples(ingest_harvests(lines_of(spark, files)).rows, *cells) == [("Ain", 2000, 1, 2, 3)] * 120
+    assert tuples(ingest_harvests(lines_of(spark, files)).rows, *cells) == [
+        ("Ain", 2000, 1, 2, 3)
+    ] * 120
 
 
 def test_forecast_files_need_a_known_name_and_exact_headers(spark):
@@ -89,7 +91,10 @@ def test_forecast_files_need_a_known_name_and_exact_headers(spark):
         "a column name is repeated",
         "missing columns: department",
     ]
-    assert tuples(loaded.rejected_lines, "reason") == [("no usable department",), ("no usable yield_pred",)]
+    assert tuples(loaded.rejected_lines, "reason") == [
+        ("no usable department",),
+        ("no usable yield_pred",),
+    ]
 
 
 def test_sample_harvest_files_equal_a_line_by_line_reading(spark, medium_dir):

@@ -18,13 +18,19 @@ from tilth.sources.parquet import ROW_ADDRESS, read_table, read_with_row_address
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_curves_equal_a_local_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    observed = run_sql(sql_definitions()["exploration_table"], data_dir).to_pandas().query("complete")
+    observed = run_sql(
+        sql_definitions()["exploration_table"], data_dir
+    ).to_pandas().query("complete")
     curves = queries.quadratic_fit(spark, data_dir).orderBy("point_no").toPandas()
     for feature in CURVE_FEATURES:
         x = observed[feature] - (273.15 if "temperature" in feature else 0)
-        coefficients, steps = np.polyfit(x, observed["yield"], 2), np.linspace(x.min(), x.max(), 100)
+        coefficients, steps = np.polyfit(x, observed["yield"], 2), np.linspace(
+            x.min(), x.max(), 100
+        )
         curve = curves[curves.feature == feature]
-        np.testing.assert_allclose(curve[["coef_a", "coef_b", "coef_c"]], [coefficients] * 100, 1e-7)
+        np.testing.assert_allclose(
+            curve[["coef_a", "coef_b", "coef_c"]], [coefficients] * 100, 1e-7
+        )
         np.testing.assert_allclose(curve.x, steps)
         np.testing.assert_allclose(curve.fitted_yield, np.polyval(coefficients, steps))
 
@@ -34,18 +40,24 @@ def test_no_rows_give_no_curves(spark, empty_dir):
 
 
 def test_a_small_table_is_sampled_whole(spark, odd_dir):
-    assert_same_rows(queries.climate_sample(spark, odd_dir), read_table(spark, odd_dir, CLIMATE_READINGS))
+    assert_same_rows(
+        queries.climate_sample(spark, odd_dir), read_table(spark, odd_dir, CLIMATE_READINGS)
+    )
 
 
 def test_the_sample_is_a_representative_and_repeatable_subset(spark, medium_dir, configure):
-    readings, sample = read_table(spark, medium_dir, CLIMATE_READINGS), queries.climate_sample(spark, medium_dir)
+    readings, sample = read_table(spark, medium_dir, CLIMATE_READINGS), queries.climate_sample(
+        spark, medium_dir
+    )
     drawn, whole = sample.toArrow(), readings.toArrow()
     assert drawn.num_rows == 300_000 < whole.num_rows
     assert sample.exceptAll(readings).isEmpty()
     for column in ["scenario", "metric", "year", "nom_dep"]:
         in_sample = Counter(drawn[column].to_pylist())
         for value, count in Counter(whole[column].to_pylist()).items():
-            assert in_sample[value] / drawn.num_rows == pytest.approx(count / whole.num_rows, abs=0.01)
+            assert in_sample[value] / drawn.num_rows == pytest.approx(
+                count / whole.num_rows, abs=0.01
+            )
     configure({"spark.sql.files.maxPartitionBytes": "100k"})
     assert_same_rows(queries.climate_sample(spark, medium_dir), drawn)
 
@@ -54,5 +66,7 @@ def test_copies_of_one_row_are_drawn_independently(spark, tmp_path):
     rows = [reading("2000-01-01", "copy", 0.0)] * 3000
     rows += [reading("2000-01-01", "other", float(value)) for value in range(6000)]
     folder = write_raw_tables(tmp_path, {"climate_readings": rows})
-    sample = exact_sample(read_with_row_address(spark, folder, CLIMATE_READINGS), 3000, ROW_ADDRESS, 42)
+    sample = exact_sample(
+        read_with_row_address(spark, folder, CLIMATE_READINGS), 3000, ROW_ADDRESS, 42
+    )
     assert dict(tuples(sample.groupBy("metric").count()))["copy"] == pytest.approx(1000, abs=90)

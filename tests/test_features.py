@@ -19,7 +19,9 @@ def rain_series(first_day, amounts):
 @pytest.mark.parametrize(
     ("days", "expected"),
     [
-        pytest.param(rain_series("2000-01-01", [0] * 7 + [0.1] + [0] * 6), [(1, 7)], id="threshold"),
+        pytest.param(
+            rain_series("2000-01-01", [0] * 7 + [0.1] + [0] * 6), [(1, 7)], id="threshold"
+        ),
         pytest.param(rain_series("2000-12-27", [0] * 10), [(0, 5), (0, 5)], id="new year"),
         pytest.param(rain_series("2000-01-01", [0] * 4 + [None] + [0] * 4), [(0, 4)], id="null"),
         pytest.param(
@@ -56,7 +58,10 @@ def test_autumn_rain_goes_to_the_very_next_year_of_the_same_scenario(spark):
     future = daily("2002-01-01", None, scenario="ssp1_2_6")
     days = frame(spark, SILVER_CLIMATE, [*map(daily, rain, rain.values()), future])
     totals = [(2000, 1), (2001, 14), (2002, 0)]
-    assert tuples(yearly.winter_precip(days), "year", "winter_precip_total") == [*totals, (2002, 16)]
+    assert tuples(yearly.winter_precip(days), "year", "winter_precip_total") == [
+        *totals,
+        (2002, 16),
+    ]
     features = yearly.climate_features(days)
     assert tuples(features, "year", "winter_precip_total") == [*totals, (2003, None)]
 
@@ -74,7 +79,9 @@ def test_fused_features_equal_their_parts_under_other_settings(spark, odd_dir):
     settings = FeatureSettings(1.0, 3, 280.0, 295.0, 5.0, (7, 8), (10, 12), (1, 3))
     days = daily_climate(read_table(spark, odd_dir, CLIMATE_READINGS))
     others = [yearly.extreme_days, yearly.seasonal_stats, yearly.winter_precip]
-    parts = yearly.with_extra_features(yearly.dry_spells(days, settings), [f(days, settings) for f in others])
+    parts = yearly.with_extra_features(
+        yearly.dry_spells(days, settings), [f(days, settings) for f in others]
+    )
     assert_same_rows(yearly.climate_features(days.repartition(5), settings), parts)
 
 
@@ -108,7 +115,10 @@ def test_lags_jump_a_gap_but_do_not_carry_further(spark):
 
 
 def test_annual_temperature_pools_metrics_unless_one_is_chosen(spark):
-    rows = [reading("2000-04-01", MEAN_TEMPERATURE, 280.0), reading("2000-04-01", MAX_TEMPERATURE, 290.0)]
+    rows = [
+        reading("2000-04-01", MEAN_TEMPERATURE, 280.0),
+        reading("2000-04-01", MAX_TEMPERATURE, 290.0),
+    ]
     readings = frame(spark, CLIMATE_READINGS, rows)
     assert only_row(annual.annual_features(readings))["temp_mean"] == 285
     maxima = annual.annual_features(readings, temperature_metrics=MAX_TEMPERATURE)

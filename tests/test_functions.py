@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import INF, frame
-from tilth.functions import delimited, names, numbers, text
+from tilth.functions import delimited, names, numbers, parsing, text
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -23,17 +23,17 @@ def check(spark, function, cases, kind="string"):
 def test_only_plain_numbers_are_parsed(spark):
     readable = {"1982.0": 1982, "+6.1e+00": 6.1, "-.5": -0.5, "5.": 5, "007": 7, "1E3": 1000}
     unreadable = ["abc", "5,5", "NaN", "2D", "1f", "", ".", "1e", "0x10", "١٢", "1\n", "inf", None]
-    check(spark, numbers.parse_number, readable | dict.fromkeys(unreadable))
+    check(spark, parsing.parse_number, readable | dict.fromkeys(unreadable))
 
 
 def test_infinity_is_parsed_on_request(spark):
     cases = {"Infinity": INF, "-inf": -INF, "NaN": None, "infinite": None}
-    check(spark, lambda value: numbers.parse_number(value, allow_infinity=True), cases)
+    check(spark, lambda value: parsing.parse_number(value, allow_infinity=True), cases)
 
 
 def test_whole_numbers_must_fit(spark):
     cases = {1982.0: 1982, 1982.5: None, 2.0**31: None, -(2.0**31): -(2**31), INF: None, None: None}
-    check(spark, numbers.whole_number, cases, "double")
+    check(spark, parsing.whole_number, cases, "double")
 
 
 def test_clipping_keeps_null(spark):
@@ -94,7 +94,9 @@ def test_cells_equal_those_of_pythons_csv_reader(spark):
 def test_a_very_long_quoted_cell_is_read_whole(spark):
     note = 'hail; "resown" ' * 50_000
     line = '1;"' + note.replace('"', '""') + '";2'
-    cells = evaluate(spark, lambda v: F.transform(delimited.raw_cells(v, ";"), delimited.unquote), [line])
+    cells = evaluate(
+        spark, lambda v: F.transform(delimited.raw_cells(v, ";"), delimited.unquote), [line]
+    )
     assert cells == [["1", note, "2"]]
 
 

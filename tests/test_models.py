@@ -14,7 +14,13 @@ from tilth.features.datasets import GoldDatasets
 from tilth.models import metrics, panel, queries
 from tilth.models.encoding import DepartmentCodes, Indicators
 from tilth.models.imputation import fill_gaps, learn_medians, learn_modes
-from tilth.models.regressors import BoostedTrees, LinearRegression, RandomForest, regressor_named, with_features
+from tilth.models.regressors import (
+    BoostedTrees,
+    LinearRegression,
+    RandomForest,
+    regressor_named,
+    with_features,
+)
 from tilth.models.runs import RUN_PARAMETERS, Run, compare_regressors, predicts_alike
 from tilth.models.yield_model import YieldModel
 from tilth.schemas import FORECASTS, HARVESTS, MODEL_PANEL, SCENARIOS, TRAINING
@@ -41,7 +47,9 @@ def gold(spark):
 
 
 def test_hand_worked_scores(spark):
-    rows = frame(spark, "y_true double, y_pred double", [(2, 3), (4, 4), (6, 4), (None, 1), (1, INF)])
+    rows = frame(
+        spark, "y_true double, y_pred double", [(2, 3), (4, 4), (6, 4), (None, 1), (1, INF)]
+    )
     expected = (3, 1.290994, 1, 0.277778, 0.375, 1.247219)
     assert tuples(metrics.regression_metrics(rows)) == [pytest.approx(expected, abs=1e-6)]
 
@@ -67,7 +75,9 @@ def test_forecast_scores_equal_those_over_all_pairs(spark, request, cluster_like
 
 def test_repeats_on_both_sides_are_scored_without_pairing_them(spark):
     rows = spark.range(200_000).select(F.lit("Ain").alias("name"), F.lit(2016).alias("year"), "id")
-    forecasts = rows.selectExpr("'s' AS scenario", "name AS nom_dep", "year", "id / 2e5 AS predicted_yield")
+    forecasts = rows.selectExpr(
+        "'s' AS scenario", "name AS nom_dep", "year", "id / 2e5 AS predicted_yield"
+    )
     harvests = rows.selectExpr("name AS department", "year", "id / 2e5 AS yield")
     scores = only_row(metrics.forecast_metrics(forecasts, harvests))
     assert (scores["n"], scores["mae"], scores["r2"]) == pytest.approx((200_000**2, 1 / 3, -1))
@@ -88,7 +98,11 @@ def test_gaps_get_the_median_and_the_first_mode(spark):
     training = frame(spark, "x double, never double, kind string", rows)
     values = {**learn_medians(training, ["x", "never"]), **learn_modes(training, ["kind"])}
     assert values == {"x": 2.5, "kind": "a"}
-    assert tuples(fill_gaps(training, values)) == [(1, None, "b"), *[(2.5, None, "a")] * 2, (4, None, "a")]
+    assert tuples(fill_gaps(training, values)) == [
+        (1, None, "b"),
+        *[(2.5, None, "a")] * 2,
+        (4, None, "a"),
+    ]
 
 
 @pytest.mark.parametrize(
@@ -120,7 +134,9 @@ def test_a_run_learns_the_signal_and_reloads_alike(spark, tmp_path, gold, regres
     assert record["run_name"] == f"trial_{regressor.name}_run"
     assert (record["n_training"], record["n_validation"]) == (300, 60)
     assert record["r2"] > 0.7 and max(record["mae"], record["residual_std"]) <= record["rmse"]
-    assert ("model_type", regressor.name) in tuples(read_table(spark, run.run_dir, RUN_PARAMETERS).drop("run_name"))
+    assert ("model_type", regressor.name) in tuples(
+        read_table(spark, run.run_dir, RUN_PARAMETERS).drop("run_name")
+    )
     reloaded = YieldModel.load(spark, run.evaluated_model_dir)
     assert reloaded.regressor == regressor
     assert predicts_alike(trained, reloaded, gold.validation)
@@ -129,12 +145,18 @@ def test_a_run_learns_the_signal_and_reloads_alike(spark, tmp_path, gold, regres
 def test_a_fit_depends_on_its_rows_and_seed_but_not_on_their_arrangement(gold):
     codes, trees = DepartmentCodes.learn(gold.labelled()), replace(FEW_TREES, row_share=0.5)
     model = YieldModel.fit(gold.training, codes, trees)
-    assert predicts_alike(model, YieldModel.fit(gold.training.repartition(5), codes, trees), gold.validation)
-    assert not predicts_alike(model, YieldModel.fit(gold.training, codes, replace(trees, seed=1)), gold.validation)
+    assert predicts_alike(
+        model, YieldModel.fit(gold.training.repartition(5), codes, trees), gold.validation
+    )
+    assert not predicts_alike(
+        model, YieldModel.fit(gold.training, codes, replace(trees, seed=1)), gold.validation
+    )
 
 
 def test_candidates_are_ranked_by_validation_error(tmp_path, gold):
-    ranked = compare_regressors(gold, [BoostedTrees(1, 1), LinearRegression()], str(tmp_path), "trial")
+    ranked = compare_regressors(
+        gold, [BoostedTrees(1, 1), LinearRegression()], str(tmp_path), "trial"
+    )
     assert tuples(ranked, "place", "model_type") == [(1, "linear_regression"), (2, "boosted_trees")]
 
 
@@ -153,7 +175,9 @@ def test_patience_ends_the_curve(rmse, kept, best, ended):
 
 def test_the_validation_curve_beats_the_mean(spark, medium_dir):
     curve = queries.early_stopping_curve(spark, medium_dir).orderBy("round_no").toPandas()
-    rows = panel.split_panel(read_table(spark, medium_dir, MODEL_PANEL)).toPandas().groupby("split")["yield"]
+    rows = panel.split_panel(
+        read_table(spark, medium_dir, MODEL_PANEL)
+    ).toPandas().groupby("split")["yield"]
     baseline = np.mean((rows.get_group("validation") - rows.get_group("train").mean()) ** 2) ** 0.5
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
     assert curve.index[curve.is_best].tolist() == [curve.validation_rmse.idxmin()]

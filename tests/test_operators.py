@@ -40,7 +40,9 @@ def skewed_frame(spark, rows):
 
 def test_running_totals_continue_across_ranges(spark, skewed):
     totals = {"number": F.lit(1), "sum": F.col("value")}
-    found = ordering.with_running_totals(skewed_frame(spark, skewed), totals, [F.desc("id")], ["group"])
+    found = ordering.with_running_totals(
+        skewed_frame(spark, skewed), totals, [F.desc("id")], ["group"]
+    )
     expected = {
         row[1]: (number, pytest.approx(total, abs=1e-7))
         for rows in by_group(reversed(skewed)).values()
@@ -65,7 +67,9 @@ def test_previous_values_cross_ranges_but_not_groups(spark, skewed):
 def test_top_rows_of_each_group(spark, skewed, k):
     found = ordering.top_rows(skewed_frame(spark, skewed), k, ["id"], ["group"])
     leaders = [enumerate(rows[:k], 1) for rows in by_group(skewed).values()]
-    assert tuples(found, "id", "place") == sorted((r[1], place) for top in leaders for place, r in top)
+    assert tuples(found, "id", "place") == sorted(
+        (r[1], place) for top in leaders for place, r in top
+    )
 
 
 @pytest.mark.parametrize("in_task_rows", [0, 200, 10_000])
@@ -80,7 +84,9 @@ def test_quantiles_are_exact_on_either_path(spark, skewed, in_task_rows):
     for group, figures in found.items():
         x = np.array([row[2] for row in by_group(skewed)[group] if row[2] is not None])
         spread = np.quantile(x, list(levels.values()))
-        assert figures == pytest.approx((len(x), x.mean(), x.std(ddof=1), x.min(), *spread, x.max()))
+        assert figures == pytest.approx(
+            (len(x), x.mean(), x.std(ddof=1), x.min(), *spread, x.max())
+        )
 
 
 def test_quantiles_are_exact_when_nearly_all_values_share_one_bin(spark):
@@ -127,11 +133,16 @@ def test_containment_equals_comparing_all_pairs(spark):
     dice = Random(5)
 
     def words(count, longest):
-        return ["".join(dice.choices("ab 🌾", [5, 5, 1, 1], k=dice.randint(0, longest))) for _ in range(count)]
+        return [
+            "".join(dice.choices("ab 🌾", [5, 5, 1, 1], k=dice.randint(0, longest)))
+            for _ in range(count)
+        ]
 
     parts, wholes = words(150, 9) + ["%", ".*"], words(80, 14) + ["ab" * 400 + "%"]
     found = contained_pairs(
-        frame(spark, "part string", zip([*parts, None])), frame(spark, "whole string", zip([*wholes, None]))
+        frame(spark, "part string", zip([*parts, None])), frame(
+            spark, "whole string", zip([*wholes, None])
+        )
     )
     assert tuples(found) == sorted({(p, w) for p in parts for w in wholes if p and p in w})
 

@@ -62,13 +62,22 @@ def test_only_json_strings_in_valid_json_are_names(spark):
 def test_the_last_spelling_wins_and_every_change_collides(spark):
     regions = regions_named(spark, "Ain", "AIN", "Ain", "Lot", "Lot", None)
     succession = matching.name_succession(regions, frame(spark, NAME_FIXES, []))
-    assert tuples(matching.region_dictionary(succession)) == [("ain", "Ain", 3, 2), ("lot", "Lot", 2, 0)]
-    assert tuples(matching.name_collisions(succession)) == [("ain", 1, "Ain", "AIN"), ("ain", 2, "AIN", "Ain")]
+    assert tuples(matching.region_dictionary(succession)) == [
+        ("ain", "Ain", 3, 2),
+        ("lot", "Lot", 2, 0),
+    ]
+    assert tuples(matching.name_collisions(succession)) == [
+        ("ain", 1, "Ain", "AIN"),
+        ("ain", 2, "AIN", "Ain"),
+    ]
 
 
 def test_french_fixes_unite_former_and_punctuated_names(spark):
-    names = frame(spark, "name string", zip(["Seine_SeineOise", "Cote_d_Or", "Côte-d’Or", "Corse_du_Sud"]))
-    assert tuples(keys.canonical_names([names], keys.french_name_fixes(spark)), "app_key", "map_key") == [
+    names = frame(
+        spark, "name string", zip(["Seine_SeineOise", "Cote_d_Or", "Côte-d’Or", "Corse_du_Sud"])
+    )
+    keyed = keys.canonical_names([names], keys.french_name_fixes(spark))
+    assert tuples(keyed, "app_key", "map_key") == [
         ("corse du sud", "corse-du-sud"),
         ("cote d or", "cote d'or"),
         ("cote d or", "cote d'or"),
@@ -78,9 +87,19 @@ def test_french_fixes_unite_former_and_punctuated_names(spark):
 
 def test_map_values_are_means_or_sums_and_nothing_else(spark):
     rows = [(0, "AIN", 2018, 4, 1, 10), (1, "Ain", 2018, NAN, 1, 30), (2, "Lot", 2017, 1, 1, 1)]
-    inputs = (frame(spark, HARVESTS, rows), regions_named(spark, "Ain", "Lot"), frame(spark, NAME_FIXES, []))
+    inputs = (
+        frame(spark, HARVESTS, rows),
+        regions_named(spark, "Ain", "Lot"),
+        frame(spark, NAME_FIXES, []),
+    )
     unreported = (1, "Lot", None, None, 0.5)
-    assert tuples(matching.region_year_values(*inputs, 2018)) == [(0, "Ain", 20, 4, 0.5), unreported]
-    assert tuples(matching.region_year_values(*inputs, 2018, "sum")) == [(0, "Ain", 40, 4, 0.5), unreported]
+    assert tuples(matching.region_year_values(*inputs, 2018)) == [
+        (0, "Ain", 20, 4, 0.5),
+        unreported,
+    ]
+    assert tuples(matching.region_year_values(*inputs, 2018, "sum")) == [
+        (0, "Ain", 40, 4, 0.5),
+        unreported,
+    ]
     with pytest.raises(ValueError, match="median"):
         matching.region_year_values(*inputs, 2018, "median")

@@ -9,7 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import INF, NAN, frame, noon, tuples
-from tilth.schemas import CLIMATE_READINGS, FORECASTS, HARVESTS, LONG, TEXT, SchemaError, Table, conform
+from tilth.schemas import (
+    CLIMATE_READINGS,
+    FORECASTS,
+    HARVESTS,
+    LONG,
+    TEXT,
+    SchemaError,
+    Table,
+    conform,
+)
 from tilth.sources import csv_files, parquet, scratch
 from tilth.sources.geojson import read_boundaries
 from tilth.sources.keyed_table import KeyedTable
@@ -32,18 +41,23 @@ def test_missing_and_mistyped_columns_are_named(spark):
         conform(frame(spark, "name string, n string", []), COUNTS)
 
 
-def test_raw_parquet_has_its_names_cleaned_and_its_types_widened(spark, tmp_path):
-    layout = "Scenario string, `Nom Dep` string, code_dep string, time date, year bigint, metric string, `Value*` float"
-    row = ("historical", "Ain", "01", noon("2000-01-02").date(), 2000, "rain", 1.5)
-    frame(spark, layout, [row]).write.parquet(str(tmp_path / "raw"))
+def test_raw_parquet_has_its_names_cleaned_and_its_types_converted(spark, tmp_path):
+    names = ["Scenario", "Nom Dep", "code_dep", "time", "year", "metric", "Value*"]
+    row = ("historical", "Ain", "01", "2000-01-02 12:00", "2000.0", "rain", "n/a")
+    text = frame(spark, ", ".join(f"`{name}` string" for name in names), [row])
+    text.write.parquet(str(tmp_path / "raw"))
     read = parquet.read_raw_table(spark, str(tmp_path / "raw"), CLIMATE_READINGS)
     assert read.schema == CLIMATE_READINGS.schema
-    assert tuples(read, "nom_dep", "year", "value") == [("Ain", 2000, 1.5)]
+    assert tuples(read) == [("historical", "Ain", "01", noon("2000-01-02"), 2000, "rain", None)]
 
 
 def test_a_harvest_csv_is_read_by_header_name(spark, tmp_path):
     path = tmp_path / "harvests.csv"
-    lines = [';Year;"Department";note;YIELD;area;production', "0;1982.0; Ain ;x;5,5; 10 ;2D", "1;n/a;;;6.1e+00"]
+    lines = [
+        ';Year;"Department";note;YIELD;area;production',
+        "0;1982.0; Ain ;x;5,5; 10 ;2D",
+        "1;n/a;;;6.1e+00",
+    ]
     path.write_text("\r\n".join(lines))
     assert tuples(csv_files.read_csv(spark, str(path), HARVESTS, ";")) == [
         (0, " Ain ", 1982, None, 10, None),
@@ -54,7 +68,9 @@ def test_a_harvest_csv_is_read_by_header_name(spark, tmp_path):
 def test_a_byte_order_mark_and_a_missing_index_are_tolerated(spark, tmp_path):
     path = tmp_path / "harvests.csv"
     path.write_text("department;year;yield;area;production\nAin;1982;1;2;3", "utf-8-sig")
-    assert tuples(csv_files.read_csv(spark, str(path), HARVESTS, ";"), "department", "year") == [("Ain", 1982)]
+    assert tuples(csv_files.read_csv(spark, str(path), HARVESTS, ";"), "department", "year") == [
+        ("Ain", 1982)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -79,9 +95,14 @@ def test_files_of_another_layout_are_not_misread(spark, tmp_path):
 
 
 def test_csv_round_trip_is_exact(spark, tmp_path):
-    rows = [(2**62 + i, name, 2000, 0.1 + 0.2, INF, None) for i, name in enumerate([*AWKWARD_NAMES, None])]
+    rows = [
+        (2**62 + i, name, 2000, 0.1 + 0.2, INF, None)
+        for i, name in enumerate([*AWKWARD_NAMES, None])
+    ]
     csv_files.write_csv(frame(spark, HARVESTS, rows), str(tmp_path / "out"), ";")
-    assert tuples(csv_files.read_csv(spark, str(tmp_path / "out"), HARVESTS, ";", multiline=True)) == rows
+    assert tuples(
+        csv_files.read_csv(spark, str(tmp_path / "out"), HARVESTS, ";", multiline=True)
+    ) == rows
 
 
 def test_forecast_outputs_round_trip_and_replace_earlier_ones(spark, tmp_path):
@@ -107,7 +128,9 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure,
 
 
 def test_geojson_is_split_into_numbered_features(spark, tmp_path):
-    features = [{"properties": {"nom": name, "code": 1}, "geometry": None} for name in ["Zé", "A", "M"]]
+    features = [
+        {"properties": {"nom": name, "code": 1}, "geometry": None} for name in ["Zé", "A", "M"]
+    ]
     (tmp_path / "1.geojson").write_text(json.dumps({"features": features[:2]}, indent=2))
     (tmp_path / "2.geojson").write_text(json.dumps({"features": features[2:]}))
     read = tuples(read_boundaries(spark, str(tmp_path)))
@@ -116,7 +139,10 @@ def test_geojson_is_split_into_numbered_features(spark, tmp_path):
 
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
-    assert all(scratch.checkpoint_folder(spark).removeprefix("file:") in file for file in stored.inputFiles())
+    assert all(
+        scratch.checkpoint_folder(spark).removeprefix("file:") in file
+        for file in stored.inputFiles()
+    )
     assert stored.count() == 3
 
 

@@ -13,12 +13,12 @@ from collections.abc import Callable
 from graphlib import TopologicalSorter
 from importlib import import_module
 from pathlib import Path
-from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
+_MENTION = re.compile(r"\{([a-z_]+)\}")
 _PACKAGES = (
     "cleaning",
     "features",
@@ -37,13 +37,9 @@ _PACKAGES = (
 def named_queries() -> dict[str, Query]:
     """Every named query of the library."""
     modules = [import_module(f"{__package__}.{package}.queries") for package in _PACKAGES]
-    return {name: query for module in modules for name, query in queries_in(module).items()}
-
-
-def queries_in(module: ModuleType) -> dict[str, Query]:
-    """The public functions that a module defines."""
     return {
         name: function
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -54,9 +50,10 @@ def sql_definitions() -> dict[str, str]:
 
     A file may refer to another as ``{name}``, which becomes a common table expression.
     """
-    texts = {path.stem: path.read_text("utf-8") for path in Path(__file__).parent.glob("*/sql/*.sql")}
-    uses = {name: set(re.findall(r"\{([a-z_]+)\}", text)) for name, text in texts.items()}
-    bodies = {name: re.sub(r"\{([a-z_]+)\}", r"\1", text) for name, text in texts.items()}
+    paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
+    texts = {path.stem: path.read_text("utf-8") for path in paths}
+    uses = {name: set(_MENTION.findall(text)) for name, text in texts.items()}
+    bodies = {name: _MENTION.sub(r"\1", text) for name, text in texts.items()}
     statements, needs = {}, {}
     for name in TopologicalSorter(uses).static_order():
         needs[name] = uses[name].union(*[needs[used] for used in uses[name]])

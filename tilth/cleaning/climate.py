@@ -16,6 +16,11 @@ def historical(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("scenario") == HISTORICAL)
 
 
+def known_metrics(readings: DataFrame) -> DataFrame:
+    """The readings of the three metrics that the features are built from."""
+    return readings.where(F.col("metric").isin(list(DAILY_MEASURES)))
+
+
 def value_of(metric: str) -> Column:
     """The reading's value if it is of this metric, else null."""
     return F.when(F.col("metric") == metric, F.col("value"))
@@ -23,8 +28,7 @@ def value_of(metric: str) -> Column:
 
 def accepted_readings(readings: DataFrame) -> DataFrame:
     """The readings with a whole day key, a known metric and a value, in its measure's column."""
-    known = F.col("metric").isin(list(DAILY_MEASURES))
-    accepted = readings.where(all_present([*DAY_KEY, "value"]) & known & ~F.isnan("value"))
+    accepted = known_metrics(readings).where(all_present([*DAY_KEY, "value"]) & ~F.isnan("value"))
     measures = [value_of(metric).alias(name) for metric, name in DAILY_MEASURES.items()]
     return accepted.select(*DAY_KEY, *measures)
 

@@ -15,7 +15,7 @@ from tilth.impact.report import run_impact_report
 from tilth.models.panel import PANEL_TREES, PATIENCE
 from tilth.models.regressors import MODEL_TYPES
 from tilth.models.runs import DEFAULT_EXPERIMENT
-from tilth.operators.tables import union_tagged
+from tilth.operators.tables import slice_panel, union_tagged
 from tilth.plans.forecast import DEFAULT_MODEL_TYPES, run_forecast_stage
 from tilth.plans.full_run import FullRun
 from tilth.plans.gold import run_gold_stage
@@ -111,7 +111,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of raw Parquet tables."""
-    return named_queries()[args.name](spark, args.data_dir)
+    result = named_queries()[args.name](spark, args.data_dir)
+    return slice_panel(result, args.scenarios, args.departments, args.years)
 
 
 def _parser() -> ArgumentParser:
@@ -162,5 +163,9 @@ def _parser() -> ArgumentParser:
 
     queries = command(_query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, function in named_queries().items():
-        queries.add_parser(name, help=function.__doc__).add_argument("data_dir")
+        query = queries.add_parser(name, help=function.__doc__, description=function.__doc__)
+        query.add_argument("data_dir")
+        query.add_argument("--scenarios", nargs="+", help="show only these scenarios")
+        query.add_argument("--departments", nargs="+", help="show only these departments")
+        query.add_argument("--years", type=int, nargs=2, help="show only this range of years")
     return parser

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tilth.functions.aggregates import total
 from tilth.functions.text import strip
 from tilth.operators.ordering import with_row_numbers
-from tilth.operators.tables import all_present, nan_to_null
+from tilth.operators.tables import all_present, nan_to_null, slice_panel
 from tilth.schemas import HARVEST_MEASURES
 from tilth.settings import BASELINE_YEAR
 
@@ -29,7 +29,8 @@ def headline_figures(production: str, area: str, yield_: str) -> list[Column]:
 
     Area whose yield is unknown stays in the denominator and so lowers the weighted yield.
     """
-    weighted = total(F.col(yield_) * F.col(area)) / F.greatest(total(area), F.lit(_SMALLEST_AREA_HA))
+    whole_area = F.greatest(total(area), F.lit(_SMALLEST_AREA_HA))
+    weighted = total(F.col(yield_) * F.col(area)) / whole_area
     return [
         total(production).alias("total_production"),
         total(area).alias("total_area"),
@@ -52,8 +53,7 @@ def baseline_area(harvests: DataFrame, year: int = BASELINE_YEAR) -> DataFrame:
 
 def department_series(harvests: DataFrame, departments: Sequence[str] | None = None) -> DataFrame:
     """The reports of all or the given departments, numbered by year and then by file order."""
-    reports = observed_harvests(harvests.where(F.isnotnull("department")))
-    if departments is not None:
-        reports = reports.where(F.col("department").isin(list(departments)))
+    named = observed_harvests(harvests.where(F.isnotnull("department")))
+    reports = slice_panel(named, departments=departments)
     points = with_row_numbers(reports, "point_no", ["year", "row_no"], ["department"])
     return points.select("department", "point_no", "year", *HARVEST_MEASURES)

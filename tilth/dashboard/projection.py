@@ -19,7 +19,7 @@ _SCENARIO_YEAR = ["scenario", "year"]
 
 
 def usable_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The complete forecast rows: ``scenario``, trimmed ``department``, ``year``, ``yield_pred``."""
+    """The complete forecast rows, with a trimmed ``department`` and its ``yield_pred``."""
     complete = nan_to_null(forecasts).where(all_present(["nom_dep", "year", "predicted_yield"]))
     return complete.select(
         "scenario",
@@ -61,9 +61,10 @@ def predicted_kpis(projection: DataFrame, metric: str = "production_pred") -> Da
     if metric not in PROJECTED_METRICS:
         raise ValueError(f"metric must be one of {', '.join(PROJECTED_METRICS)}: {metric!r}")
     shown = all_present(["department_geo", metric])
-    masked = projection.withColumns({name: F.when(shown, F.col(name)) for name in PROJECTED_METRICS})
-    return masked.groupBy(*_SCENARIO_YEAR).agg(
-        F.count(metric).alias("n_rows"), *headline_figures(*PROJECTED_METRICS)
+    return (
+        projection.withColumns({name: F.when(shown, F.col(name)) for name in PROJECTED_METRICS})
+        .groupBy(*_SCENARIO_YEAR)
+        .agg(F.count(metric).alias("n_rows"), *headline_figures(*PROJECTED_METRICS))
     )
 
 

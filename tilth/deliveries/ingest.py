@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.delimited import clean_header, has_unclosed_quote, raw_cells, unquote
-from tilth.functions.numbers import parse_number, whole_number
+from tilth.functions.parsing import parse_number, whole_number
 from tilth.functions.text import recode, strip
 from tilth.operators.joins import lookup
-from tilth.operators.tables import all_present
+from tilth.operators.tables import all_present, union_all
 from tilth.reporting import warn_about
 from tilth.schemas import HARVEST_MEASURES
 from tilth.settings import SCENARIO_LABELS
@@ -40,6 +40,10 @@ class Ingest:
     refused_files: DataFrame
     rejected_lines: DataFrame
 
+    def left_out(self) -> DataFrame:
+        """The rejected lines together with the refused files, whose ``line_no`` is null."""
+        return union_all([self.rejected_lines, self.refused_files])
+
     def warn(self) -> None:
         """Log the refused files and the rejected lines."""
         warn_about("refused files", self.refused_files)

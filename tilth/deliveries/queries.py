@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.deliveries.ingest import check_harvest_headers, ingest_forecasts, ingest_harvests
-from tilth.operators.tables import union_all, union_tagged
+from tilth.operators.tables import union_tagged
 from tilth.schemas import FORECAST_LINES, FORECASTS, HARVEST_LINES
 from tilth.sources.csv_files import read_forecast_csv, write_forecast_csv
 from tilth.sources.parquet import read_table, read_tables
@@ -34,10 +34,9 @@ def forecast_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused file (with a null ``line_no``) and rejected line, to send back."""
     harvest_lines, forecast_lines = read_tables(spark, data_dir, HARVEST_LINES, FORECAST_LINES)
-    loads = {"harvest": ingest_harvests(harvest_lines), "forecast": ingest_forecasts(forecast_lines)}
     rejects = {
-        kind: union_all([loaded.rejected_lines, loaded.refused_files])
-        for kind, loaded in loads.items()
+        "harvest": ingest_harvests(harvest_lines).left_out(),
+        "forecast": ingest_forecasts(forecast_lines).left_out(),
     }
     return union_tagged("delivery", rejects)
 

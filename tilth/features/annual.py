@@ -108,6 +108,11 @@ def with_lags(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
     return yearly.withColumns({f"{name}_lag1": F.lag(name).over(by_year) for name in columns})
 
 
+def yearly_metric_stats(readings: DataFrame) -> DataFrame:
+    """The mean and maximum of each known metric, per trimmed historical department and year."""
+    return metric_figures(metric_totals(known_metrics(readings)))
+
+
 def metric_totals(readings: DataFrame) -> DataFrame:
     """Each known metric's sum, count and maximum, per historical spelling and year.
 
@@ -123,8 +128,8 @@ def metric_totals(readings: DataFrame) -> DataFrame:
     return totals.withColumn("nom_dep", F.col("trimmed")).drop("trimmed")
 
 
-def yearly_metric_stats(totals: DataFrame) -> DataFrame:
-    """From ``metric_totals``: the mean and maximum of each metric, per department and year."""
+def metric_figures(totals: DataFrame) -> DataFrame:
+    """Combine ``metric_totals`` into one row per department and year that has a measurement."""
     figures = []
     for metric, name in DAILY_MEASURES.items():
         mean = F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n"))

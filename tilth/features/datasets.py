@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import historical
 from tilth.cleaning.harvests import with_recovered_yields
-from tilth.features.annual import METRIC_FIGURES, annual_features, metric_totals, yearly_metric_stats
+from tilth.features.annual import (
+    METRIC_FIGURES,
+    annual_features,
+    metric_figures,
+    metric_totals,
+    yearly_metric_stats,
+)
 from tilth.functions.text import strip
 from tilth.operators.joins import lookup, matching
 from tilth.operators.tables import all_present, nan_to_null, trimmed_names, union_tagged
@@ -71,13 +77,13 @@ def explored_yields(harvests: DataFrame, readings: DataFrame) -> DataFrame:
 def exploration_table(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Explored yields with each metric's yearly mean and maximum; ``complete`` if it has all."""
     totals = materialize(metric_totals(readings))
-    joined = lookup(_yields_of(harvests, totals), yearly_metric_stats(totals), DEPARTMENT_YEAR)
+    joined = lookup(_yields_of(harvests, totals), metric_figures(totals), DEPARTMENT_YEAR)
     return joined.withColumn("complete", all_present(METRIC_FIGURES))
 
 
 def complete_exploration_rows(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """The ``complete`` rows of the exploration table, which take just one join."""
-    figures = yearly_metric_stats(metric_totals(readings)).where(all_present(METRIC_FIGURES))
+    figures = yearly_metric_stats(readings).where(all_present(METRIC_FIGURES))
     return lookup(_trimmed_yields(harvests), figures, DEPARTMENT_YEAR, "inner")
 
 

@@ -1,4 +1,4 @@
-"""Missing values, safe arithmetic and number parsing.
+"""Missing values and safe arithmetic.
 
 Spark sorts NaN above infinity, so ``NaN > 20`` is true. Measures therefore pass through
 ``present`` or ``finite`` before they are compared or aggregated.
@@ -11,10 +11,6 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign and ASCII digits with an optional decimal point and exponent.
-_DECIMAL = r"^[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_INFINITY = r"(?i)^[+-]?inf(?:inity)?\z"
-
 
 def as_column(column: Column | str) -> Column:
     """The column itself, or the column of that name."""
@@ -49,17 +45,3 @@ def not_negative(value: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``, or null if ``whole`` is zero."""
     return F.try_divide(100.0 * as_column(part), whole)
-
-
-def parse_number(text: Column, allow_infinity: bool = False) -> Column:
-    """Read trimmed text as a double; anything that is not plainly a number gives null.
-
-    A bare cast is too forgiving here: it reads ``2D`` as 2 and ``NaN`` as a number.
-    """
-    pattern = f"{_DECIMAL}|{_INFINITY}" if allow_infinity else _DECIMAL
-    return F.when(text.rlike(pattern), text.try_cast("double"))
-
-
-def whole_number(number: Column, kind: str = "int") -> Column:
-    """The number as an integer type, or null if it has a fraction or does not fit."""
-    return F.when(number == F.rint(number), number.try_cast(kind))

@@ -9,7 +9,7 @@ from tilth.functions.aggregates import total, total_where
 from tilth.functions.numbers import percent
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import with_row_numbers, with_top_places
-from tilth.operators.tables import all_present, nan_to_null
+from tilth.operators.tables import all_present, nan_to_null, slice_panel
 from tilth.settings import ImpactSettings
 
 HA_PER_KM2 = 100
@@ -24,12 +24,12 @@ def department_outlook(
     ranks, which reads it twice.
     """
     past = (
-        nan_to_null(yields.where(F.col("year").between(*settings.past_years)))
+        nan_to_null(slice_panel(yields, years=settings.past_years))
         .groupBy("nom_dep")
         .agg(F.avg("yield").alias("hist_yield"), F.avg("area").alias("hist_area"))
     )
     future = (
-        nan_to_null(forecasts.where(F.col("year").between(*settings.future_years)))
+        nan_to_null(slice_panel(forecasts, years=settings.future_years))
         .where(all_present(["nom_dep", "predicted_yield"]))
         .groupBy("scenario", "nom_dep")
         .agg(F.avg("predicted_yield").alias("future_yield"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import OneHotEncoder
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
@@ -80,8 +80,8 @@ class Indicators:
 
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add ``<column>_slot``, the number of the indicator that is 1; null for a new value."""
-        offsets = accumulate(self.sizes.values(), initial=0)
-        slots = {f"{name}_slot": F.col(f"{name}_index") + at for name, at in zip(self.sizes, offsets)}
+        offsets = zip(self.sizes, accumulate(self.sizes.values(), initial=0))
+        slots = {f"{name}_slot": F.col(f"{name}_index") + offset for name, offset in offsets}
         return self._with_indexes(rows).withColumns(slots).select(*rows.columns, *slots)
 
     def with_vectors(
@@ -95,19 +95,14 @@ class Indicators:
         """
         encoded, added = self._with_indexes(rows), []
         for name, size in self.sizes.items():
-            if size == 0:
-                continue
-            width, index, position = min(size, max_width), F.col(f"{name}_index"), f"{name}_position"
-            # The encoder takes its width from this description, without a pass over the rows.
-            described = {"ml_attr": {"type": "nominal", "num_vals": width}}
-            within_page = F.coalesce(index % width, F.lit(width)).cast("double")
-            encoded = encoded.select("*", within_page.alias(position, metadata=described))
-            added.append(f"{name}_indicators")
-            encoder = OneHotEncoder(inputCol=position, outputCol=added[-1], handleInvalid="keep")
-            encoded = encoder.fit(encoded).transform(encoded)
-            if size > width:
+            index = F.col(f"{name}_index")
+            if size > 0:
+                added.append(f"{name}_indicators")
+                encoded = _with_one_hot(encoded, added[-1], index % max_width, min(size, max_width))
+            if size > max_width:
                 added.append(f"{name}_page")
-                encoded = encoded.withColumn(added[-1], F.coalesce(F.floor(index / width), F.lit(-1)))
+                page = F.coalesce(F.floor(index / max_width), F.lit(-1))
+                encoded = encoded.withColumn(added[-1], page)
         return encoded.select(*rows.columns, *added), added
 
     def _with_indexes(self, rows: DataFrame) -> DataFrame:
@@ -116,3 +111,13 @@ class Indicators:
             indexes = own.select("value", F.col("index").alias(f"{name}_index"))
             rows = lookup(rows, broadcast_if_small(indexes, size), {"value": name})
         return rows
+
+
+def _with_one_hot(rows: DataFrame, name: str, position: Column, width: int) -> DataFrame:
+    """Add a sparse vector that is 1 at ``position``, and all zeros where that is null."""
+    # The encoder takes its width from this description, without a pass over the rows.
+    described = {"ml_attr": {"type": "nominal", "num_vals": width}}
+    known = F.coalesce(position, F.lit(width)).cast("double").alias("_position", metadata=described)
+    rows = rows.select("*", known)
+    encoder = OneHotEncoder(inputCol="_position", outputCol=name, handleInvalid="keep")
+    return encoder.fit(rows).transform(rows).drop("_position")

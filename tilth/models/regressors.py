@@ -124,8 +124,7 @@ def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
     arranged by their content and checkpointed, so a rerun or a lost executor changes nothing.
     """
     spark = rows.sparkSession
-    # Without their descriptions all features count as ordered numbers, which trees split faster.
-    examples = rows.where(is_finite("yield")).select("features", "yield").withMetadata("features", {})
+    examples = rows.where(is_finite("yield")).select("features", "yield")
     n_rows = examples.count()
     if n_rows == 0:
         raise ValueError("there are no labelled rows to train on")
@@ -134,4 +133,5 @@ def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
     content = F.xxhash64(F.unwrap_udt("features"), "yield")
     checkpoint_folder(spark)
     arranged = examples.repartition(n_tasks, content).sortWithinPartitions(content).checkpoint()
-    return regressor.estimator().fit(arranged)
+    # Without their descriptions all features count as ordered numbers, which trees split faster.
+    return regressor.estimator().fit(arranged.withMetadata("features", {}))

@@ -80,7 +80,8 @@ class Run:
             {"run_name": self.run_name, "parameter": name, "value": str(value)}
             for name, value in settings.items()
         ]
-        write_table(literal_table(gold.training.sparkSession, parameters), self.run_dir, RUN_PARAMETERS)
+        spark = gold.training.sparkSession
+        write_table(literal_table(spark, parameters), self.run_dir, RUN_PARAMETERS)
         scores = regression_metrics(model.check(gold.validation)).withColumns(
             {
                 "run_name": F.lit(self.run_name),

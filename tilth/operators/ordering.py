@@ -74,7 +74,8 @@ def top_rows(
     """The first ``k`` rows of each group, with their int ``place`` from 1."""
     if k <= int(rows.sparkSession.conf.get(_TOP_K_SETTING)):
         # Up to this k, Spark has every task keep only its own top rows before the shuffle.
-        ranked = rows.withColumn(place, F.row_number().over(Window.partitionBy(*per).orderBy(*order)))
+        in_order = Window.partitionBy(*per).orderBy(*order)
+        ranked = rows.withColumn(place, F.row_number().over(in_order))
     else:
         ranked = with_row_numbers(rows, place, order, per)
     return ranked.where(F.col(place) <= k).withColumn(place, F.col(place).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -25,6 +25,23 @@ def all_present(columns: Iterable[str]) -> Column:
     return reduce(Column.__and__, [F.isnotnull(name) for name in columns])
 
 
+def slice_panel(
+    rows: DataFrame,
+    scenarios: Sequence[str] | None = None,
+    departments: Sequence[str] | None = None,
+    years: Sequence[int] | None = None,
+) -> DataFrame:
+    """The rows of chosen scenarios and departments within a (first, last) range of years.
+
+    A choice left at ``None`` keeps everything.
+    """
+    department = "department" if "department" in rows.columns else "nom_dep"
+    for column, chosen in {"scenario": scenarios, department: departments}.items():
+        if chosen is not None:
+            rows = rows.where(F.col(column).isin(list(chosen)))
+    return rows if years is None else rows.where(F.col("year").between(*years))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that one lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)

@@ -86,7 +86,8 @@ class FullRun:
             {"table_name": label, "stage": 3, "n_rows": F.count_if(F.col("scenario") == label)}
             for label in SCENARIO_LABELS.values()
         )
-        return union_all([*counts, read_forecast_csv(spark, first_run.model_dir).select(per_scenario)])
+        forecasts = read_forecast_csv(spark, first_run.model_dir)
+        return union_all([*counts, forecasts.select(per_scenario)])
 
     def _folders(self) -> list[str]:
         return [f"{self.output_dir}/{layer}" for layer in ("silver", "gold", "models")]

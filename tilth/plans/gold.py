@@ -42,8 +42,11 @@ def store_gold(
     """Store the features, and cut the other three tables from that stored copy."""
     features = write_table(features, gold_dir, GOLD_FEATURES)
     gold = split_datasets(label_features(yields, features), features, last_training_year)
-    outputs = [(gold.training, TRAINING), (gold.validation, VALIDATION), (gold.scenarios, SCENARIOS)]
-    writes = [partial(write_table, rows, gold_dir, table) for rows, table in outputs]
+    writes = [
+        partial(write_table, gold.training, gold_dir, TRAINING),
+        partial(write_table, gold.validation, gold_dir, VALIDATION),
+        partial(write_table, gold.scenarios, gold_dir, SCENARIOS),
+    ]
     return GoldDatasets(*run_together(features.sparkSession, writes))
 
 

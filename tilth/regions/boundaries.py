@@ -49,7 +49,8 @@ def _properties(boundaries: DataFrame) -> DataFrame:
     schema = "ARRAY<STRUCT<properties: MAP<STRING, VARIANT>>>"
     as_list = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, _STRICT_JSON)
     entries = F.when(F.size("parsed") == 1, F.map_entries(F.get("parsed", 0)["properties"]))
-    return boundaries.withColumn("parsed", as_list).select("feature_no", entries.alias("properties"))
+    parsed = boundaries.withColumn("parsed", as_list)
+    return parsed.select("feature_no", entries.alias("properties"))
 
 
 def _text_of(entry: Column) -> Column:

@@ -51,7 +51,7 @@ def with_key(rows: DataFrame, key: str, name: str, profile: str, fixes: DataFram
 
 def canonical_names(sources: Iterable[DataFrame], fixes: DataFrame) -> DataFrame:
     """Every spelling found in the one-column ``sources``, with its three keys."""
-    names = union_all(source.toDF("name") for source in sources).where("name IS NOT NULL").distinct()
+    names = union_all(source.toDF("name") for source in sources).dropna().distinct()
     for profile in SPELLING_RULES:
         names = with_key(names, f"{profile}_key", "name", profile, fixes)
     return names.withColumn("audit_key", audit_spelling("name"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.delimited import clean_header
+from tilth.functions.parsing import parse_as
 from tilth.schemas import Table, conform
 from tilth.sources.files import require_paths
 
@@ -28,11 +29,13 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Read outside Parquet files under a declared schema, cleaning column names if need be."""
+    """Read outside Parquet files under a declared schema, cleaning names and parsing text."""
     rows = spark.read.parquet(path)
     if not table.columns.keys() <= set(rows.columns):
         rows = rows.toDF(*spark.range(1).select(clean_header(F.lit(rows.columns))).first()[0])
-    return conform(rows, table)
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name in table.columns]
+    parsed = {name: parse_as(name, table.columns[name]) for name in texts}
+    return conform(rows.withColumns(parsed), table)
 
 
 def write_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:

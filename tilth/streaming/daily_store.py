@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import accepted_readings, with_clean_rain
-from tilth.operators.joins import matching
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.schemas import DAY_KEY, DOUBLE, LONG, SILVER_CLIMATE, YEAR_KEY, Table
 from tilth.settings import DAILY_MEASURES
 from tilth.sources.keyed_table import FIRST_COMMIT, LAST_COMMIT, KeyedTable
-from tilth.sources.scratch import materialize
 
 _MEASURES = list(DAILY_MEASURES.values())
 
@@ -47,7 +46,7 @@ class DailyClimateStore:
         return _means(self.totals.read()).select(*SILVER_CLIMATE.columns)
 
     def days_with_status(self, since: str) -> DataFrame:
-        """The daily table, with each day ``inserted``, ``updated`` or ``unchanged`` since a label."""
+        """The days, each marked ``inserted``, ``updated`` or ``unchanged`` since a label."""
         start = self.totals.commit_number(since)
         if start is None:
             raise ValueError(f"nothing was added under the label {since!r}")
@@ -64,13 +63,15 @@ class DailyClimateStore:
 
     def days_in(self, years: DataFrame) -> DataFrame:
         """All current days of the given (``scenario``, ``nom_dep``, ``year``) keys."""
-        years = materialize(years.select(*YEAR_KEY).distinct())
-        first, last = years.agg(F.min("year"), F.max("year")).first()
+        years = years.select(*YEAR_KEY).distinct()
+        n_keys, first, last = years.agg(F.count("*"), F.min("year"), F.max("year")).first()
         in_span = F.col("year").between(F.lit(first), F.lit(last))
+        years = broadcast_if_small(years, n_keys)
 
         def select_keys(totals: DataFrame) -> DataFrame:
+            selected = lookup(totals.where(in_span), years, YEAR_KEY, "left_semi")
             # One shuffle by year serves both the folding of days and the yearly figures after it.
-            return matching(totals.where(in_span), years, YEAR_KEY).repartition(*YEAR_KEY)
+            return selected.repartition(*YEAR_KEY)
 
         return _means(self.totals.read_part(select_keys)).select(*SILVER_CLIMATE.columns)
 
