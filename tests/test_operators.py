@@ -97,6 +97,24 @@ def test_quantiles_are_exact_when_nearly_all_values_share_one_bin(spark):
     np.testing.assert_allclose([found[name] for name in quantiles.QUARTILES], expected, 1e-15)
 
 
+def test_groups_that_share_a_hash_are_kept_apart(spark):
+    rows = [("a", None, 1.0), ("a", None, 3.0), (None, "a", 10.0), ("b", "b", 5.0)]
+    grouped = frame(spark, "first string, second string, x double", rows)
+    assert grouped.select(F.xxhash64("first", "second")).distinct().count() == 2
+    described = quantiles.describe_groups(grouped, ["first", "second"], "x", quantiles.MEDIAN)
+    assert tuples(described, "first", "median") == [(None, 10), ("a", 2), ("b", 5)]
+
+
+def test_binned_quantiles_hold_over_the_whole_range_of_doubles(spark):
+    dice = Random(2)
+    values = [dice.uniform(-1, 1) * 10.0 ** dice.randint(-323, 308) for _ in range(1023)]
+    rows = frame(spark, "group int, x double", [(0, x) for x in [*values, INF, -INF]])
+    levels = {f"q{step}": step / 16 for step in range(17)} | {"near_top": 1020 / 1024}
+    found = only_row(quantiles.describe_groups(rows, ["group"], "x", levels, in_task_rows=0))
+    ordered = [-INF, *sorted(values), INF]
+    assert [found[name] for name in levels] == [ordered[int(q * 1024)] for q in levels.values()]
+
+
 def test_listed_membership_falls_back_to_a_join(spark):
     rows = spark.range(3000)
     for limit in (10, joins.MAX_LISTED_VALUES + 500):

@@ -1,4 +1,7 @@
-"""How many harvest rows are fit for modelling, and why the others are not."""
+"""How many harvest rows are fit for modelling, and why the others are not.
+
+These reports only count, so harvest rows are tallied by key before they are joined.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,12 @@ from pyspark.sql import functions as F
 
 from tilth.audit.gaps import missing_by_department
 from tilth.audit.plausibility import SMALL_AREA_HA, with_outlier_flag
-from tilth.cleaning.climate import historical
+from tilth.cleaning.climate import historical, historical_coverage
 from tilth.cleaning.harvests import with_recovered_yields
-from tilth.functions.aggregates import total
-from tilth.functions.numbers import holds, percent, present
+from tilth.functions.aggregates import total, total_where
+from tilth.functions.numbers import percent, present
 from tilth.functions.text import strip
-from tilth.operators.joins import lookup, with_listed_membership, with_membership
+from tilth.operators.joins import with_listed_membership, with_membership
 from tilth.operators.tables import all_present, nan_to_null, one_row_each, trimmed_names, union_all
 from tilth.schemas import DEPARTMENT_YEAR, HARVEST_MEASURES
 from tilth.settings import DAILY_MEASURES, HISTORICAL, PRECIPITATION
@@ -26,31 +29,32 @@ _HAS_METRIC = {metric: f"has_{name}" for metric, name in DAILY_MEASURES.items()}
 def join_gap_reasons(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Count the harvest rows that would lack a climate figure, by their most basic cause."""
     available = materialize(_available_metrics(readings))
-    gaps = _with_metric_flags(harvests, available).where(~F.least(*_HAS_METRIC.values()))
+    gaps = _tally_with_metrics(harvests, available).where(~F.col("has_climate"))
+    gaps = _with_known_year(_with_known_department(gaps, "nom_dep", available), available)
     reason = (
-        F.when(F.isnotnull("department") & ~F.col("known_department"), "dept_not_in_climate")
+        F.when(F.isnotnull("nom_dep") & ~F.col("known_department"), "dept_not_in_climate")
         .when(~F.col("known_year"), "year_not_in_climate")
         .otherwise("unknown")
     )
     lacking = [
-        F.count_if(~F.col(f"has_{name}")).alias(f"no_{name}") for name in DAILY_MEASURES.values()
+        total_where(~F.col(f"has_{name}"), "count").alias(f"no_{name}")
+        for name in DAILY_MEASURES.values()
     ]
-    by_reason = _with_known_keys(gaps, available).groupBy(reason.alias("reason"))
-    return by_reason.agg(F.count("*").alias("n_rows"), *lacking)
+    return gaps.groupBy(reason.alias("reason")).agg(total("count").alias("n_rows"), *lacking)
 
 
 def usable_rows(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """One row: the raw harvest rows with a yield, with climate and with both, and the losses."""
-    has_yield, has_climate = present("yield").isNotNull(), F.least(*_HAS_METRIC.values())
+    has_climate = F.col("has_climate")
     return (
-        _with_metric_flags(harvests, _available_metrics(readings))
+        _tally_with_metrics(harvests, _available_metrics(readings))
         .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(has_yield).alias("with_yield"),
-            F.count_if(has_climate).alias("with_climate"),
-            F.count_if(has_yield & has_climate).alias("with_both"),
-            F.count_if(~has_yield).alias("lost_missing_yield"),
-            F.count_if(has_yield & ~has_climate).alias("lost_missing_climate"),
+            total("count").alias("n_rows"),
+            total("n_yields").alias("with_yield"),
+            total_where(has_climate, "count").alias("with_climate"),
+            total_where(has_climate, "n_yields").alias("with_both"),
+            total(F.col("count") - F.col("n_yields")).alias("lost_missing_yield"),
+            total_where(~has_climate, "n_yields").alias("lost_missing_climate"),
         )
         .withColumn("pct_usable", percent("with_both", "n_rows"))
     )
@@ -58,26 +62,24 @@ def usable_rows(harvests: DataFrame, readings: DataFrame) -> DataFrame:
 
 def cleaning_funnel(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """The harvest rows left after each successively stricter cleaning rule, in one pass."""
+    past = historical_coverage(readings)
+    has_yield = (F.isnotnull("yield") | F.col("recovered")).alias("has_yield")
+    has_area = (F.col("area") > 0).alias("has_area")
+    reports = _with_known_year(with_recovered_yields(harvests), past)
+    tally = reports.groupBy("department", "known_year", has_yield, has_area).count()
     rules = {
         "original": F.lit(True),
-        "has_yield": F.isnotnull("yield") | F.col("recovered"),
+        "has_yield": F.col("has_yield"),
         "department": F.col("known_department"),
         "year": F.col("known_year"),
-        "area": F.col("area") > 0,
+        "area": F.col("has_area"),
     }
-    survivors = zip(rules, accumulate(rules.values(), Column.__and__))
-    past = materialize(historical(readings).select(*DEPARTMENT_YEAR).distinct())
-    return _with_known_keys(with_recovered_yields(harvests), past).select(
-        one_row_each(
-            {
-                "step_no": step_no,
-                "step": step,
-                "n_rows": F.count_if(survives),
-                "pct_of_original": percent(F.count_if(survives), F.count("*")),
-            }
-            for step_no, (step, survives) in enumerate(survivors)
-        )
+    survivors = [total_where(rule, "count") for rule in accumulate(rules.values(), Column.__and__)]
+    steps = one_row_each(
+        {"step_no": no, "step": step, "n_rows": n, "pct_of_original": percent(n, survivors[0])}
+        for no, (step, n) in enumerate(zip(rules, survivors))
     )
+    return _with_known_department(tally, "department", past).select(steps)
 
 
 def data_quality_audit(harvests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -93,31 +95,41 @@ def data_quality_audit(harvests: DataFrame, readings: DataFrame) -> DataFrame:
             F.count_if(past_rain & (F.col("value") < 0)).alias("n_negative_rain"),
         )
     )
-    climate_issues = {
-        "missing_climate": (total("n_incomplete"), total("n_rows")),
-        "negative_precipitation": (total("n_negative_rain"), total("n_rain")),
-    }
+    climate_issues = _size_issues(
+        cells,
+        missing_climate=(total("n_incomplete"), total("n_rows")),
+        negative_precipitation=(total("n_negative_rain"), total("n_rain")),
+    )
+    sized = union_all([*_harvest_issues(harvests, historical(cells)), climate_issues])
+    return sized.withColumn("pct", percent("n", "total"))
 
+
+def _harvest_issues(harvests: DataFrame, past: DataFrame) -> list[DataFrame]:
     faults = {
         **{f"missing_{name}": F.isnull(name) for name in HARVEST_MEASURES},
         "small_area": (F.col("area") >= 0) & (F.col("area") < SMALL_AREA_HA),
-        "department_without_climate": F.isnotnull("department") & ~F.col("known_department"),
         "year_without_climate": F.isnotnull("year") & ~F.col("known_year"),
     }
-    row_issues = {issue: (F.count_if(fault), F.count("*")) for issue, fault in faults.items()}
-    row_issues["yield_outlier"] = (F.count_if("outlier"), F.count("outlier"))
-    reports = _with_known_keys(nan_to_null(with_outlier_flag(harvests)), historical(cells))
-
-    department_issues = {"high_missing_department": (F.count_if("high_missing"), F.count("*"))}
-    sized = [
-        _size_issues(reports, row_issues),
-        _size_issues(missing_by_department(harvests), department_issues),
-        _size_issues(cells, climate_issues),
+    unknown = F.isnotnull("department") & ~F.col("known_department")
+    return [
+        _size_issues(
+            _with_known_year(nan_to_null(with_outlier_flag(harvests)), past),
+            **{issue: (F.count_if(fault), F.count("*")) for issue, fault in faults.items()},
+            yield_outlier=(F.count_if("outlier"), F.count("outlier")),
+        ),
+        _size_issues(
+            _with_known_department(harvests.groupBy("department").count(), "department", past),
+            department_without_climate=(total_where(unknown, "count"), total("count")),
+        ),
+        _size_issues(
+            missing_by_department(harvests),
+            high_missing_department=(F.count_if("high_missing"), F.count("*")),
+        ),
     ]
-    return union_all(sized).withColumn("pct", percent("n", "total"))
 
 
-def _size_issues(rows: DataFrame, issues: dict[str, tuple[Column, Column]]) -> DataFrame:
+def _size_issues(rows: DataFrame, **issues: tuple[Column, Column]) -> DataFrame:
+    """One line per issue, from its aggregates for the affected and for all cases."""
     lines = [{"issue": issue, "n": n, "total": out_of} for issue, (n, out_of) in issues.items()]
     return rows.select(one_row_each(lines))
 
@@ -132,13 +144,20 @@ def _available_metrics(readings: DataFrame) -> DataFrame:
     return historical(readings).groupBy(*DEPARTMENT_YEAR).agg(*flags)
 
 
-def _with_metric_flags(harvests: DataFrame, available: DataFrame) -> DataFrame:
-    joined = lookup(harvests, available, {"nom_dep": "department", "year": "year"})
-    return joined.withColumns({flag: holds(F.col(flag)) for flag in _HAS_METRIC.values()})
+def _tally_with_metrics(harvests: DataFrame, available: DataFrame) -> DataFrame:
+    tally = harvests.groupBy(F.col("department").alias("nom_dep"), "year").agg(
+        F.count("*").alias("count"), F.count(present("yield")).alias("n_yields")
+    )
+    flags = list(_HAS_METRIC.values())
+    joined = tally.join(available, DEPARTMENT_YEAR, "left").fillna(False, flags)
+    return joined.withColumn("has_climate", F.least(*flags))
+
+
+def _with_known_department(rows: DataFrame, name: str, past: DataFrame) -> DataFrame:
+    """Flag the rows whose name occurs in ``past``, with both sides trimmed."""
+    known = trimmed_names(past, "nom_dep")
+    return with_membership(rows, "known_department", known, {"nom_dep": strip(name)})
 
 
-def _with_known_keys(harvests: DataFrame, past: DataFrame) -> DataFrame:
-    """Flag rows whose department, trimmed on both sides, and whose year occur in ``past``."""
-    names = trimmed_names(past, "nom_dep")
-    rows = with_membership(harvests, "known_department", names, {"nom_dep": strip("department")})
+def _with_known_year(rows: DataFrame, past: DataFrame) -> DataFrame:
     return with_listed_membership(rows, "known_year", past, "year")

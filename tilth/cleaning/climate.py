@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numbers import not_negative
 from tilth.operators.tables import all_present
-from tilth.schemas import DAY_KEY, SILVER_CLIMATE
+from tilth.schemas import DAY_KEY, DEPARTMENT_YEAR, SILVER_CLIMATE
 from tilth.settings import DAILY_MEASURES, HISTORICAL, MIDDLE_SCENARIO
+from tilth.sources.scratch import materialize
 
 
 def historical(rows: DataFrame) -> DataFrame:
@@ -16,6 +17,11 @@ def historical(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("scenario") == HISTORICAL)
 
 
+def historical_coverage(readings: DataFrame) -> DataFrame:
+    """The departments and years of all historical readings, found in one scan and stored."""
+    return materialize(historical(readings).select(*DEPARTMENT_YEAR).distinct())
+
+
 def known_metrics(readings: DataFrame) -> DataFrame:
     """The readings of the three metrics that the features are built from."""
     return readings.where(F.col("metric").isin(list(DAILY_MEASURES)))

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.cleaning.climate import historical
+from tilth.cleaning.climate import historical_coverage
 from tilth.functions.numbers import holds, present
 from tilth.functions.text import strip
 from tilth.operators.joins import with_listed_membership, with_membership
 from tilth.operators.tables import nan_to_null
-from tilth.schemas import DEPARTMENT_YEAR, HARVEST_MEASURES, require_columns
-from tilth.sources.scratch import materialize
+from tilth.schemas import HARVEST_MEASURES, require_columns
 
 
 def with_recovered_yields(harvests: DataFrame) -> DataFrame:
@@ -31,7 +30,7 @@ def assess_harvests(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """
     require_columns(harvests.columns, ["department", "year", *HARVEST_MEASURES], "harvests")
     require_columns(readings.columns, ["scenario", "nom_dep", "year"], "climate readings")
-    past = materialize(historical(readings).select(*DEPARTMENT_YEAR).distinct())
+    past = historical_coverage(readings)
     rows = with_recovered_yields(harvests)
     rows = with_membership(rows, "department_covered", past, {"nom_dep": strip("department")})
     return with_listed_membership(rows, "year_covered", past, "year")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.cleaning.climate import historical, value_of
+from tilth.cleaning.climate import historical, known_metrics, value_of
 from tilth.functions.aggregates import once_per_group, period_total
 from tilth.functions.calendar import in_months
 from tilth.functions.numbers import finite, not_negative
@@ -147,7 +147,4 @@ def series_values(readings: DataFrame) -> DataFrame:
 def yearly_distribution(readings: DataFrame) -> DataFrame:
     """Moments, extremes and exact 5th, 50th and 95th percentiles of each yearly series."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    # Spark sorts the readings by group, and does so fastest with the department in front.
-    keys = sorted(SERIES_KEY, key=lambda name: name != "nom_dep")
-    described = describe_groups(series_values(readings), keys, "value", quantiles)
-    return described.select(*SERIES_KEY, *described.drop(*keys).columns)
+    return describe_groups(series_values(readings), SERIES_KEY, "value", quantiles)

@@ -6,6 +6,7 @@ in the memory of each process.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -96,12 +97,13 @@ class Indicators:
         encoded, added = self._with_indexes(rows), []
         for name, size in self.sizes.items():
             index = F.col(f"{name}_index")
+            width = size if size <= max_width else min(math.isqrt(size) + 1, max_width)
             if size > 0:
                 added.append(f"{name}_indicators")
-                encoded = _with_one_hot(encoded, added[-1], index % max_width, min(size, max_width))
-            if size > max_width:
+                encoded = _with_one_hot(encoded, added[-1], index % width, width)
+            if size > width:
                 added.append(f"{name}_page")
-                page = F.coalesce(F.floor(index / max_width), F.lit(-1))
+                page = F.coalesce(F.floor(index / width), F.lit(-1))
                 encoded = encoded.withColumn(added[-1], page)
         return encoded.select(*rows.columns, *added), added
 

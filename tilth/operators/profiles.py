@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,17 @@ from tilth.functions.aggregates import total, total_where
 from tilth.functions.numbers import finite, is_finite, percent
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import top_rows
-from tilth.operators.quantiles import QUARTILES, describe_few_groups
-from tilth.operators.tables import all_present, literal_table, nan_to_null, one_row_each, union_all
+from tilth.operators.quantiles import QUARTILES, describe_column
+from tilth.operators.tables import (
+    all_present,
+    literal_table,
+    nan_to_null,
+    one_row_each,
+    union_all,
+    union_tagged,
+)
 from tilth.sources.scratch import materialize
+from tilth.threads import run_together
 
 
 def column_types(rows: DataFrame) -> DataFrame:
@@ -68,12 +77,10 @@ def describe_columns(
     usable: Callable[[Column], Column] = finite,
 ) -> DataFrame:
     """One row per numeric column with the moments and exact quantiles of its usable values."""
-    # One null value per column keeps it listed even if the table is empty.
-    stacked = literal_table(rows.sparkSession, [{"column_name": name} for name in columns])
-    for name in columns:
-        value = usable(F.col(name).cast("double")).alias("value")
-        stacked = union_all([stacked, rows.select(F.lit(name).alias("column_name"), value)])
-    return describe_few_groups(stacked, ["column_name"], "value", quantiles, rows.count())
+    numbers = rows.select([usable(F.col(name).cast("double")).alias(name) for name in columns])
+    describe = partial(describe_column, numbers, quantiles=quantiles, n_rows=rows.count())
+    described = run_together(rows.sparkSession, [partial(describe, name) for name in columns])
+    return union_tagged("column_name", dict(zip(columns, described)))
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], k: int) -> DataFrame:

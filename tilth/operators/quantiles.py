@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,13 +12,15 @@ from tilth.functions.aggregates import moments, total
 from tilth.functions.numbers import holds
 from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
 from tilth.operators.ordering import IN_TASK_ROWS, with_running_totals
+from tilth.operators.tables import union_all
 from tilth.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 MEDIAN = {"median": 0.5}
 
-# Bins widen with the magnitude of their values, so all doubles fit in under 1.5 million of them.
-_BINS_PER_E_FOLD = 1024
+# A bin holds the values that agree in this many leading bits: 2,048 bins per power of two.
+_BIN_BITS = 12
+_LARGEST_BINNED = 1e290
 
 
 def describe_groups(
@@ -29,55 +32,56 @@ def describe_groups(
 ) -> DataFrame:
     """Per group: ``n``, mean, sample deviation, extremes and the named quantiles of ``column``.
 
-    Null values are skipped. Groups are counted first: those of up to ``in_task_rows`` are
-    sorted where they are aggregated, and the others are described across the cluster.
+    Null values are skipped. A first pass takes the moments. Groups of up to ``in_task_rows``
+    values are then gathered under a hash of their keys, which is far cheaper to sort than the
+    keys. Larger groups, and any that share a hash, are described across the cluster instead.
     """
-    # A hash collision can only send a small group down the path for large ones.
-    tagged = rows.select(*keys, column, F.xxhash64(*keys).alias("_group"))
-    large = materialize(tagged.groupBy("_group").count().where(F.col("count") > in_task_rows))
-    if large.isEmpty():
-        return _describe_small(rows, keys, column, quantiles)
-    small_rows, large_rows = (pick(tagged, large, ["_group"]) for pick in (not_matching, matching))
-    described = _describe_small(small_rows, keys, column, quantiles)
-    return described.unionByName(_describe_large(large_rows, keys, column, quantiles))
-
-
-def describe_few_groups(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float], size: int
+    group = F.xxhash64(*keys).alias("_group")
+    summary = materialize(rows.groupBy(*keys).agg(group, *moments(column)))
+    fits = (F.count("*") == 1) & (F.sum("n") <= in_task_rows)
+    others = summary.groupBy("_group").agg(fits.alias("fits")).where(~F.col("fits"))
+    small_rows, large = rows.select(*keys, column, group), []
+    if not others.isEmpty():
+        others = materialize(others)
+        large = [_describe_large(matching(small_rows, others, ["_group"]), keys, column, quantiles)]
+        small_rows = not_matching(small_rows, others, ["_group"])
+    picked = small_rows.groupBy("_group").agg(_sorted(column)).select("_group", *_pick(quantiles))
+    return union_all([_in_order(summary.join(picked, "_group"), keys, quantiles), *large])
+
+
+def describe_column(
+    rows: DataFrame, column: str, quantiles: Mapping[str, float], n_rows: int | None = None
 ) -> DataFrame:
-    """The result of ``describe_groups`` for a handful of groups of at most ``size`` rows each."""
-    describe = _describe_small if size <= IN_TASK_ROWS else _describe_large
-    return describe(rows, keys, column, quantiles)
+    """One row with the figures of ``describe_groups`` for a whole column of ``n_rows`` rows."""
+    if (rows.count() if n_rows is None else n_rows) > IN_TASK_ROWS:
+        return _describe_large(rows, [], column, quantiles)
+    described = rows.agg(*moments(column), _sorted(column)).select("*", *_pick(quantiles))
+    return _in_order(described, [], quantiles)
 
 
-def describe_column(rows: DataFrame, column: str, quantiles: Mapping[str, float]) -> DataFrame:
-    """One row with the figures of ``describe_groups`` for a whole column."""
-    return describe_few_groups(rows, [], column, quantiles, rows.count())
+def _sorted(column: str) -> Column:
+    return F.sort_array(F.collect_list(column)).alias("_sorted")
 
 
-def _describe_small(
-    rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
-) -> DataFrame:
+def _pick(quantiles: Mapping[str, float]) -> list[Column]:
     def quantile(q: float) -> Column:
-        position = q * (F.col("n") - 1)
+        position = q * (F.size("_sorted") - 1)
         below, above = (F.get("_sorted", index.cast("int")) for index in _around(position))
         return _interpolate(below, above, position)
 
-    return (
-        rows.groupBy(*keys)
-        .agg(*moments(column), F.sort_array(F.collect_list(column)).alias("_sorted"))
-        .withColumns({name: quantile(q) for name, q in quantiles.items()})
-        .select(*keys, "n", "mean_value", "std_value", "min_value", *quantiles, "max_value")
-    )
+    return [quantile(q).alias(name) for name, q in quantiles.items()]
+
+
+def _in_order(described: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return described.select(*keys, "n", "mean_value", "std_value", "min_value", *names, "max_value")
 
 
 def _describe_large(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """Summarise narrow bins of values, then sort only the few bins in which a quantile falls."""
-    value, count, start = F.col("value"), F.col("count"), F.col("start")
-    bin_of_value = F.signum(value) * F.rint(_BINS_PER_E_FOLD * F.log1p(F.abs(value)))
-    binned = rows.select(*keys, F.col(column).alias("value")).withColumn("bin", bin_of_value)
+    value, count, start = F.col(column), F.col("count"), F.col("start")
+    binned = rows.select(*keys, value.alias("value"), _bin_of(value).alias("bin"))
     bins = materialize(_summarise_bins(binned, keys))
     positions = {name: q * (F.col("group_size") - 1) for name, q in quantiles.items()}
 
@@ -103,6 +107,14 @@ def _describe_large(
     )
 
 
+def _bin_of(value: Column) -> Column:
+    """Round to the leading bits by Veltkamp's splitting, which keeps the order of the values."""
+    bounded = F.when(F.abs(value) > _LARGEST_BINNED, F.signum(value) * _LARGEST_BINNED)
+    value = bounded.otherwise(value)
+    scaled = value * (2.0 ** (sys.float_info.mant_dig - _BIN_BITS) + 1)
+    return scaled - (scaled - value)
+
+
 def _summarise_bins(binned: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each bin's moments and range, and the sorted position at which it starts in its group."""
     bins = binned.groupBy(*keys, "bin").agg(
