@@ -28,9 +28,9 @@ HARVEST_NAMES = [
 MANY_NAMES = [f"Canton_{number:02d}" for number in range(80)]
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for each raw table. One department holds about a third of most of them."""
-    dice = _Dice(7)
+    dice = _Dice(seed)
     covered = [("historical", n, "39", datetime(2012, 4, 1), 2012, None, 1.0) for n in MANY_NAMES]
     return {
         "climate_readings": dice.with_copies([_reading(dice) for _ in range(9000)]) + covered,

@@ -74,9 +74,8 @@ def test_an_equal_key_silences_similar_names(spark):
 def test_estimated_quantiles_are_within_a_thousandth_in_rank(spark, request, folder):
     readings = read_table(spark, request.getfixturevalue(folder), CLIMATE_READINGS)
     values = defaultdict(list)
-    for scenario, metric, value in readings.select(
-        "scenario", "metric", "value"
-    ).dropna().collect():
+    measured = readings.select("scenario", "metric", "value").dropna()
+    for scenario, metric, value in measured.collect():
         values[scenario, metric] += [value] * math.isfinite(value)
     estimated = climate.approx_value_quantiles(readings).collect()
     assert len(estimated) == sum(map(bool, values.values()))

@@ -18,21 +18,17 @@ from tilth.sources.parquet import ROW_ADDRESS, read_table, read_with_row_address
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
 def test_curves_equal_a_local_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
-    observed = run_sql(
-        sql_definitions()["exploration_table"], data_dir
-    ).to_pandas().query("complete")
+    explored = run_sql(sql_definitions()["exploration_table"], data_dir).to_pandas()
+    observed = explored[explored.complete]
     curves = queries.quadratic_fit(spark, data_dir).orderBy("point_no").toPandas()
     for feature in CURVE_FEATURES:
         x = observed[feature] - (273.15 if "temperature" in feature else 0)
-        coefficients, steps = np.polyfit(x, observed["yield"], 2), np.linspace(
-            x.min(), x.max(), 100
-        )
+        fit = np.polyfit(x, observed["yield"], 2)
+        steps = np.linspace(x.min(), x.max(), 100)
         curve = curves[curves.feature == feature]
-        np.testing.assert_allclose(
-            curve[["coef_a", "coef_b", "coef_c"]], [coefficients] * 100, 1e-7
-        )
+        np.testing.assert_allclose(curve[["coef_a", "coef_b", "coef_c"]], [fit] * 100, 1e-7)
         np.testing.assert_allclose(curve.x, steps)
-        np.testing.assert_allclose(curve.fitted_yield, np.polyval(coefficients, steps))
+        np.testing.assert_allclose(curve.fitted_yield, np.polyval(fit, steps))
 
 
 def test_no_rows_give_no_curves(spark, empty_dir):
@@ -46,18 +42,15 @@ def test_a_small_table_is_sampled_whole(spark, odd_dir):
 
 
 def test_the_sample_is_a_representative_and_repeatable_subset(spark, medium_dir, configure):
-    readings, sample = read_table(spark, medium_dir, CLIMATE_READINGS), queries.climate_sample(
-        spark, medium_dir
-    )
+    readings = read_table(spark, medium_dir, CLIMATE_READINGS)
+    sample = queries.climate_sample(spark, medium_dir)
     drawn, whole = sample.toArrow(), readings.toArrow()
     assert drawn.num_rows == 300_000 < whole.num_rows
     assert sample.exceptAll(readings).isEmpty()
     for column in ["scenario", "metric", "year", "nom_dep"]:
         in_sample = Counter(drawn[column].to_pylist())
         for value, count in Counter(whole[column].to_pylist()).items():
-            assert in_sample[value] / drawn.num_rows == pytest.approx(
-                count / whole.num_rows, abs=0.01
-            )
+            assert abs(in_sample[value] / drawn.num_rows - count / whole.num_rows) <= 0.01
     configure({"spark.sql.files.maxPartitionBytes": "100k"})
     assert_same_rows(queries.climate_sample(spark, medium_dir), drawn)
 

@@ -18,6 +18,7 @@ from tilth.models.regressors import (
     BoostedTrees,
     LinearRegression,
     RandomForest,
+    fit_regressor,
     regressor_named,
     with_features,
 )
@@ -153,6 +154,13 @@ def test_a_fit_depends_on_its_rows_and_seed_but_not_on_their_arrangement(gold):
     )
 
 
+def test_copies_of_a_row_keep_their_weight(spark):
+    rows = frame(spark, "x double, yield double", [(0, 1)] * 9 + [(0, 11), (0, INF)])
+    examples = with_features(rows, ["x"], {})
+    predicted = fit_regressor(examples, FEW_TREES).transform(examples)
+    assert tuples(predicted, "y_pred") == [(pytest.approx(2),)] * 11
+
+
 def test_candidates_are_ranked_by_validation_error(tmp_path, gold):
     ranked = compare_regressors(
         gold, [BoostedTrees(1, 1), LinearRegression()], str(tmp_path), "trial"
@@ -175,9 +183,8 @@ def test_patience_ends_the_curve(rmse, kept, best, ended):
 
 def test_the_validation_curve_beats_the_mean(spark, medium_dir):
     curve = queries.early_stopping_curve(spark, medium_dir).orderBy("round_no").toPandas()
-    rows = panel.split_panel(
-        read_table(spark, medium_dir, MODEL_PANEL)
-    ).toPandas().groupby("split")["yield"]
+    labelled = panel.split_panel(read_table(spark, medium_dir, MODEL_PANEL))
+    rows = labelled.toPandas().groupby("split")["yield"]
     baseline = np.mean((rows.get_group("validation") - rows.get_group("train").mean()) ** 2) ** 0.5
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
     assert curve.index[curve.is_best].tolist() == [curve.validation_rmse.idxmin()]

@@ -26,6 +26,11 @@ def test_readings_are_averaged_before_their_first_shuffle(spark, small_dir, plan
     assert "partial_avg" in first_stage
 
 
+def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, small_dir, plan_of):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["land_use"](spark, small_dir)))
+    assert "TakeOrderedAndProject" in plan_of(QUERIES["top_departments"](spark, small_dir))
+
+
 def test_all_features_take_one_scan_and_one_shuffle_of_the_days(spark, small_dir, plan_of):
     plan = plan_of(climate_features(QUERIES["silver_climate"](spark, small_dir)))
     on_daily_rows = plan.rsplit("HashAggregate", 1)[1]

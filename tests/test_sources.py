@@ -99,10 +99,8 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
         (2**62 + i, name, 2000, 0.1 + 0.2, INF, None)
         for i, name in enumerate([*AWKWARD_NAMES, None])
     ]
-    csv_files.write_csv(frame(spark, HARVESTS, rows), str(tmp_path / "out"), ";")
-    assert tuples(
-        csv_files.read_csv(spark, str(tmp_path / "out"), HARVESTS, ";", multiline=True)
-    ) == rows
+    path = csv_files.write_csv(frame(spark, HARVESTS, rows), str(tmp_path), "out", ";")
+    assert tuples(csv_files.read_csv(spark, path, HARVESTS, ";", multiline=True)) == rows
 
 
 def test_forecast_outputs_round_trip_and_replace_earlier_ones(spark, tmp_path):

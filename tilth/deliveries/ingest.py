@@ -124,11 +124,16 @@ def _ingest(
 ) -> Ingest:
     """Parse the lines of the files without a fault, once, into kept and rejected lines."""
     files = materialize(files)
-    accepted = files.where(F.isnull("reason")).drop("reason")
+    accepted = files.where(F.isnull("reason")).select(
+        "file_name",
+        "header_no",
+        F.size("names").alias("width"),
+        *[F.array_position("names", name).cast("int").alias(f"{name}_at") for name in columns],
+    )
     cells = F.col("cells")
     reason = (
         F.when(has_unclosed_quote(cells), "a quote is not closed")
-        .when(F.size(cells) > F.size("names"), "more cells than the header")
+        .when(F.size(cells) > F.col("width"), "more cells than the header")
         .when(~all_present(needed), F.concat(F.lit("no usable "), _first_null(needed)))
     )
     parsed = materialize(
@@ -149,7 +154,7 @@ def _ingest(
 
 def _cell_text(name: str) -> Column:
     """The trimmed cell under a header name; null if it is empty or the line is too short."""
-    cell = F.get("cells", (F.array_position("names", name) - 1).cast("int"))
+    cell = F.try_element_at("cells", f"{name}_at")
     return F.nullif(strip(unquote(cell)), F.lit(""))
 
 

@@ -24,7 +24,7 @@ def present(value: Column | str) -> Column:
 
 def is_finite(value: Column | str) -> Column:
     """True for ordinary numbers, false for NaN and the infinities, null for null."""
-    return F.abs(value) < math.inf
+    return F.abs(as_column(value).cast("double")) < math.inf
 
 
 def finite(value: Column | str) -> Column:

@@ -17,7 +17,12 @@ from tilth.models.imputation import FillValues
 from tilth.settings import SEED
 from tilth.sources.scratch import checkpoint_folder
 
-_COLUMNS = {"featuresCol": "features", "labelCol": "yield", "predictionCol": "y_pred"}
+_COLUMNS = {
+    "featuresCol": "features",
+    "labelCol": "yield",
+    "weightCol": "copies",
+    "predictionCol": "y_pred",
+}
 
 # Every tree level is a Spark job, so a task should have enough rows to be worth launching.
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
@@ -122,16 +127,23 @@ def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
 
     Seeded sampling depends on which rows a task sees and in what order. Rows are therefore
     arranged by their content and checkpointed, so a rerun or a lost executor changes nothing.
+    Copies of a row would all meet in one task, so they become a single weighted row first.
     """
     spark = rows.sparkSession
-    examples = rows.where(is_finite("yield")).select("features", "yield")
-    n_rows = examples.count()
+    labelled = rows.where(is_finite("yield"))
+    n_rows = labelled.count()
     if n_rows == 0:
         raise ValueError("there are no labelled rows to train on")
     spread = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     n_tasks = max(spread, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
     content = F.xxhash64(F.unwrap_udt("features"), "yield")
+    examples = (
+        labelled.groupBy("features", "yield")
+        .agg(F.count("*").alias("copies"))
+        .repartition(n_tasks, content)
+        .sortWithinPartitions(content)
+        # Undescribed features all count as ordered numbers, which trees split faster.
+        .withMetadata("features", {})
+    )
     checkpoint_folder(spark)
-    arranged = examples.repartition(n_tasks, content).sortWithinPartitions(content).checkpoint()
-    # Without their descriptions all features count as ordered numbers, which trees split faster.
-    return regressor.estimator().fit(arranged.withMetadata("features", {}))
+    return regressor.estimator().fit(examples.checkpoint())

@@ -38,6 +38,6 @@ def run_holdout_forecast(
     model.save(f"{output_dir}/panel_model")
     predicted = model.predict(in_splits(rows, "test")).withColumn("y_true", F.col("yield"))
     stored = write_table(predicted, output_dir, TEST_PREDICTIONS)
-    write_csv(stored, f"{output_dir}/{TEST_PREDICTIONS.name}.csv")
+    write_csv(stored, output_dir, TEST_PREDICTIONS.name)
     report("test years", regression_metrics(stored))
     return stored
