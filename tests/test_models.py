@@ -181,6 +181,22 @@ def test_patience_ends_the_curve(rmse, kept, best, ended):
     assert (len(curve.rmse), curve.best_round, curve.has_ended) == (kept, best, ended)
 
 
+def test_a_growing_budget_gives_the_curve_of_one_long_fit(spark, small_dir):
+    rows = materialize(panel.split_panel(read_table(spark, small_dir, MODEL_PANEL)))
+    trees = replace(panel.PANEL_TREES, n_trees=7, max_depth=2)
+    doubled, direct = (panel.validation_curve(rows, trees, 1, budget) for budget in (2, 7))
+    assert len(direct.rmse) == 7
+    assert doubled.rmse == pytest.approx(direct.rmse, rel=1e-12)
+
+
+def test_the_default_model_beats_the_mean_on_later_years(spark, medium_dir):
+    predicted = queries.validation_predictions(spark, medium_dir).toPandas()
+    labels = queries.model_inputs(spark, medium_dir).toPandas().groupby("dataset")["yield"]
+    baseline = (predicted.y_true - labels.get_group("training").mean()).abs().mean()
+    assert sorted(predicted.y_true) == sorted(labels.get_group("validation"))
+    assert (predicted.y_true - predicted.y_pred).abs().mean() < 0.9 * baseline
+
+
 def test_the_validation_curve_beats_the_mean(spark, medium_dir):
     curve = queries.early_stopping_curve(spark, medium_dir).orderBy("round_no").toPandas()
     labelled = panel.split_panel(read_table(spark, medium_dir, MODEL_PANEL))

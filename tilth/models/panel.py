@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -16,7 +15,7 @@ from tilth.functions.calendar import period_of
 from tilth.functions.numbers import is_finite
 from tilth.models.encoding import Indicators
 from tilth.models.imputation import FillValues, fill_gaps, learn_medians, learn_modes
-from tilth.models.regressors import BoostedTrees, fit_regressor, with_features
+from tilth.models.regressors import BoostedTrees, fit_regressor, rmse_per_round, with_features
 from tilth.operators.tables import all_present, nan_to_null
 from tilth.sources.files import read_json, require_paths, write_json
 from tilth.threads import run_together
@@ -126,7 +125,10 @@ class ValidationCurve:
 
 
 def validation_curve(
-    rows: DataFrame, trees: BoostedTrees = PANEL_TREES, patience: int = PATIENCE
+    rows: DataFrame,
+    trees: BoostedTrees = PANEL_TREES,
+    patience: int = PATIENCE,
+    first_budget: int = 100,
 ) -> ValidationCurve:
     """Boost on the train split until the validation split stops improving.
 
@@ -141,11 +143,10 @@ def validation_curve(
         raise ValueError("there are no validation rows to stop on")
     preprocessing = Preprocessing.learn(train)
     train, validation = preprocessing.with_features(train), preprocessing.with_features(validation)
-    budget = max(2 * patience, 100)
+    budget = max(2 * patience, first_budget)
     while True:
         fitted = fit_regressor(train, replace(trees, n_trees=min(budget, trees.n_trees)))
-        rmse = [math.sqrt(error) for error in fitted.evaluateEachIteration(validation, "squared")]
-        curve = ValidationCurve.cut(rmse, trees.n_trees, patience)
+        curve = ValidationCurve.cut(rmse_per_round(fitted, validation), trees.n_trees, patience)
         if curve.has_ended:
             return curve
         budget *= 2

@@ -147,3 +147,9 @@ def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
     )
     checkpoint_folder(spark)
     return regressor.estimator().fit(examples.checkpoint())
+
+
+def rmse_per_round(boosted: regression.GBTRegressionModel, rows: DataFrame) -> list[float]:
+    """The root mean squared error on labelled ``rows`` after each tree, in one pass."""
+    errors = boosted.evaluateEachIteration(rows.withColumn("copies", F.lit(1)), "squared")
+    return [math.sqrt(error) for error in errors]
