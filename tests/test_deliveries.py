@@ -20,7 +20,7 @@ def lines_of(spark, files):
     return frame(spark, HARVEST_LINES, reversed(rows))
 
 
-def test_headers_are_cleaned_and_judged(spark):
+def test_headers_are_cleaned_and_checked(spark):
     files = {
         "a": ['\ufeffDepartment; Year ;"YIELD";Area;Production*;"a;b"'],
         "b": [";department;year;Yield (t/ha);production"],

@@ -123,8 +123,8 @@ def test_indicator_vectors_tell_all_training_values_apart(spark, max_width, expe
 
 
 def test_an_unknown_model_type_fails():
-    with pytest.raises(ValueError, match="unknown model type 'oracle'"):
-        regressor_named("oracle")
+    with pytest.raises(ValueError, match="unknown model type 'almanac'"):
+        regressor_named("almanac")
 
 
 @pytest.mark.parametrize("regressor", [FEW_TREES, RandomForest(n_trees=10), LinearRegression()])

@@ -68,8 +68,8 @@ def test_a_harvest_csv_is_read_by_header_name(spark, tmp_path):
 def test_a_byte_order_mark_and_a_missing_index_are_tolerated(spark, tmp_path):
     path = tmp_path / "harvests.csv"
     path.write_text("department;year;yield;area;production\nAin;1982;1;2;3", "utf-8-sig")
-    assert tuples(csv_files.read_csv(spark, str(path), HARVESTS, ";"), "department", "year") == [
-        ("Ain", 1982)
+    assert tuples(csv_files.read_csv(spark, str(path), HARVESTS, ";")) == [
+        (0, "Ain", 1982, 1, 2, 3)
     ]
 
 
@@ -170,6 +170,18 @@ def test_compaction_bounds_the_files_read_and_remembers_labels(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_small_merges_are_compacted_without_rewriting_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], max_pending=1)
+    table.merge(frame(spark, COUNTS, [(str(number), 0) for number in range(100)]), "base")
+    base_files = set(table.read().inputFiles())
+    for number in [1, 2, 3]:
+        table.merge(frame(spark, COUNTS, [("0", number), (f"new {number}", 9)]), f"batch_{number}")
+    assert table.read().count() == 103
+    assert tuples(table.read().where("name = '0'"), "n", "first_commit") == [(3, 1)]
+    files = set(table.read().inputFiles())
+    assert base_files < files and len({Path(file).parent for file in files}) == 2
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive=True)
     table.merge(frame(spark, COUNTS, [("0", 1)]), "first")

@@ -77,7 +77,11 @@ def with_listed_membership(rows: DataFrame, flag: str, other: DataFrame, column:
 
 
 def with_figures(rows: DataFrame, figures: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Give every row the figures of its group, or those of a one-row table if there are none."""
+    """Give every row the summary figures of its group, one of only a few.
+
+    The figures are stored first, so that their size is known. Without ``per`` they must be a
+    single row, which is attached as a scalar subquery.
+    """
     if per:
         return lookup(rows, materialize(figures), per, match_nulls=True)
     packed = figures.select(F.struct(*figures.columns)).scalar()

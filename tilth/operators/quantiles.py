@@ -12,7 +12,6 @@ from tilth.functions.aggregates import moments, total
 from tilth.functions.numbers import holds
 from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
 from tilth.operators.ordering import IN_TASK_ROWS, with_running_totals
-from tilth.operators.tables import union_all
 from tilth.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -40,13 +39,17 @@ def describe_groups(
     summary = materialize(rows.groupBy(*keys).agg(group, *moments(column)))
     fits = (F.count("*") == 1) & (F.sum("n") <= in_task_rows)
     others = summary.groupBy("_group").agg(fits.alias("fits")).where(~F.col("fits"))
-    small_rows, large = rows.select(*keys, column, group), []
-    if not others.isEmpty():
-        others = materialize(others)
-        large = [_describe_large(matching(small_rows, others, ["_group"]), keys, column, quantiles)]
-        small_rows = not_matching(small_rows, others, ["_group"])
-    picked = small_rows.groupBy("_group").agg(_sorted(column)).select("_group", *_pick(quantiles))
-    return union_all([_in_order(summary.join(picked, "_group"), keys, quantiles), *large])
+    tagged = rows.select(*keys, column, group)
+
+    def describe_small(members: DataFrame) -> DataFrame:
+        picked = members.groupBy("_group").agg(_sorted(column)).select("_group", *_pick(quantiles))
+        return _in_order(summary.join(picked, "_group"), keys, quantiles)
+
+    if others.isEmpty():
+        return describe_small(tagged)
+    others = materialize(others)
+    large = _describe_large(matching(tagged, others, ["_group"]), keys, column, quantiles)
+    return describe_small(not_matching(tagged, others, ["_group"])).unionByName(large)
 
 
 def describe_column(
@@ -146,9 +149,8 @@ def _split_bins(bins: DataFrame, binned: DataFrame, keys: Sequence[str]) -> Data
     counted, count, value = inside.groupBy(*inside.columns).count(), F.col("count"), F.col("value")
     placed = with_running_totals(counted, {"end": count}, ["value"], bin_key, fullest)
     exact = {"mean": value, "variance": F.lit(0.0), "low": value, "high": value}
-    return placed.withColumns({**exact, "start": F.col("start") + F.col("end") - count}).select(
-        bins.columns
-    )
+    start = F.col("start") + F.col("end") - count
+    return placed.withColumns({**exact, "start": start}).select(bins.columns)
 
 
 def _around(position: Column) -> tuple[Column, Column]:

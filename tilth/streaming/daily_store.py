@@ -31,15 +31,17 @@ class DailyClimateStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.totals = KeyedTable(spark, folder, DAILY_TOTALS, DAY_KEY, additive=True)
+        # Sorted files let ``days_in`` skip the pages of other years.
+        self.totals = KeyedTable(
+            spark, folder, DAILY_TOTALS, DAY_KEY, additive=True, sort_files_by="year"
+        )
 
     def add(self, readings: DataFrame, label: str) -> bool:
         """Insert the readings' new days and update the known ones, once per ``label``."""
         sums = [F.sum(name).alias(f"{name}_sum") for name in _MEASURES]
         counts = [F.count(name).alias(f"{name}_n") for name in _MEASURES]
         days = accepted_readings(readings).groupBy(*DAY_KEY).agg(*sums, *counts)
-        # Sorted files let ``days_in`` skip the pages of other years.
-        return self.totals.merge(days.sortWithinPartitions("year"), label)
+        return self.totals.merge(days, label)
 
     def days(self) -> DataFrame:
         """The whole daily table, equal to cleaning all readings so far in one go."""
