@@ -85,6 +85,14 @@ def test_fused_features_equal_their_parts_under_other_settings(spark, odd_dir):
     assert_same_rows(yearly.climate_features(days.repartition(5), settings), parts)
 
 
+@pytest.mark.parametrize("figures", [yearly.dry_runs, yearly.climate_features])
+def test_crowded_years_give_the_same_results_across_tasks(spark, odd_dir, cluster_like, figures):
+    days = daily_climate(read_table(spark, odd_dir, CLIMATE_READINGS))
+    across_tasks = figures(days, FeatureSettings(in_task_days=20))
+    assert across_tasks.inputFiles() != days.inputFiles() == figures(days).inputFiles()
+    assert_same_rows(across_tasks, figures(days, FeatureSettings(in_task_days=None)))
+
+
 def test_extra_features_must_be_yearly(spark):
     days = frame(spark, SILVER_CLIMATE, rain_series("2000-01-01", [0, 0]))
     with pytest.raises(DuplicateKeyError):

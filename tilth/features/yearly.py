@@ -1,12 +1,13 @@
 """The 16 yearly (gold) features, from the clean daily table.
 
-Windows here span one department's year. The daily table has one row per day and code, so the
-calendar bounds them however many raw readings a department has.
+Dry runs are found by a window over one department's year, which the calendar normally keeps
+small however many raw readings there were. If a feed crowds a year with codes or with times of
+day, the runs are followed across tasks instead. The results are the same either way.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tilth.functions.aggregates import period_total, total
 from tilth.functions.calendar import harvest_year, in_months, season
 from tilth.functions.numbers import holds
 from tilth.operators.joins import lookup, require_unique
+from tilth.operators.ordering import with_running_totals
 from tilth.operators.tables import nan_to_null
 from tilth.schemas import CLIMATE_FEATURES, SEASONAL_FEATURES, YEAR_KEY
 from tilth.settings import FeatureSettings
@@ -23,6 +25,9 @@ from tilth.settings import FeatureSettings
 _SERIES = ["nom_dep", "year", "scenario"]
 _DAY_ORDER = ["time", "code_dep"]
 
+# Whether a year is crowded is judged from about this many of the rows it may hold.
+_PROBED_ROWS = 1_000
+
 
 def with_calendar(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Tag days with their ``month``, ``season`` and ``harvest_year``, for features of your own."""
@@ -40,9 +45,9 @@ def dry_runs(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) ->
 
     An absent day does not end a run, but a day with unknown rain does.
     """
-    dry = _is_dry(settings)
+    dry, crowded = _is_dry(settings), _has_crowded_year(daily, settings)
     runs = (
-        daily.withColumn("wet_so_far", F.count_if(~dry).over(_days_so_far()))
+        _with_count_so_far(daily, "wet_so_far", ~dry, _DAY_ORDER, _SERIES, crowded)
         .where(dry)
         .groupBy(*YEAR_KEY, "wet_so_far")
         .agg(
@@ -51,10 +56,8 @@ def dry_runs(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) ->
             F.count("*").alias("run_length"),
         )
     )
-    run_no = F.row_number().over(Window.partitionBy(*_SERIES).orderBy("wet_so_far"))
-    return runs.select(
-        *YEAR_KEY, run_no.cast("long").alias("run_no"), "start_time", "end_time", "run_length"
-    )
+    numbered = _with_count_so_far(runs, "run_no", F.lit(True), ["wet_so_far"], _SERIES, crowded)
+    return numbered.select(*YEAR_KEY, "run_no", "start_time", "end_time", "run_length")
 
 
 def dry_spells(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
@@ -131,16 +134,48 @@ def _is_dry(settings: FeatureSettings) -> Column:
     return holds(F.col("precip") < settings.dry_below_mm)
 
 
-def _days_so_far() -> WindowSpec:
-    in_order = Window.partitionBy(*_SERIES).orderBy(*_DAY_ORDER)
+def _has_crowded_year(daily: DataFrame, settings: FeatureSettings) -> bool:
+    """Estimate whether some year is too large for one task.
+
+    Days are probed by a hash of their key. That filter reaches the scan even if ``daily`` is
+    still to be aggregated, so the estimate shuffles next to nothing.
+    """
+    if settings.in_task_days is None:
+        return False
+    share = min(1.0, _PROBED_ROWS / settings.in_task_days)
+    probed = daily.where(F.hash(*_DAY_ORDER, "nom_dep") < (2 * share - 1) * 2**31)
+    sizes = probed.groupBy(*YEAR_KEY).count()
+    return not sizes.where(F.col("count") > share * settings.in_task_days).isEmpty()
+
+
+def _so_far(per: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    in_order = Window.partitionBy(*per).orderBy(*order)
     return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _with_count_so_far(
+    rows: DataFrame,
+    name: str,
+    counted: Column,
+    order: Sequence[str],
+    per: Sequence[str],
+    crowded: bool,
+) -> DataFrame:
+    if crowded:
+        return with_running_totals(rows, {name: counted.cast("int")}, order, per)
+    return rows.withColumn(name, F.count_if(counted).over(_so_far(per, order)))
+
+
 def _with_dry_streak(daily: DataFrame, settings: FeatureSettings) -> DataFrame:
     """Add ``dry_streak``, the number of rows since the year's last row that was not dry."""
-    day_no = F.col("day_no")
-    last_wet = F.max(F.when(_is_dry(settings), 0).otherwise(day_no)).over(_days_so_far())
-    numbered = daily.withColumn("day_no", F.row_number().over(_days_so_far()))
+    dry = _is_dry(settings)
+    if _has_crowded_year(daily, settings):
+        runs = with_running_totals(daily, {"run": (~dry).cast("int")}, _DAY_ORDER, _SERIES)
+        streak = {"dry_streak": dry.cast("int")}
+        return with_running_totals(runs, streak, _DAY_ORDER, [*_SERIES, "run"])
+    day_no, so_far = F.col("day_no"), _so_far(_SERIES, _DAY_ORDER)
+    last_wet = F.max(F.when(dry, 0).otherwise(day_no)).over(so_far)
+    numbered = daily.withColumn("day_no", F.row_number().over(so_far))
     return numbered.withColumn("dry_streak", (day_no - last_wet).cast("long"))
 
 

@@ -35,6 +35,8 @@ class FeatureSettings:
     """Thresholds and seasons behind the yearly climate features.
 
     A winter is the ``autumn_months`` of one year followed by the ``winter_months`` of the next.
+    ``in_task_days`` is the most daily rows of one department's year that a single task should
+    take. ``None`` saves the check, for a feed known to have a few rows per day at most.
     """
 
     dry_below_mm: float = 0.1
@@ -45,10 +47,11 @@ class FeatureSettings:
     growing_months: tuple[int, ...] = (3, 4, 5, 6, 7)
     autumn_months: tuple[int, ...] = (9, 10, 11, 12)
     winter_months: tuple[int, ...] = (1, 2)
+    in_task_days: int | None = 1_000_000
 
     def __post_init__(self) -> None:
-        if self.min_spell_days < 1:
-            raise ValueError("min_spell_days must be at least 1")
+        if self.min_spell_days < 1 or (self.in_task_days is not None and self.in_task_days < 1):
+            raise ValueError("min_spell_days and in_task_days must be at least 1")
         months = (*self.growing_months, *self.autumn_months, *self.winter_months)
         if not all(1 <= month <= 12 for month in months):
             raise ValueError("months must lie between 1 and 12")
