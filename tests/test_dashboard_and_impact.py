@@ -1,6 +1,7 @@
 """Hand-worked cases for production, money, land and carbon."""
 
 import logging
+from itertools import permutations
 
 import pytest
 
@@ -108,6 +109,19 @@ def test_falling_yields_cost_land_and_carbon(three_departments):
     assert only_row(land.carbon_totals(outlook))["co2_t"] == 12_500
 
 
+def test_equal_departments_tie_whatever_the_order_of_their_rows(spark):
+    orders = dict(zip("ABCDEF", permutations([0.1, 0.2, 0.3])))
+    forecasts = [("s", name, 2045, value) for name, order in orders.items() for value in order]
+    yields = frame(spark, SILVER_YIELD, [(name, 2012, 0.25, 100.0, None) for name in orders])
+    outlook = land.department_outlook(frame(spark, FORECASTS, forecasts).coalesce(1), yields)
+    assert outlook.select("future_yield").distinct().count() > 1
+    by_name = list(enumerate(orders, start=1))
+    assert tuples(land.yield_vulnerability(outlook), "place", "nom_dep") == by_name
+    assert tuples(land.land_use(outlook), "top_place", "nom_dep") == by_name
+    assert tuples(land.with_weakest_flag(outlook, 1).where("dropped"), "nom_dep") == [("F",)]
+    assert only_row(land.vulnerability_summary(outlook))["worst_department"] == "A"
+
+
 def test_dropping_the_weakest_department_saves_land(three_departments):
     gain = land.reallocation_gain(land.department_outlook(*three_departments), KEEP_TWO_DROP_ONE)
     assert tuples(gain) == [("s", 2, 5, 305, 100, 5, 120, 12_000, 96)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tilth.cleaning.climate import historical
 from tilth.features.annual import SERIES_KEY, series_values
 from tilth.functions.aggregates import weighted_mean
-from tilth.functions.numbers import holds, present
+from tilth.functions.numbers import for_ranking, holds, present
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import top_rows
 from tilth.operators.quantiles import MEDIAN, describe_groups
@@ -52,7 +52,8 @@ def top_departments(harvests: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` departments with the highest mean reported yield."""
     reported = nan_to_null(harvests).where(all_present(["department", "yield"]))
     stats = _yield_stats(reported, "department").drop("std_yield")
-    return top_rows(stats, k, [F.desc("mean_yield"), "department"]).select("place", *stats.columns)
+    order = [for_ranking("mean_yield").desc(), "department"]
+    return top_rows(stats, k, order).select("place", *stats.columns)
 
 
 def department_yield_stats(

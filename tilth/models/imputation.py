@@ -7,10 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numbers import present
 from tilth.operators.ordering import top_rows
-from tilth.operators.profiles import describe_columns, value_frequencies
-from tilth.operators.quantiles import MEDIAN
+from tilth.operators.profiles import value_frequencies
+from tilth.operators.quantiles import MEDIAN, describe_groups
 from tilth.operators.tables import nan_to_null
 
 FillValues = Mapping[str, float | str]
@@ -20,8 +19,10 @@ def learn_medians(training: DataFrame, columns: Sequence[str]) -> FillValues:
     """The exact median of each numeric column that has a value."""
     if not columns:
         return {}
-    medians = describe_columns(training, columns, MEDIAN, usable=present)
-    return dict(medians.select("column_name", "median").dropna().collect())
+    numbers = training.select([F.col(name).cast("double") for name in columns])
+    values = numbers.unpivot([], None, "column_name", "value").dropna()
+    medians = describe_groups(values, ["column_name"], "value", MEDIAN)
+    return dict(medians.select("column_name", "median").collect())
 
 
 def learn_modes(training: DataFrame, columns: Sequence[str]) -> FillValues:
