@@ -47,7 +47,10 @@ def lookup(
     keys = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     if not match_nulls:
         table = table.where(all_present(keys))
-    hidden = {name: f"_key_{name}" for name in keys}
+    prefix = "_key_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    hidden = {name: prefix + name for name in keys}
     same = [as_column(value).eqNullSafe(F.col(hidden[name])) for name, value in keys.items()]
     return rows.join(table.withColumnsRenamed(hidden), same, how).drop(*hidden.values())
 

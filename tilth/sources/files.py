@@ -23,6 +23,12 @@ def require_paths(spark: SparkSession, paths: Iterable[str]) -> None:
         raise FileNotFoundError(f"missing inputs: {', '.join(missing)}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     file_system, location = _locate(spark, folder)
