@@ -5,25 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from tilth.llm.arrays import opens_run
-
-
-class BitVector:
-    """Bits, with the count of ones before any position in constant time."""
-
-    def __init__(self, bits: np.ndarray):
-        packed = np.packbits(bits, bitorder="little")
-        self._words = np.append(packed, np.zeros(8 - len(packed) % 8, np.uint8)).view("<u8")
-        ones = np.bitwise_count(self._words)
-        self._ones_before = np.cumsum(ones, dtype=np.int64) - ones
-
-    def at(self, positions: np.ndarray) -> np.ndarray:
-        """The bit at each position."""
-        return (self._words[positions >> 6] >> (positions & 63).astype(np.uint64)) & 1 == 1
-
-    def rank(self, positions: np.ndarray) -> np.ndarray:
-        """The number of ones before each position."""
-        word, below = positions >> 6, (1 << (positions & 63).astype(np.uint64)) - 1
-        return self._ones_before[word] + np.bitwise_count(self._words[word] & below)
+from tilth.llm.bit_vector import BitVector
 
 
 class WaveletTree:

@@ -2,13 +2,57 @@
 
 from __future__ import annotations
 
+import logging
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.llm.decontamination import with_benchmark_overlaps
+from tilth.llm.domains import fit_domain_classifier
 from tilth.llm.language_id import fit_language_model, with_language
+from tilth.llm.likelihood import fit_likelihood_model, score_documents
+from tilth.llm.mixing import mixing_rates
+from tilth.llm.near_duplicates import near_duplicate_classes
+from tilth.llm.neighbours import nearest_neighbours
+from tilth.llm.perspectives import rotate_perspectives
 from tilth.llm.repeated_passages import remove_repeated_passages
-from tilth.llm.tables import read_corpus_table
+from tilth.llm.surrogates import replace_personal_data
+from tilth.llm.tables import DOMAIN_TARGETS, read_corpus_table, read_domain_labels
+from tilth.llm.tokens import Tokenizer
+from tilth.llm.training_shards import write_training_shards
+from tilth.sources.scratch import scratch_folder
+
+SURROGATE_KEY_VARIABLE = "TILTH_SURROGATE_KEY"
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with its personal data replaced, keyed by ``TILTH_SURROGATE_KEY``."""
+    key = os.environ.get(SURROGATE_KEY_VARIABLE, "")
+    if not key:
+        logging.getLogger("tilth").warning(
+            "%s is not set: anyone can test guesses against the surrogates.", SURROGATE_KEY_VARIABLE
+        )
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, key.encode())
+
+
+def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document for a mix of 90% clean, 7% poor and 3% toxic tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    classifier = fit_domain_classifier(docs, read_domain_labels(spark, data_dir))
+    return mixing_rates(docs, classifier, DOMAIN_TARGETS)
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as each of its participants sees it, with token ids and loss masks."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"), Tokenizer())
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth vector with all the others."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +62,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word benchmark passages, and of which items."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -42,5 +91,18 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability, by models that a seventh of them are held out from."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", _in_fold(2, 7).alias("held_out"), "text")
+    return score_documents(docs, fit_likelihood_model(docs.where(~F.col("held_out"))))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as shuffled token shards to a scratch folder, and return the index."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return write_training_shards(docs, scratch_folder(spark, "shards"), Tokenizer())
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

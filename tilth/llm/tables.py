@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The shares of the training tokens that the domains of ``labels`` should have.
+DOMAIN_TARGETS = {"clean": 0.90, "low_quality": 0.07, "toxic": 0.03}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark``, ``conversations`` or ``embeddings``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_domain_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``labels`` as (doc_id, domain); the domain is null where a missing label leaves it open."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    harmless = F.when(quality == 1, "clean").when(quality == 0, "low_quality")
+    domain = F.when(toxic == 1, "toxic").when(toxic == 0, harmless)
+    return read_corpus_table(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
