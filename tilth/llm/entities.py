@@ -19,13 +19,14 @@ ALL_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}+"
 
-# The shapes of structured values, as Java patterns. The first that matches names the kind.
+# The shapes of structured values, as Java patterns. The first that matches names the kind. Check
+# digits and issuers are not tested, since a mistyped number gives away nearly as much.
 SHAPES = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.?\d)",
     "ipv6": rf"(?:{_HEXTET}:){{2}}(?:(?:{_HEXTET}:){{5}}|(?:{_HEXTET}:){{0,4}}:(?:{_HEXTET}:){{0,4}})"
     rf"{_HEXTET}{_WORD_END}",
-    "card": r"(?<!\d\.)(?:[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)",
+    "card": r"(?<!\d\.)(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "ssn": r"\d{3}-\d\d-\d{4}(?!\d)",
     "phone": r"(?:(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
     r"|\+[1-9](?:[ .()-]{0,2}\d){7,14})(?!\d)",

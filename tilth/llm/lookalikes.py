@@ -88,7 +88,7 @@ def scrambled(value: Column, seed: Column) -> Column:
         cases = [F.when(F.lower(character).rlike(p), letters) for p, letters in _ALPHABETS.items()]
         return redraw(character, place, F.coalesce(*cases))
 
-    characters, is_hex = _characters(value), value.rlike(r"^(?=.*\d)(?=.*[a-f:])[\da-f:]+$")
+    characters, is_hex = _characters(value), value.rlike(r"(?i)^(?=.*\d)(?=.*[a-f:])[\da-f:]+$")
     redrawn = F.when(is_hex, F.transform(characters, as_hex))
     return F.array_join(redrawn.otherwise(F.transform(characters, as_text)), "")
 
