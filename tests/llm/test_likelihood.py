@@ -36,7 +36,8 @@ def test_the_recursions_sum_over_all_segmentations(prior):
     lattice = Lattice(pa.array(list(uses)), PieceTrie(list(prior)))
     weights = np.log(list(prior.values()))
     assert sum(prior.values()) == pytest.approx(1)
-    assert lattice.log_marginals(weights) == pytest.approx([np.log(marginal(w, prior)) for w in uses])
+    marginals = [marginal(word, prior) for word in uses]
+    np.testing.assert_allclose(lattice.log_marginals(weights), np.log(marginals))
     expected = dict.fromkeys(prior, 0.0)
     for word, n in uses.items():
         total = marginal(word, prior)
@@ -74,8 +75,8 @@ def test_scores_equal_a_direct_computation(spark, prior, n_frequent):
 def test_training_raises_the_likelihood_of_similar_text(spark):
     rng = random.Random(10)
     training = documents(spark, [(n, prose(rng, 1000)) for n in range(30)])
-    unseen = prose(rng, 200)
-    docs = documents(spark, [(1, unseen), (2, unseen[::-1]), (None, "ab" * 20_000 + " x" * 500_000)])
+    unseen, endless = prose(rng, 200), "ab" * 20_000 + " x" * 500_000
+    docs = documents(spark, [(1, unseen), (2, unseen[::-1]), (None, endless)])
     (_, before, _), (long, after, garbled) = (
         [score for _, score in tuples(score_documents(docs, model), "doc_id", "score")]
         for model in (fit_likelihood_model(training, em_steps=steps) for steps in (0, 1))

@@ -31,7 +31,8 @@ def test_recall_is_complete(spark, block_values):
         scores = (vectors * vectors[query]).sum(axis=1)
         best = sorted(set(range(300)) - {query}, key=lambda n: (-scores[n], n))[:7]
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
-    assert tuples(nearest_neighbours(rows.where("vec_id % 10 = 0"), rows, 7, block_values)) == expected
+    queries = rows.where("vec_id % 10 = 0")
+    assert tuples(nearest_neighbours(queries, rows, 7, block_values)) == expected
 
 
 def test_odd_vectors_take_no_part(spark):

@@ -27,7 +27,9 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     ranks = tokenizer.ranks()
-    return tiktoken.Encoding("plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @settings(deadline=None, database=None, max_examples=500)
@@ -53,7 +55,7 @@ def test_orders_are_unrelated_to_the_input_and_to_each_other():
     assert np.abs(np.corrcoef([numbers, *orders]) - np.eye(3)).max() < 0.04
 
 
-def test_shards_hold_every_token_in_the_keyed_order(spark, tokenizer, plain, tmp_path, cluster_like):
+def test_shards_hold_all_tokens_in_keyed_order(spark, tokenizer, plain, tmp_path, cluster_like):
     rng, layout = random.Random(13), ShardLayout(64, 100, "seven")
     rows = [(None, "first"), (0, "é" * 20_000), (1, None), (2, ""), (3, "twice"), (3, "twice")]
     rows += [(n, prose(rng, rng.randint(1, 90), "de")) for n in range(4, 60)]
@@ -61,11 +63,11 @@ def test_shards_hold_every_token_in_the_keyed_order(spark, tokenizer, plain, tmp
     index = write_training_shards(docs, f"{tmp_path}/a b", tokenizer, layout).toPandas()
     index, stored = index.sort_values("slot"), np.stack(list(read_sequences(f"{tmp_path}/a b")))
 
-    encoded = [(n, [*plain.encode_ordinary(text), tokenizer.end_of_text]) for n, text in rows if text]
+    encoded = [[*plain.encode_ordinary(text), tokenizer.end_of_text] for _, text in rows if text]
     stream = stored[FeistelPermutation(len(stored), "seven").slots(np.arange(len(stored)))].ravel()
     texts = np.split(stream, np.flatnonzero(stream == tokenizer.end_of_text) + 1)[: len(encoded)]
     assert [plain.decode(ids[:-1].tolist()) for ids in texts] == [text for _, text in rows if text]
-    assert [ids.tolist() for ids in texts[2:]] == [ids for _, ids in encoded[2:]]
+    assert [ids.tolist() for ids in texts[2:]] == encoded[2:]
     assert index.slot.tolist() == list(range(len(stored))) != index.sequence_no.tolist()
     assert index.n_tokens.sum() == sum(map(len, texts)) and (index.n_tokens < 64).sum() <= 1
     assert index.xxh64.tolist() == [xxhash.xxh64_hexdigest(sequence) for sequence in stored]

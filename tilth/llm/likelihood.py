@@ -89,13 +89,15 @@ def fit_likelihood_model(
     return LikelihoodModel(pieces, counts, n_tokens, n_distinct, n_texts)
 
 
-def score_documents(docs: DataFrame, model: LikelihoodModel, n_frequent: int = 250_000) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LikelihoodModel, n_frequent: int = 250_000
+) -> DataFrame:
     """Every row with the scores of its whole ``text`` in place of that text.
 
     ``score`` is the log10 marginal probability under the subword model. ``base_score`` sums
     log10((c + 1) / (N + V + 1)) over the ``n_tokens`` tokens, where c is a token's training count,
-    N is ``train_tokens`` and V the number of distinct ones; ``n_known`` tokens have c > 0. A null or
-    empty text is just an end. Repeated rows each get their scores, and columns with these names
+    N is ``train_tokens`` and V the number of distinct ones; ``n_known`` tokens have c > 0. A null
+    or empty text is just an end. Repeated rows each get their scores, and columns with these names
     are replaced.
 
     The ``n_frequent`` commonest words go to every task. Only the others are joined with the table
@@ -110,8 +112,9 @@ def score_documents(docs: DataFrame, model: LikelihoodModel, n_frequent: int = 2
     rows = with_computed(rows, score, _PARTIAL, "text", chunk_bytes=8 * MB).drop("text")
     rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = lookup(rows.select("row", F.explode("rare").alias("word")), model.counts, ["word"], "inner")
-    rare = rare.groupBy("row").agg(
+    words = rows.select("row", F.explode("rare").alias("word"))
+    counted = lookup(words, model.counts, ["word"], "inner")
+    rare = counted.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("n") + 1)).alias("rare_log_counts")
     )
     log_counts = F.col("log_counts") + F.coalesce("rare_log_counts", F.lit(0))

@@ -4,7 +4,7 @@ Texts with the same shingles become one node. Nodes that agree on a whole band o
 share a bucket, and are linked if their exact weighted Jaccard similarity reaches the threshold. A
 class is a connected component of those links. No bucket is capped or expanded into its pairs:
 
-1. Every member is compared with one pivot. That settles most buckets, however large, in linear time.
+1. Every member is compared with one pivot. That settles most buckets of any size in linear time.
 2. A bucket that still holds several classes is cut into tiles of bounded size. A task compares
    the two sides of a tile and returns only the links that join classes. Members of the bucket's
    main class are not compared with each other.

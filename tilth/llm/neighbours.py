@@ -35,7 +35,7 @@ _SLACK = 1e-6
 
 
 class Quantised(NamedTuple):
-    """Vectors as ``scales * (codes + e)``, with the lengths of the codes and bounds on those of e."""
+    """Vectors as ``scales * (codes + e)``, with the codes' lengths and bounds on those of e."""
 
     codes: np.ndarray
     scales: np.ndarray

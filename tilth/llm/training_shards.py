@@ -84,7 +84,8 @@ def write_training_shards(
     placed = with_running_totals(spooled, {"end": F.col("n_tokens")}, in_stream)
     plan = {"layout": layout, "order": order, "dtype": tokenizer.dtype}
     parcels = map_groups(placed, ["spool"], partial(_parcels, spools=spools, **plan), _PARCELS)
-    write = partial(_write_shard, folder=qualified(spark, folder), pad=tokenizer.end_of_text, **plan)
+    target = qualified(spark, folder)
+    write = partial(_write_shard, folder=target, pad=tokenizer.end_of_text, **plan)
     map_groups(parcels, ["shard"], write, _INDEX).write.parquet(f"{folder}/{INDEX}")
 
     sizes = {"n_sequences": order.size, "n_tokens": n_tokens}
