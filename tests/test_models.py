@@ -20,9 +20,10 @@ from tilth.models.regressors import (
     RandomForest,
     fit_regressor,
     regressor_named,
+    training_examples,
     with_features,
 )
-from tilth.models.runs import RUN_PARAMETERS, Run, compare_regressors, predicts_alike
+from tilth.models.runs import RUN_PARAMETERS, Run, compare_regressors, load_run, predicts_alike
 from tilth.models.yield_model import YieldModel
 from tilth.schemas import FORECASTS, HARVESTS, MODEL_PANEL, SCENARIOS, TRAINING
 from tilth.sources.parquet import read_table, read_tables
@@ -106,22 +107,28 @@ def test_gaps_get_the_median_and_the_first_mode(spark):
     ]
 
 
-@pytest.mark.parametrize(
-    ("max_width", "expected"),
-    [
-        (9, {"a": [1, 0, 0, 1], "b": [0, 1, 0, 1], "c": [0, 0, 1, 1], "new": [0, 0, 0, 0]}),
-        (2, {"a": [1, 0, 0, 1], "b": [0, 1, 0, 1], "c": [1, 0, 1, 1], "new": [0, 0, -1, 0]}),
-    ],
-)
-def test_indicator_vectors_tell_all_training_values_apart(spark, max_width, expected):
+def test_indicator_vectors_tell_all_training_values_apart(spark):
     layout = "name string, only string, never string"
     training = frame(spark, layout, [(name, "one", None) for name in "cab"])
     rows = training.union(frame(spark, layout, [("new", None, "x")]))
-    encoded, added = Indicators.learn(training, training.columns).with_vectors(rows, max_width)
+    encoded, added = Indicators.learn(training, training.columns).with_vectors(rows)
     assembled = with_features(encoded, [], {}, added).collect()
+    expected = {"a": [1, 0, 0, 1], "b": [0, 1, 0, 1], "c": [0, 0, 1, 1], "new": [0, 0, 0, 0]}
     assert {row.name: row.features.toArray().tolist() for row in assembled} == expected
 
 
+def test_thousands_of_departments_each_get_their_own_indicator(spark):
+    values = [(f"d{n}", "ab"[n % 2], 9.0 * (n == 2999)) for n in [*range(3000), *[2999] * 9]]
+    rows = frame(spark, "name string, soil string, yield double", values)
+    indicators = Indicators.learn(rows, ["name", "soil"])
+    encoded, added = indicators.with_vectors(indicators.with_slots(rows))
+    examples = with_features(encoded, [], {}, added)
+    for row in fit_regressor(examples, BoostedTrees(1, 1)).transform(examples).collect():
+        assert row.features.size == indicators.count == 3002
+        assert row.features.indices.tolist() == [row.name_slot, row.soil_slot]
+        assert row.y_pred == row["yield"]
+
+
 def test_an_unknown_model_type_fails():
     with pytest.raises(ValueError, match="unknown model type 'almanac'"):
         regressor_named("almanac")
@@ -161,11 +168,36 @@ def test_copies_of_a_row_keep_their_weight(spark):
     assert tuples(predicted, "y_pred") == [(pytest.approx(2),)] * 11
 
 
-def test_candidates_are_ranked_by_validation_error(tmp_path, gold):
+def test_repeated_rows_count_towards_the_size_of_a_leaf(spark):
+    rows = frame(spark, "x double, yield double", [(n, n) for n in range(1, 9)] * 200)
+    examples = with_features(rows, ["x"], {})
+    predicted = fit_regressor(examples, FEW_TREES).transform(examples)
+    assert tuples(predicted.select("x", "y_pred").distinct()) == [(n, n) for n in range(1, 9)]
+
+
+def test_training_tasks_follow_from_the_rows_alone_and_share_a_hot_row(spark, configure):
+    def dealt(n_partitions):
+        configure({"spark.sql.shuffle.partitions": str(n_partitions)})
+        ids = spark.range(60_000, numPartitions=n_partitions)
+        rows = ids.select(F.greatest("id", F.lit(40_000.0)).alias("yield"))
+        examples = training_examples(with_features(rows, ["yield"], {}))
+        return examples.select(F.spark_partition_id().alias("task"), "yield").toArrow().to_pandas()
+
+    few, many = dealt(2), dealt(13)
+    assert few.equals(many) and len(few) == 60_000
+    assert few.task.value_counts().max() < 15_000
+
+
+def test_candidates_are_ranked_and_the_best_or_a_named_one_is_loaded(spark, tmp_path, gold):
     ranked = compare_regressors(
         gold, [BoostedTrees(1, 1), LinearRegression()], str(tmp_path), "trial"
     )
     assert tuples(ranked, "place", "model_type") == [(1, "linear_regression"), (2, "boosted_trees")]
+    assert load_run(spark, str(tmp_path))[1].regressor == LinearRegression()
+    record, model = load_run(spark, str(tmp_path), "trial_1_boosted_trees_run")
+    assert only_row(metrics.regression_metrics(model.check(gold.validation)))["rmse"] == record.rmse
+    with pytest.raises(LookupError, match="no recorded run almanac"):
+        load_run(spark, str(tmp_path), "almanac")
 
 
 @pytest.mark.parametrize(
@@ -184,9 +216,16 @@ def test_patience_ends_the_curve(rmse, kept, best, ended):
 def test_a_growing_budget_gives_the_curve_of_one_long_fit(spark, small_dir):
     rows = materialize(panel.split_panel(read_table(spark, small_dir, MODEL_PANEL)))
     trees = replace(panel.PANEL_TREES, n_trees=7, max_depth=2)
-    doubled, direct = (panel.validation_curve(rows, trees, 1, budget) for budget in (2, 7))
+    grown, direct = (panel.validation_curve(rows, trees, 1, budget) for budget in (2, 7))
     assert len(direct.rmse) == 7
-    assert doubled.rmse == pytest.approx(direct.rmse, rel=1e-12)
+    assert grown.rmse == pytest.approx(direct.rmse, rel=1e-12)
+
+
+def test_a_real_fit_ends_on_patience(spark, small_dir):
+    rows = materialize(panel.split_panel(read_table(spark, small_dir, MODEL_PANEL)))
+    hasty = replace(panel.PANEL_TREES, learning_rate=1.0, max_depth=3)
+    curve = panel.validation_curve(rows, hasty, patience=3, first_budget=15)
+    assert len(curve.rmse) == curve.best_round + 3 < curve.max_rounds
 
 
 def test_the_default_model_beats_the_mean_on_later_years(spark, medium_dir):
@@ -204,4 +243,4 @@ def test_the_validation_curve_beats_the_mean(spark, medium_dir):
     baseline = np.mean((rows.get_group("validation") - rows.get_group("train").mean()) ** 2) ** 0.5
     assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
     assert curve.index[curve.is_best].tolist() == [curve.validation_rmse.idxmin()]
-    assert curve.validation_rmse.min() < 0.9 * baseline
+    assert curve.validation_rmse.min() < 0.9 * min(baseline, curve.validation_rmse[0])

@@ -6,7 +6,6 @@ in the memory of each process.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -20,9 +19,6 @@ from tilth.operators.ordering import with_row_numbers
 from tilth.operators.profiles import value_frequencies
 from tilth.sources.scratch import materialize
 
-# MLlib's trees store every feature of every row, zero or not, so a vector's width is bounded.
-MAX_INDICATORS_PER_COLUMN = 2048
-
 
 @dataclass(frozen=True)
 class DepartmentCodes:
@@ -85,26 +81,17 @@ class Indicators:
         slots = {f"{name}_slot": F.col(f"{name}_index") + offset for name, offset in offsets}
         return self._with_indexes(rows).withColumns(slots).select(*rows.columns, *slots)
 
-    def with_vectors(
-        self, rows: DataFrame, max_width: int = MAX_INDICATORS_PER_COLUMN
-    ) -> tuple[DataFrame, list[str]]:
+    def with_vectors(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """Add each column's indicators as a sparse vector, and name the added columns.
 
-        A value that training did not have sets no indicator. A column with more than
-        ``max_width`` values reuses its indicators in pages and gains the page number as a
-        feature, so that no two values are ever encoded alike.
+        Joined in that order, the vectors are ``count`` wide and 1 exactly at the row's slots. A
+        value that training did not have sets no indicator.
         """
         encoded, added = self._with_indexes(rows), []
         for name, size in self.sizes.items():
-            index = F.col(f"{name}_index")
-            width = size if size <= max_width else min(math.isqrt(size) + 1, max_width)
             if size > 0:
                 added.append(f"{name}_indicators")
-                encoded = _with_one_hot(encoded, added[-1], index % width, width)
-            if size > width:
-                added.append(f"{name}_page")
-                page = F.coalesce(F.floor(index / width), F.lit(-1))
-                encoded = encoded.withColumn(added[-1], page)
+                encoded = _with_one_hot(encoded, added[-1], F.col(f"{name}_index"), size)
         return encoded.select(*rows.columns, *added), added
 
     def _with_indexes(self, rows: DataFrame) -> DataFrame:

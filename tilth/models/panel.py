@@ -15,9 +15,16 @@ from tilth.functions.calendar import period_of
 from tilth.functions.numbers import is_finite
 from tilth.models.encoding import Indicators
 from tilth.models.imputation import FillValues, fill_gaps, learn_medians, learn_modes
-from tilth.models.regressors import BoostedTrees, fit_regressor, rmse_per_round, with_features
+from tilth.models.regressors import (
+    BoostedTrees,
+    fit_regressor,
+    rmse_per_round,
+    training_examples,
+    with_features,
+)
 from tilth.operators.tables import all_present, nan_to_null
 from tilth.sources.files import read_json, require_paths, write_json
+from tilth.sources.scratch import materialize
 from tilth.threads import run_together
 
 # The last year of each split; later years are held out as the test split.
@@ -128,12 +135,13 @@ def validation_curve(
     rows: DataFrame,
     trees: BoostedTrees = PANEL_TREES,
     patience: int = PATIENCE,
-    first_budget: int = 100,
+    first_budget: int = 1000,
 ) -> ValidationCurve:
     """Boost on the train split until the validation split stops improving.
 
-    MLlib knows no patience and cannot resume a fit. The budget of rounds is therefore doubled
-    until the curve ends within it; the seed makes each longer fit repeat the shorter one.
+    MLlib knows no patience and cannot resume a fit. Both splits are therefore prepared once, and
+    the budget of rounds grows fivefold until the curve ends within it, which takes two fits at most
+    by default. The seed makes a longer fit repeat the shorter one.
     """
     if patience < 1:
         raise ValueError("patience must be at least 1")
@@ -142,14 +150,15 @@ def validation_curve(
     if validation.isEmpty():
         raise ValueError("there are no validation rows to stop on")
     preprocessing = Preprocessing.learn(train)
-    train, validation = preprocessing.with_features(train), preprocessing.with_features(validation)
-    budget = max(2 * patience, first_budget)
+    train = training_examples(preprocessing.with_features(train))
+    validation = materialize(preprocessing.with_features(validation).select("features", "yield"))
+    budget = first_budget
     while True:
-        fitted = fit_regressor(train, replace(trees, n_trees=min(budget, trees.n_trees)))
+        fitted = replace(trees, n_trees=min(budget, trees.n_trees)).estimator().fit(train)
         curve = ValidationCurve.cut(rmse_per_round(fitted, validation), trees.n_trees, patience)
         if curve.has_ended:
             return curve
-        budget *= 2
+        budget *= 5
 
 
 @dataclass(frozen=True)

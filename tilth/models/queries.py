@@ -14,8 +14,14 @@ from tilth.features.yearly import climate_features
 from tilth.models import metrics, panel
 from tilth.models.encoding import DepartmentCodes
 from tilth.models.imputation import fill_gaps
-from tilth.models.regressors import BoostedTrees, LinearRegression, RandomForest
-from tilth.models.runs import DEFAULT_EXPERIMENT, Run, compare_regressors, predicts_alike
+from tilth.models.regressors import BoostedTrees
+from tilth.models.runs import (
+    CANDIDATES,
+    DEFAULT_EXPERIMENT,
+    Run,
+    compare_regressors,
+    predicts_alike,
+)
 from tilth.models.yield_model import YieldModel
 from tilth.schemas import (
     CLIMATE_FEATURES,
@@ -29,18 +35,9 @@ from tilth.schemas import (
 from tilth.sources.parquet import read_table, read_tables
 from tilth.sources.scratch import materialize, scratch_folder
 
-# A short search for the best round; the full one allows 5000 rounds with a patience of 200.
-QUICK_PANEL_TREES = replace(panel.PANEL_TREES, n_trees=30)
-QUICK_PATIENCE = 5
-
-COMPARED_REGRESSORS = (
-    LinearRegression(),
-    LinearRegression(fit_intercept=False),
-    RandomForest(n_trees=30, max_depth=5),
-    RandomForest(n_trees=30, max_depth=8),
-    BoostedTrees(n_trees=30, max_depth=2),
-    BoostedTrees(n_trees=15, max_depth=4),
-)
+# A shorter search for the best round; the full one allows 5000 rounds with a patience of 200.
+QUICK_PANEL_TREES = replace(panel.PANEL_TREES, n_trees=200)
+QUICK_PATIENCE = 20
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +67,7 @@ def model_run_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def experiment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three model types, each in two settings, ranked by their validation error."""
     gold, folder = _labelled_years(spark, data_dir), scratch_folder(spark, "models")
-    return compare_regressors(gold, COMPARED_REGRESSORS, folder, "comparison")
+    return compare_regressors(gold, CANDIDATES, folder)
 
 
 def panel_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +108,6 @@ def _panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def _labelled_years(spark: SparkSession, data_dir: str) -> GoldDatasets:
     """The training and validation rows. Future readings are not needed, so they are not read."""
     harvests, readings = read_tables(spark, data_dir, HARVESTS, CLIMATE_READINGS)
-    features = climate_features(daily_climate(historical(readings)))
+    features = climate_features(materialize(daily_climate(historical(readings))))
     labelled = materialize(label_features(clean_yields(harvests, readings), features))
     return split_datasets(labelled, features)

@@ -15,17 +15,16 @@ from pyspark.sql import functions as F
 from tilth.functions.numbers import finite, is_finite
 from tilth.models.imputation import FillValues
 from tilth.settings import SEED
-from tilth.sources.scratch import checkpoint_folder
+from tilth.sources.scratch import materialize
 
-_COLUMNS = {
-    "featuresCol": "features",
-    "labelCol": "yield",
-    "weightCol": "copies",
-    "predictionCol": "y_pred",
-}
+_COLUMNS = {"featuresCol": "features", "labelCol": "yield", "predictionCol": "y_pred"}
 
-# Every tree level is a Spark job, so a task should have enough rows to be worth launching.
-_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 2_000, 250_000
+# Every tree level is a Spark job, so small inputs get a few tasks that are worth launching.
+_MIN_ROWS_PER_TASK, _FEW_TASKS = 5_000, 8
+
+# MLlib's trees keep four bytes for every feature of every row, zero or not.
+_MAX_CELLS_PER_TASK = 8_000_000
+_COPIES_AT_ONCE = 1_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +40,7 @@ class BoostedTrees:
     row_share: float = 1.0
     feature_share: float = 1.0
     min_leaf_rows: int = 5
-    max_bins: int = 32
+    max_bins: int = 256
     seed: int = SEED
 
     def estimator(self) -> Estimator:
@@ -122,34 +121,42 @@ def with_features(
     return assembler.transform(rows.withColumns(usable)).drop(*usable)
 
 
-def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
-    """Fit to the ``features`` and finite ``yield`` of ``rows``.
+def training_examples(rows: DataFrame) -> DataFrame:
+    """The ``features`` and finite ``yield`` of ``rows``, stored for any number of fits.
 
-    Seeded sampling depends on which rows a task sees and in what order. Rows are therefore
-    arranged by their content and checkpointed, so a rerun or a lost executor changes nothing.
-    Copies of a row would all meet in one task, so they become a single weighted row first.
+    Seeded sampling depends on which rows a task sees and in what order. Rows are therefore dealt
+    by their content into a number of tasks that follows from the data alone, and checkpointed, so
+    that neither the cluster's size nor a lost executor changes a model. Every copy of a row stays
+    a row; copies are numbered in batches so that they spread over the tasks.
     """
-    spark = rows.sparkSession
     labelled = rows.where(is_finite("yield"))
-    n_rows = labelled.count()
-    if n_rows == 0:
+    counted = materialize(labelled.groupBy("features", "yield").agg(F.count("*").alias("copies")))
+    n_rows, example = counted.agg(F.sum("copies"), F.first("features")).first()
+    if not n_rows:
         raise ValueError("there are no labelled rows to train on")
-    spread = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    n_tasks = max(spread, math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    content = F.xxhash64(F.unwrap_udt("features"), "yield")
+    spread = min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), _FEW_TASKS)
+    n_tasks = max(spread, math.ceil(n_rows * example.size / _MAX_CELLS_PER_TASK))
+    copies, first = F.col("copies"), F.col("first_copy")
+    batches = F.sequence(F.lit(1), copies, F.lit(_COPIES_AT_ONCE))
+    in_batch = F.sequence(first, F.least(first + _COPIES_AT_ONCE - 1, copies))
+    content = F.xxhash64(F.unwrap_udt("features"), "yield", first)
     examples = (
-        labelled.groupBy("features", "yield")
-        .agg(F.count("*").alias("copies"))
+        counted.withColumn("first_copy", F.explode(batches))
         .repartition(n_tasks, content)
         .sortWithinPartitions(content)
+        .withColumn("copy", F.explode(in_batch))
+        .select("features", "yield")
         # Undescribed features all count as ordered numbers, which trees split faster.
         .withMetadata("features", {})
     )
-    checkpoint_folder(spark)
-    return regressor.estimator().fit(examples.checkpoint())
+    return examples.checkpoint()
+
+
+def fit_regressor(rows: DataFrame, regressor: Regressor) -> Model:
+    """Fit to the ``features`` and finite ``yield`` of ``rows``, repeatably."""
+    return regressor.estimator().fit(training_examples(rows))
 
 
 def rmse_per_round(boosted: regression.GBTRegressionModel, rows: DataFrame) -> list[float]:
     """The root mean squared error on labelled ``rows`` after each tree, in one pass."""
-    errors = boosted.evaluateEachIteration(rows.withColumn("copies", F.lit(1)), "squared")
-    return [math.sqrt(error) for error in errors]
+    return [math.sqrt(error) for error in boosted.evaluateEachIteration(rows, "squared")]

@@ -7,23 +7,34 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.features.datasets import GoldDatasets
 from tilth.models.encoding import DepartmentCodes
 from tilth.models.metrics import SCORES, regression_metrics
-from tilth.models.regressors import Regressor
+from tilth.models.regressors import BoostedTrees, LinearRegression, RandomForest, Regressor
 from tilth.models.yield_model import YieldModel
 from tilth.operators.ordering import top_rows
 from tilth.operators.tables import literal_table, union_all
 from tilth.schemas import DOUBLE, LONG, TEXT, Table
+from tilth.sources.files import exists, list_names
 from tilth.sources.parquet import read_table, write_table
 from tilth.threads import run_together
 
 DEFAULT_EXPERIMENT = "baseline"
 RELOAD_TOLERANCE = 1e-9
 
+# Every model type with its default settings, and a simpler form of each.
+CANDIDATES = (
+    LinearRegression(),
+    LinearRegression(fit_intercept=False),
+    RandomForest(),
+    RandomForest(max_depth=5),
+    BoostedTrees(),
+    BoostedTrees(max_depth=2),
+)
+
 RUN_PARAMETERS = Table("parameters", {"run_name": TEXT, "parameter": TEXT, "value": TEXT})
 RUN_METRICS = Table(
     "metrics",
@@ -98,6 +109,20 @@ class Run:
         return read_table(spark, self.run_dir, RUN_METRICS)
 
 
+def load_run(
+    spark: SparkSession, models_dir: str, run_name: str | None = None
+) -> tuple[Row, YieldModel]:
+    """The record and evaluated model of the named run, or of the one with the lowest ``rmse``."""
+    names = [name for name in list_names(spark, models_dir) if run_name in (None, name)]
+    paths = [RUN_METRICS.path(f"{models_dir}/{name}") for name in names]
+    recorded = [path for path in paths if exists(spark, path)]
+    if not recorded:
+        raise LookupError(f"{models_dir} holds no recorded run {run_name or ''}".rstrip())
+    records = spark.read.schema(RUN_METRICS.schema).parquet(*recorded)
+    best = records.orderBy(F.asc_nulls_last("rmse"), "run_name").first()
+    return best, YieldModel.load(spark, f"{models_dir}/{best.model_name}/evaluated")
+
+
 def predicts_alike(first: YieldModel, second: YieldModel, rows: DataFrame) -> bool:
     """Whether two models give every row the same prediction, up to rounding."""
     both = second.predict(first.predict(rows).withColumnRenamed("y_pred", "y_first"))
@@ -105,7 +130,10 @@ def predicts_alike(first: YieldModel, second: YieldModel, rows: DataFrame) -> bo
 
 
 def compare_regressors(
-    gold: GoldDatasets, candidates: Sequence[Regressor], models_dir: str, experiment: str
+    gold: GoldDatasets,
+    candidates: Sequence[Regressor],
+    models_dir: str,
+    experiment: str = "comparison",
 ) -> DataFrame:
     """Train and record the candidates side by side, and rank them by validation ``rmse``."""
     spark, codes = gold.training.sparkSession, DepartmentCodes.learn(gold.labelled())
