@@ -6,10 +6,32 @@ import json
 from collections.abc import Iterable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 
+class OwnFolders:
+    """The folders that one writer has created, which are the only ones it may delete."""
+
+    def __init__(self) -> None:
+        self._paths: set[str] = set()
+
+    def claim(self, spark: SparkSession, path: str) -> str:
+        """Take charge of a path that does not exist yet, and return it."""
+        if exists(spark, path):
+            raise FileExistsError(path)
+        self._paths.add(path)
+        return path
+
+    def delete_except(self, spark: SparkSession, kept: Iterable[str]) -> None:
+        """Delete the claimed folders that are not ``kept``."""
+        for path in self._paths.difference(kept):
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+            self._paths.remove(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -66,6 +88,10 @@ def read_json(spark: SparkSession, path: str) -> Any | None:
         return json.loads(bytes(stream.readAllBytes()))
     except json.JSONDecodeError:
         return None
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return None
     finally:
         stream.close()
 

@@ -15,15 +15,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, made ready for Spark's checkpoints.
 
-    Only a local session without the setting falls back to a temporary folder: on a cluster
-    the executors could not reach it.
+    Only a local session without the setting falls back to a temporary folder, which goes away
+    with the application: on a cluster the executors could not reach it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tilth-")
+        folder = f"{tempfile.gettempdir()}/tilth-{uuid.uuid4().hex}"
+        make_session_folder(spark, folder)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

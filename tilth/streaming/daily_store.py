@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import accepted_readings, with_clean_rain
-from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.schemas import DAY_KEY, DOUBLE, LONG, SILVER_CLIMATE, YEAR_KEY, Table
 from tilth.settings import DAILY_MEASURES
-from tilth.sources.keyed_table import FIRST_COMMIT, LAST_COMMIT, KeyedTable
+from tilth.sources.keyed_table import FIRST_COMMIT, LAST_COMMIT, KeyedTable, Partitioning
+from tilth.sources.scratch import materialize
 
 _MEASURES = list(DAILY_MEASURES.values())
 
@@ -28,12 +28,15 @@ class DailyClimateStore:
 
     A mean cannot be updated once rain has been raised to zero, so means and clipping are left
     to reading time. Adding a batch then costs as much as the batch, whatever the table's size.
+
+    Days are partitioned by year and into ``n_buckets`` by scenario and department. Give a new
+    store about one bucket per gigabyte of a year's days; an existing one keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        # Sorted files let ``days_in`` skip the pages of other years.
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 1) -> None:
+        partitioning = Partitioning("year", ["scenario", "nom_dep"], n_buckets)
         self.totals = KeyedTable(
-            spark, folder, DAILY_TOTALS, DAY_KEY, additive=True, sort_files_by="year"
+            spark, folder, DAILY_TOTALS, DAY_KEY, additive=True, partitioning=partitioning
         )
 
     def add(self, readings: DataFrame, label: str) -> bool:
@@ -60,22 +63,13 @@ class DailyClimateStore:
         return _means(self.totals.read()).select(*SILVER_CLIMATE.columns, status.alias("status"))
 
     def days_touched_by(self, label: str) -> DataFrame:
-        """The keys of the days that the readings added under ``label`` belong to."""
+        """The keys of the days that the latest readings, added under ``label``, belong to."""
         return self.totals.merged_rows(label).select(*DAY_KEY)
 
     def days_in(self, years: DataFrame) -> DataFrame:
-        """All current days of the given (``scenario``, ``nom_dep``, ``year``) keys."""
-        years = years.select(*YEAR_KEY).distinct()
-        n_keys, first, last = years.agg(F.count("*"), F.min("year"), F.max("year")).first()
-        in_span = F.col("year").between(F.lit(first), F.lit(last))
-        years = broadcast_if_small(years, n_keys)
-
-        def select_keys(totals: DataFrame) -> DataFrame:
-            selected = lookup(totals.where(in_span), years, YEAR_KEY, "left_semi")
-            # One shuffle by year serves both the folding of days and the yearly figures after it.
-            return selected.repartition(*YEAR_KEY)
-
-        return _means(self.totals.read_part(select_keys)).select(*SILVER_CLIMATE.columns)
+        """All current days of some (``scenario``, ``nom_dep``, ``year``), from their partitions."""
+        totals = self.totals.read_matching(materialize(years.select(*YEAR_KEY).distinct()))
+        return _means(totals).select(*SILVER_CLIMATE.columns)
 
 
 def _means(totals: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tilth.operators.joins import matching
 from tilth.schemas import GOLD_FEATURES, YEAR_KEY
 from tilth.settings import FeatureSettings
 from tilth.sources.keyed_table import LAST_COMMIT, KeyedTable
-from tilth.sources.scratch import materialize
+from tilth.sources.scratch import materialize, scratch_folder
 from tilth.streaming.daily_store import DailyClimateStore
 
 # The label of the readings that a store starts from.
@@ -19,10 +19,16 @@ INITIAL = "initial"
 
 
 def merge_deliveries(store: DailyClimateStore, late: DataFrame) -> list[int]:
-    """Merge each ``delivery_no`` in turn, and return those that had not been merged before."""
-    number = F.col("delivery_no")
-    deliveries = sorted(row.delivery_no for row in late.select(number).distinct().collect())
-    return [no for no in deliveries if store.add(late.where(number == no), f"delivery_{no}")]
+    """Merge each ``delivery_no`` in turn, and return those that had not been merged before.
+
+    The late readings are scanned once and filed by delivery, so each merge reads only its own.
+    """
+    spark, number = late.sparkSession, F.col("delivery_no")
+    path = f"{scratch_folder(spark, 'deliveries')}/readings"
+    late.write.partitionBy("delivery_no").parquet(path)
+    filed = spark.read.schema(late.schema).parquet(path)
+    deliveries = filed.select(number).distinct().orderBy(number).toLocalIterator()
+    return [no for (no,) in deliveries if store.add(filed.where(number == no), f"delivery_{no}")]
 
 
 class FeatureStore:
@@ -46,13 +52,13 @@ class FeatureStore:
         An autumn reading also affects the next year, through its winter rain. For the same
         reason, recomputing a year takes the days of the year before as well.
         """
-        if self.yearly.commit_number(label) is not None:
+        if self.yearly.has_merged(label):
             return False
         self.daily.add(readings, label)
         touched = self.daily.days_touched_by(label)
         affected = materialize(_own_year_and(touched, harvest_year(self.settings)))
         days = self.daily.days_in(_own_year_and(affected, F.try_subtract("year", F.lit(1))))
-        fresh = matching(climate_features(days, self.settings), affected, YEAR_KEY)
+        fresh = matching(climate_features(materialize(days), self.settings), affected, YEAR_KEY)
         return self.yearly.merge(fresh, label)
 
     def features(self) -> DataFrame:
