@@ -1,17 +1,18 @@
 """The exploratory results that SQL cannot state: fitted curves and the random sample."""
 
+import shutil
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.builders import reading, tuples, write_raw_tables
+from tests.builders import INF, frame, reading, tuples, write_raw_tables
 from tests.comparison import assert_same_rows, run_sql
 from tilth.catalog import sql_definitions
 from tilth.exploration import queries
-from tilth.exploration.relationships import CURVE_FEATURES
+from tilth.exploration.relationships import CURVE_FEATURES, detrend_yields
 from tilth.operators.sampling import exact_sample
-from tilth.schemas import CLIMATE_READINGS
+from tilth.schemas import CLIMATE_READINGS, SILVER_YIELD
 from tilth.sources.parquet import ROW_ADDRESS, read_table, read_with_row_address
 
 
@@ -63,3 +64,26 @@ def test_copies_of_one_row_are_drawn_independently(spark, tmp_path):
         read_with_row_address(spark, folder, CLIMATE_READINGS), 3000, ROW_ADDRESS, 42
     )
     assert dict(tuples(sample.groupBy("metric").count()))["copy"] == pytest.approx(1000, abs=90)
+
+
+def test_the_draw_does_not_depend_on_file_names(spark, odd_dir, tmp_path):
+    part = tmp_path / "climate_readings.parquet" / "renamed.parquet"
+    part.parent.mkdir()
+    shutil.copyfile(CLIMATE_READINGS.path(odd_dir), part)
+    first, second = (
+        exact_sample(read_with_row_address(spark, folder, CLIMATE_READINGS), 500, ROW_ADDRESS, 42)
+        for folder in (odd_dir, str(tmp_path))
+    )
+    assert tuples(first, *ROW_ADDRESS) == tuples(second, *ROW_ADDRESS)
+
+
+def test_yields_are_split_into_trend_and_anomaly(spark):
+    records = {
+        "Ain": [(2000, 1), (2001, 5), (2002, 3), (2003, INF)],
+        "One year": [(2000, 1)] * 3,
+        "Short": [(2000, 1), (2001, 2)],
+    }
+    rows = [(name, *row, None, None) for name, record in records.items() for row in record]
+    found = [row[3:] for row in tuples(detrend_yields(frame(spark, SILVER_YIELD, rows), 3))]
+    assert found[:3] == [pytest.approx(row) for row in [(3, 1, 2, -1), (3, 1, 3, 2), (3, 1, 4, -1)]]
+    assert found[3:] == [(n_obs, None, None, None) for n_obs in (3, 3, 3, 2, 2)]

@@ -93,6 +93,16 @@ def test_crowded_years_give_the_same_results_across_tasks(spark, odd_dir, cluste
     assert_same_rows(across_tasks, figures(days, FeatureSettings(in_task_days=None)))
 
 
+def test_other_columns_can_be_measured(spark):
+    days = frame(spark, SILVER_CLIMATE, [daily("2000-04-01", 30.0, 310.0, 270.0)])
+    settings = FeatureSettings(
+        rain_column="snow", extreme_temp_column="temp_mean", seasonal_temp_column="temp_max"
+    )
+    features = only_row(yearly.climate_features(days.withColumnRenamed("precip", "snow"), settings))
+    expected = {"freeze_days_count": 1, "temp_mean_growing": 310, "total_precip_growing": 30}
+    assert expected.items() <= features.items()
+
+
 def test_extra_features_must_be_yearly(spark):
     days = frame(spark, SILVER_CLIMATE, rain_series("2000-01-01", [0, 0]))
     with pytest.raises(DuplicateKeyError):

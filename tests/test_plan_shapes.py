@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tilth.catalog import named_queries
 from tilth.features.yearly import climate_features
+from tilth.operators.ordering import top_rows
+from tilth.schemas import CLIMATE_READINGS, conform
+from tilth.sources import parquet
 
 QUERIES = named_queries()
 
@@ -22,13 +26,35 @@ def plan_of(capsys, configure):
 
 
 def test_readings_are_averaged_before_their_first_shuffle(spark, small_dir, plan_of):
-    first_stage = plan_of(QUERIES["dry_spells"](spark, small_dir)).rsplit("Exchange", 1)[1]
+    first_stage = plan_of(QUERIES["extreme_days"](spark, small_dir)).rsplit("Exchange", 1)[1]
     assert "partial_avg" in first_stage
 
 
 def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(QUERIES["land_use"](spark, small_dir)))
-    assert "TakeOrderedAndProject" in plan_of(QUERIES["top_departments"](spark, small_dir))
+    assert "TakeOrderedAndProject" in plan_of(top_rows(spark.range(99), 20, [F.desc("id")]))
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dry_runs", "dry_spells", "gold_features", "yearly_distribution", "target_correlations"],
+)
+def test_the_readings_are_read_once_over_all_jobs(spark, odd_dir, monkeypatch, name):
+    n_readings = parquet.read_table(spark, odd_dir, CLIMATE_READINGS).count()
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    def counted(rows, table):
+        rows = conform(rows, table)
+        return rows.mapInArrow(count, rows.schema) if table is CLIMATE_READINGS else rows
+
+    monkeypatch.setattr(parquet, "conform", counted)
+    QUERIES[name](spark, odd_dir).collect()
+    assert n_read.value == n_readings
 
 
 def test_all_features_take_one_scan_and_one_shuffle_of_the_days(spark, small_dir, plan_of):

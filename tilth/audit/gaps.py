@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -21,14 +20,6 @@ HIGH_MISSING_PCT = 20
 MAX_MATRIX_YEARS = 10_000
 
 
-@dataclass(frozen=True)
-class MissingMatrix:
-    """Missing yields as ``cells``, one row each, and ``wide``, with one column per year."""
-
-    cells: DataFrame
-    wide: DataFrame
-
-
 def missing_crosstab(harvests: DataFrame) -> DataFrame:
     """Row counts for all 27 combinations of ``missing``, ``present`` and ``All``."""
     states = {
@@ -85,37 +76,26 @@ def with_worst_departments(by_department: DataFrame, n_worst: int = 30) -> DataF
     return with_top_places(by_department, "worst_place", n_worst, order, ["nom_dep"])
 
 
-def missing_matrix(harvests: DataFrame) -> MissingMatrix:
-    """Missing yields by department and year, for the departments that have any.
+def missing_matrix(harvests: DataFrame) -> DataFrame:
+    """Missing yields for every year and each department that has any, one row per cell.
 
     ``place`` orders departments by their counts, earliest year first, so that similar gaps end
     up next to each other.
     """
-    counts = materialize(
-        nan_to_null(harvests.where(all_present(["department", "year"])))
-        .groupBy(F.col("department").alias("nom_dep"), "year")
-        .agg(F.count_if(F.isnull("yield")).alias("n_missing"))
-    )
-    years = sorted(row.year for row in counts.select("year").distinct().take(MAX_MATRIX_YEARS + 1))
+    ranked, years = _ranked_gaps(harvests)
+    cells = with_figures(ranked, years.agg(F.collect_list("year").alias("years")))
+    cells = cells.withColumn("year", F.explode("years"))
+    return cells.select("nom_dep", "year", _gaps_in(F.col("year")).alias("n_missing"), "place")
+
+
+def wide_missing_matrix(harvests: DataFrame) -> DataFrame:
+    """The ``missing_matrix`` with one row per department and one column per year."""
+    ranked, years = _ranked_gaps(harvests)
+    years = sorted(row.year for row in years.take(MAX_MATRIX_YEARS + 1))
     if len(years) > MAX_MATRIX_YEARS:
         raise ValueError(f"a matrix cannot have more than {MAX_MATRIX_YEARS} year columns")
-
-    columns = F.lit(years).cast("array<int>")
-    by_year = F.map_from_entries(F.collect_list(F.struct("year", "n_missing")))
-    line = F.transform(columns, lambda year: F.coalesce(F.try_element_at("gaps", year), F.lit(0)))
-    lines = (
-        counts.where(F.col("n_missing") > 0)
-        .groupBy("nom_dep")
-        .agg(by_year.alias("gaps"))
-        .select("nom_dep", line.alias("line"))
-    )
-    ranked = with_row_numbers(lines, "place", [F.desc("line"), "nom_dep"])
-    cells = F.explode(F.map_from_arrays(columns, "line")).alias("year", "n_missing")
-    per_year = [F.col("line")[index].alias(str(year)) for index, year in enumerate(years)]
-    return MissingMatrix(
-        cells=ranked.select("nom_dep", cells, "place"),
-        wide=ranked.select("place", "nom_dep", *per_year),
-    )
+    columns = [_gaps_in(F.lit(year)).alias(str(year)) for year in years]
+    return ranked.select("place", "nom_dep", *columns)
 
 
 def yield_recoverability(harvests: DataFrame) -> DataFrame:
@@ -136,3 +116,28 @@ def _missing_counts() -> list[Column]:
 
 def _missing_share(base: str) -> Column:
     return F.bround(percent("yield_missing", base), 1)
+
+
+def _ranked_gaps(harvests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The departments with their ``gaps`` by year and their ``place``, and all distinct years."""
+    counts = materialize(
+        nan_to_null(harvests.where(all_present(["department", "year"])))
+        .groupBy(F.col("department").alias("nom_dep"), "year")
+        .agg(F.count_if(F.isnull("yield")).alias("n_missing"))
+    )
+    # Lists of (-year, count) compare as the full rows of counts would, zeros included.
+    gap = F.struct(-F.col("year").cast("long"), "n_missing")
+    lines = (
+        counts.where(F.col("n_missing") > 0)
+        .groupBy("nom_dep")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("year", "n_missing"))).alias("gaps"),
+            F.sort_array(F.collect_list(gap), asc=False).alias("line"),
+        )
+    )
+    ranked = with_row_numbers(lines, "place", [F.desc("line"), "nom_dep"])
+    return ranked, counts.select("year").distinct()
+
+
+def _gaps_in(year: Column) -> Column:
+    return F.coalesce(F.try_element_at("gaps", year), F.lit(0))

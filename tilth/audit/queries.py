@@ -108,12 +108,12 @@ def missing_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing yields by department and year, one row per cell."""
-    return gaps.missing_matrix(read_table(spark, data_dir, HARVESTS)).cells
+    return gaps.missing_matrix(read_table(spark, data_dir, HARVESTS))
 
 
 def missing_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing yields with one row per department and one column per year."""
-    return gaps.missing_matrix(read_table(spark, data_dir, HARVESTS)).wide
+    return gaps.wide_missing_matrix(read_table(spark, data_dir, HARVESTS))
 
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.cleaning.harvests import clean_yields
 from tilth.exploration import relationships, summaries
 from tilth.features.annual import METRIC_FIGURES
 from tilth.features.datasets import complete_exploration_rows, explored_yields
@@ -11,7 +12,13 @@ from tilth.operators.correlation import correlation_pairs
 from tilth.operators.sampling import exact_sample
 from tilth.schemas import CLIMATE_READINGS, HARVESTS
 from tilth.settings import SEED
-from tilth.sources.parquet import ROW_ADDRESS, read_table, read_tables, read_with_row_address
+from tilth.sources.parquet import (
+    ROW_ADDRESS,
+    SOURCE_FILE,
+    read_table,
+    read_tables,
+    read_with_row_address,
+)
 from tilth.sources.scratch import materialize
 
 PLOT_SAMPLE_ROWS = 300_000
@@ -20,7 +27,8 @@ PLOT_SAMPLE_ROWS = 300_000
 def climate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 300,000 readings, small enough to plot."""
     readings = read_with_row_address(spark, data_dir, CLIMATE_READINGS)
-    return exact_sample(readings, PLOT_SAMPLE_ROWS, ROW_ADDRESS, SEED).drop(*ROW_ADDRESS)
+    sample = exact_sample(readings, PLOT_SAMPLE_ROWS, ROW_ADDRESS, SEED, [SOURCE_FILE])
+    return sample.drop(*ROW_ADDRESS, SOURCE_FILE)
 
 
 def national_climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +51,11 @@ def department_yield_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.department_yield_stats(materialize(explored_yields(*_raw(spark, data_dir))))
 
 
+def detrended_yields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean yield split into its department's long-term trend and that year's departure."""
+    return relationships.detrend_yields(clean_yields(*_raw(spark, data_dir)))
+
+
 def zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean yield and temperature in the northern and the southern zone."""
     harvests, readings = _raw(spark, data_dir)

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilth.features.annual import ANY_TEMPERATURE, growing_winter_features
-from tilth.features.datasets import annual_model_table, exploration_table
+from tilth.features.annual import ANY_TEMPERATURE, yearly_tables
+from tilth.features.datasets import reported_yields, with_metric_figures
+from tilth.functions.aggregates import varies
+from tilth.functions.numbers import is_finite
 from tilth.operators.correlation import correlations_with, fit_parabolas, trace_parabolas
 from tilth.operators.joins import lookup
 from tilth.operators.tables import union_tagged
@@ -23,12 +25,11 @@ CURVE_FEATURES = tuple(
 
 def target_correlations(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Pearson's r of yield with each figure of the annual, exploration and seasonal tables."""
-    annual = annual_model_table(harvests, readings)
-    explored = materialize(
-        exploration_table(harvests, readings).select(*DEPARTMENT_YEAR, "yield", "complete")
-    )
-    seasons = growing_winter_features(readings)
-    seasonal = lookup(explored.where("complete"), seasons, DEPARTMENT_YEAR, "inner")
+    yearly = yearly_tables(readings)
+    annual = lookup(reported_yields(harvests), yearly.annual, DEPARTMENT_YEAR)
+    explored = with_metric_figures(harvests, yearly.totals)
+    explored = materialize(explored.select(*DEPARTMENT_YEAR, "yield", "complete"))
+    seasonal = lookup(explored.where("complete"), yearly.seasons, DEPARTMENT_YEAR, "inner")
     sources = {
         "annual": correlations_with(annual, "yield", ["year", *ANNUAL_FIGURES]),
         "exploration": correlations_with(explored, "yield", ["year"]),
@@ -37,6 +38,25 @@ def target_correlations(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     return union_tagged("source", sources)
 
 
+def detrend_yields(yields: DataFrame, min_observations: int = 20) -> DataFrame:
+    """Every finite yield beside its department's least-squares line and its ``anomaly`` from it.
+
+    This separates good and bad years from the slow gains of better farming. A department with fewer
+    than ``min_observations`` rows, or with a single year, has no line.
+    """
+    observed = materialize(yields.where(is_finite("yield")).select(*DEPARTMENT_YEAR, "yield"))
+    has_trend = (F.count("*") >= min_observations) & varies("year")
+    lines = observed.groupBy("nom_dep").agg(
+        F.count("*").alias("n_obs"),
+        F.when(has_trend, F.regr_slope("yield", "year")).alias("slope"),
+        F.avg("year").alias("mean_year"),
+        F.avg("yield").alias("mean_yield"),
+    )
+    trend = F.col("mean_yield") + F.col("slope") * (F.col("year") - F.col("mean_year"))
+    fitted = {"trend_yield": trend, "anomaly": F.col("yield") - trend}
+    return lookup(observed, lines, ["nom_dep"]).withColumns(fitted).drop("mean_year", "mean_yield")
+
+
 def yield_curves(
     explored: DataFrame, features: Sequence[str] = CURVE_FEATURES, n_points: int = 100
 ) -> DataFrame:

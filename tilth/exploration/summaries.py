@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import historical
 from tilth.features.annual import SERIES_KEY, series_values
-from tilth.functions.aggregates import weighted_mean
-from tilth.functions.numbers import for_ranking, holds, present
+from tilth.functions.aggregates import exact_mean, weighted_mean
+from tilth.functions.numbers import holds, present
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import top_rows
 from tilth.operators.quantiles import MEDIAN, describe_groups
 from tilth.operators.tables import all_present, nan_to_null
 from tilth.settings import MAX_TEMPERATURE, ZERO_CELSIUS_K
+from tilth.sources.scratch import materialize
 
 # Departments with a numeric code below this one are counted as northern.
 FIRST_SOUTHERN_CODE = 40
@@ -49,11 +50,13 @@ def national_yield_trend(yields: DataFrame) -> DataFrame:
 
 
 def top_departments(harvests: DataFrame, k: int = 20) -> DataFrame:
-    """The ``k`` departments with the highest mean reported yield."""
+    """The ``k`` departments with the highest mean reported yield; only they get a median."""
     reported = nan_to_null(harvests).where(all_present(["department", "yield"]))
-    stats = _yield_stats(reported, "department").drop("std_yield")
-    order = [for_ranking("mean_yield").desc(), "department"]
-    return top_rows(stats, k, order).select("place", *stats.columns)
+    means = reported.groupBy("department").agg(exact_mean("yield").alias("mean_yield"))
+    best = materialize(top_rows(means, k, [F.desc("mean_yield"), "department"]))
+    stats = _yield_stats(lookup(reported, best, ["department"], "left_semi"), "department")
+    ranked = lookup(best, stats.drop("mean_yield"), ["department"])
+    return ranked.select("place", "department", "n_obs", "mean_yield", "median_yield")
 
 
 def department_yield_stats(

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.cleaning.climate import historical, known_metrics, value_of
@@ -16,6 +17,7 @@ from tilth.operators.quantiles import describe_groups
 from tilth.operators.tables import all_present, nan_to_null
 from tilth.schemas import ANNUAL_FIGURES, DEPARTMENT_YEAR
 from tilth.settings import DAILY_MEASURES, PRECIPITATION, FeatureSettings
+from tilth.sources.scratch import materialize
 
 METRIC_FIGURES = [f"{metric}_{kind}" for metric in DAILY_MEASURES for kind in ("mean", "max")]
 SERIES_KEY = ["scenario", "code_dep", "nom_dep", "year", "metric"]
@@ -27,12 +29,32 @@ COLD_MONTHS = (1, 2, 10, 11, 12)
 ANY_TEMPERATURE = "temperature"
 ANY_RAIN = "precip"
 
+_SEASON_FIGURES = ["temp_growing", "temp_winter", "precip_growing", "precip_winter"]
 
-def with_clipped_rain(readings: DataFrame) -> DataFrame:
-    """Raise each negative precipitation reading to zero."""
-    value = F.col("value")
-    is_rain = F.col("metric") == PRECIPITATION
-    return readings.withColumn("value", F.when(is_rain, not_negative(value)).otherwise(value))
+
+class YearlyTables(NamedTuple):
+    """The results of ``annual_features``, ``growing_winter_features`` and ``metric_totals``."""
+
+    annual: DataFrame
+    seasons: DataFrame
+    totals: DataFrame
+
+
+def yearly_tables(readings: DataFrame) -> YearlyTables:
+    """All three tables with their default settings, from one scan of the readings.
+
+    The first is by calendar year and the others by filed year, so each reading is counted twice.
+    """
+    by_calendar = F.col("by_calendar")
+    stored = materialize(
+        _past(readings)
+        .withColumn("by_calendar", F.explode(F.lit([True, False])))
+        .withColumn("year", F.when(by_calendar, F.year("time")).otherwise(F.col("year")))
+        .groupBy(by_calendar, *DEPARTMENT_YEAR)
+        .agg(*_annual_figures(), *_season_figures(), *_metric_parts())
+    )
+    dated, filed = stored.where(by_calendar), stored.where(~by_calendar)
+    return YearlyTables(_annual_rows(dated), _season_rows(filed), _trimmed(filed))
 
 
 def annual_features(
@@ -45,28 +67,8 @@ def annual_features(
     Temperature rows are those whose metric contains ``temperature_metrics``. The year comes
     from ``time``, and negative rain is left as it is.
     """
-    is_temperature = F.col("metric").contains(temperature_metrics)
-    is_rain = F.col("metric").contains(ANY_RAIN)
-    growing = in_months(growing_months)
-    temperature = F.when(is_temperature, F.col("value"))
-    growing_temperature = F.when(growing, temperature)
-    return (
-        nan_to_null(historical(readings))
-        .where(all_present(["nom_dep", "time"]))
-        .groupBy("nom_dep", F.year("time").alias("year"))
-        .agg(
-            F.bool_or(is_temperature).alias("has_temperature"),
-            F.avg(temperature).alias("temp_mean"),
-            F.stddev_samp(temperature).alias("temp_std"),
-            F.max(temperature).alias("temp_max"),
-            F.avg(growing_temperature).alias("temp_growing_mean"),
-            F.max(growing_temperature).alias("temp_growing_max"),
-            period_total(is_rain, "value").alias("precip_total"),
-            period_total(is_rain & growing, "value").alias("precip_growing_total"),
-        )
-        .where("has_temperature")
-        .select(*DEPARTMENT_YEAR, *ANNUAL_FIGURES)
-    )
+    years = _past(readings).groupBy("nom_dep", F.year("time").alias("year"))
+    return _annual_rows(years.agg(*_annual_figures(growing_months, temperature_metrics)))
 
 
 def growing_winter_features(
@@ -79,24 +81,8 @@ def growing_winter_features(
 
     A historical department and year appears only with both kinds of row in both seasons.
     """
-    is_temperature = F.col("metric").contains(temperature_metrics)
-    is_rain = F.col("metric").contains(ANY_RAIN)
-    growing, winter = in_months(growing_months), in_months(winter_months)
-    both_seasons = F.bool_or(is_temperature & growing) & F.bool_or(is_temperature & winter)
-    return (
-        with_clipped_rain(nan_to_null(historical(readings)))
-        .where(all_present([*DEPARTMENT_YEAR, "time"]))
-        .groupBy(*DEPARTMENT_YEAR)
-        .agg(
-            both_seasons.alias("has_temperatures"),
-            F.avg(F.when(is_temperature & growing, F.col("value"))).alias("temp_growing"),
-            F.avg(F.when(is_temperature & winter, F.col("value"))).alias("temp_winter"),
-            period_total(is_rain & growing, "value").alias("precip_growing"),
-            period_total(is_rain & winter, "value").alias("precip_winter"),
-        )
-        .where(F.col("has_temperatures") & all_present(["precip_growing", "precip_winter"]))
-        .drop("has_temperatures")
-    )
+    figures = _season_figures(growing_months, winter_months, temperature_metrics)
+    return _season_rows(_past(readings).groupBy(*DEPARTMENT_YEAR).agg(*figures))
 
 
 def with_lags(yearly: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -119,13 +105,7 @@ def metric_totals(readings: DataFrame) -> DataFrame:
     Every spelling appears, with or without measurements. ``nom_dep`` is trimmed afterwards,
     so padded twins are separate rows under one name.
     """
-    parts = [once_per_group(strip("nom_dep")).alias("trimmed")]
-    for metric, name in DAILY_MEASURES.items():
-        kinds = {"sum": F.sum, "n": F.count, "max": F.max}
-        parts += [of(value_of(metric)).alias(f"{name}_{kind}") for kind, of in kinds.items()]
-    named = historical(readings).where(F.isnotnull("nom_dep"))
-    totals = with_clipped_rain(nan_to_null(named)).groupBy(*DEPARTMENT_YEAR).agg(*parts)
-    return totals.withColumn("nom_dep", F.col("trimmed")).drop("trimmed")
+    return _trimmed(_past(readings).groupBy(*DEPARTMENT_YEAR).agg(*_metric_parts()))
 
 
 def metric_figures(totals: DataFrame) -> DataFrame:
@@ -148,3 +128,74 @@ def yearly_distribution(readings: DataFrame) -> DataFrame:
     """Moments, extremes and exact 5th, 50th and 95th percentiles of each yearly series."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return describe_groups(series_values(readings), SERIES_KEY, "value", quantiles)
+
+
+def _past(readings: DataFrame) -> DataFrame:
+    return nan_to_null(historical(readings).where(F.isnotnull("nom_dep")))
+
+
+def _clipped_value() -> Column:
+    """The reading's value, with negative precipitation raised to zero."""
+    value = F.col("value")
+    return F.when(F.col("metric") == PRECIPITATION, not_negative(value)).otherwise(value)
+
+
+def _annual_figures(
+    growing_months: Sequence[int] = GROWING_MONTHS, temperature_metrics: str = ANY_TEMPERATURE
+) -> list[Column]:
+    is_temperature = F.col("metric").contains(temperature_metrics)
+    is_rain = F.col("metric").contains(ANY_RAIN)
+    growing = in_months(growing_months)
+    temperature = F.when(is_temperature, F.col("value"))
+    growing_temperature = F.when(growing, temperature)
+    return [
+        F.bool_or(is_temperature).alias("has_temperature"),
+        F.avg(temperature).alias("temp_mean"),
+        F.stddev_samp(temperature).alias("temp_std"),
+        F.max(temperature).alias("temp_max"),
+        F.avg(growing_temperature).alias("temp_growing_mean"),
+        F.max(growing_temperature).alias("temp_growing_max"),
+        period_total(is_rain, "value").alias("precip_total"),
+        period_total(is_rain & growing, "value").alias("precip_growing_total"),
+    ]
+
+
+def _annual_rows(figures: DataFrame) -> DataFrame:
+    dated = figures.where(F.col("has_temperature") & F.isnotnull("year"))
+    return dated.select(*DEPARTMENT_YEAR, *ANNUAL_FIGURES)
+
+
+def _season_figures(
+    growing_months: Sequence[int] = GROWING_MONTHS,
+    winter_months: Sequence[int] = COLD_MONTHS,
+    temperature_metrics: str = ANY_TEMPERATURE,
+) -> list[Column]:
+    is_temperature = F.col("metric").contains(temperature_metrics)
+    is_rain, value = F.col("metric").contains(ANY_RAIN), _clipped_value()
+    growing, winter = in_months(growing_months), in_months(winter_months)
+    both_seasons = F.bool_or(is_temperature & growing) & F.bool_or(is_temperature & winter)
+    return [
+        both_seasons.alias("has_both_seasons"),
+        F.avg(F.when(is_temperature & growing, value)).alias("temp_growing"),
+        F.avg(F.when(is_temperature & winter, value)).alias("temp_winter"),
+        period_total(is_rain & growing, value).alias("precip_growing"),
+        period_total(is_rain & winter, value).alias("precip_winter"),
+    ]
+
+
+def _season_rows(figures: DataFrame) -> DataFrame:
+    complete = F.col("has_both_seasons") & all_present(["year", "precip_growing", "precip_winter"])
+    return figures.where(complete).select(*DEPARTMENT_YEAR, *_SEASON_FIGURES)
+
+
+def _metric_parts() -> list[Column]:
+    parts = [once_per_group(strip("nom_dep")).alias("trimmed")]
+    for metric, name in DAILY_MEASURES.items():
+        value = not_negative(value_of(metric)) if metric == PRECIPITATION else value_of(metric)
+        kinds = {"sum": F.sum, "n": F.count, "max": F.max}
+        parts += [of(value).alias(f"{name}_{kind}") for kind, of in kinds.items()]
+    return parts
+
+
+def _trimmed(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("nom_dep", F.col("trimmed")).drop("trimmed")

@@ -64,9 +64,13 @@ def split_datasets(
 
 def annual_model_table(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Every reported yield beside the annual figures of its department and year, if any."""
+    return lookup(reported_yields(harvests), annual_features(readings), DEPARTMENT_YEAR)
+
+
+def reported_yields(harvests: DataFrame) -> DataFrame:
+    """The complete (``nom_dep``, ``year``, ``yield``) reports, with nothing recovered."""
     reported = nan_to_null(harvests).select(F.col("department").alias("nom_dep"), "year", "yield")
-    complete = reported.where(all_present(reported.columns))
-    return lookup(complete, annual_features(readings), DEPARTMENT_YEAR)
+    return reported.where(all_present(reported.columns))
 
 
 def explored_yields(harvests: DataFrame, readings: DataFrame) -> DataFrame:
@@ -76,7 +80,11 @@ def explored_yields(harvests: DataFrame, readings: DataFrame) -> DataFrame:
 
 def exploration_table(harvests: DataFrame, readings: DataFrame) -> DataFrame:
     """Explored yields with each metric's yearly mean and maximum; ``complete`` if it has all."""
-    totals = materialize(metric_totals(readings))
+    return with_metric_figures(harvests, materialize(metric_totals(readings)))
+
+
+def with_metric_figures(harvests: DataFrame, totals: DataFrame) -> DataFrame:
+    """The exploration table, given the stored ``metric_totals``."""
     joined = lookup(_yields_of(harvests, totals), metric_figures(totals), DEPARTMENT_YEAR)
     return joined.withColumn("complete", all_present(METRIC_FIGURES))
 

@@ -11,7 +11,7 @@ from tilth.operators.profiles import missing_values
 from tilth.reporting import report
 from tilth.schemas import ANNUAL_MODEL, CLIMATE_READINGS, DEPARTMENT_YEAR, GOLD_FEATURES, HARVESTS
 from tilth.sources.parquet import read_table, read_tables, write_table
-from tilth.sources.scratch import scratch_folder
+from tilth.sources.scratch import materialize, scratch_folder
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +22,12 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of dry days, with its dates and length."""
-    return yearly.dry_runs(_daily(spark, data_dir))
+    return yearly.dry_runs(_daily_rain(spark, data_dir))
 
 
 def dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's number of week-long dry spells and its longest dry run."""
-    return yearly.dry_spells(_daily(spark, data_dir))
+    return yearly.dry_spells(_daily_rain(spark, data_dir))
 
 
 def extreme_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,8 @@ def exploration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_climate(read_table(spark, data_dir, CLIMATE_READINGS))
+
+
+def _daily_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored, since the sizes of the years are probed before their runs are followed."""
+    return materialize(_daily(spark, data_dir).drop("temp_max", "temp_mean"))

@@ -88,7 +88,7 @@ def winter_precip(daily: DataFrame, settings: FeatureSettings = FeatureSettings(
         nan_to_null(daily)
         .where(in_months(settings.autumn_months + settings.winter_months))
         .groupBy("scenario", "nom_dep", harvest_year(settings).alias("year"))
-        .agg(total("precip").alias("winter_precip_total"))
+        .agg(total(settings.rain_column).alias("winter_precip_total"))
     )
 
 
@@ -98,6 +98,7 @@ def climate_features(daily: DataFrame, settings: FeatureSettings = FeatureSettin
     Only winter rain crosses years, so each year's autumn total is handed on after the days
     have been reduced to one row per year.
     """
+    rain = settings.rain_column
     years = (
         _with_dry_streak(nan_to_null(daily), settings)
         .groupBy(*YEAR_KEY)
@@ -105,8 +106,8 @@ def climate_features(daily: DataFrame, settings: FeatureSettings = FeatureSettin
             *_spell_figures(settings),
             *_extreme_figures(settings),
             *_seasonal_figures(settings),
-            period_total(in_months(settings.autumn_months), "precip").alias("autumn_rain"),
-            period_total(in_months(settings.winter_months), "precip").alias("new_year_rain"),
+            period_total(in_months(settings.autumn_months), rain).alias("autumn_rain"),
+            period_total(in_months(settings.winter_months), rain).alias("new_year_rain"),
         )
     )
     year_before = (
@@ -131,7 +132,7 @@ def with_extra_features(features: DataFrame, extras: Iterable[DataFrame]) -> Dat
 
 
 def _is_dry(settings: FeatureSettings) -> Column:
-    return holds(F.col("precip") < settings.dry_below_mm)
+    return holds(F.col(settings.rain_column) < settings.dry_below_mm)
 
 
 def _has_crowded_year(daily: DataFrame, settings: FeatureSettings) -> bool:
@@ -188,10 +189,11 @@ def _spell_figures(settings: FeatureSettings) -> list[Column]:
 
 
 def _extreme_figures(settings: FeatureSettings) -> list[Column]:
+    temperature, rain = F.col(settings.extreme_temp_column), F.col(settings.rain_column)
     return [
-        F.count_if(F.col("temp_max") < settings.freeze_below_k).alias("freeze_days_count"),
-        F.count_if(F.col("temp_max") > settings.heat_above_k).alias("heat_days_count"),
-        F.count_if(F.col("precip") > settings.heavy_rain_above_mm).alias("heavy_rain_days_count"),
+        F.count_if(temperature < settings.freeze_below_k).alias("freeze_days_count"),
+        F.count_if(temperature > settings.heat_above_k).alias("heat_days_count"),
+        F.count_if(rain > settings.heavy_rain_above_mm).alias("heavy_rain_days_count"),
     ]
 
 
@@ -200,7 +202,7 @@ def _seasonal_figures(settings: FeatureSettings) -> list[Column]:
     statistics = {"max": F.max, "mean": F.avg, "min": F.min, "std": F.stddev_samp}
     figures = []
     for name, in_season in {"growing": growing, "non_growing": ~growing}.items():
-        temperature = F.when(in_season, F.col("temp_mean"))
+        temperature = F.when(in_season, F.col(settings.seasonal_temp_column))
         figures += [of(temperature).alias(f"temp_{kind}_{name}") for kind, of in statistics.items()]
-        figures.append(period_total(in_season, "precip").alias(f"total_precip_{name}"))
+        figures.append(period_total(in_season, settings.rain_column).alias(f"total_precip_{name}"))
     return figures

@@ -31,6 +31,18 @@ def once_per_group(of_key: Column) -> Column:
     return F.when(F.count("*") > 0, of_key)
 
 
+def exact_mean(value: Column | str) -> Column:
+    """A mean that does not depend on the order of the rows, so that equal groups really tie.
+
+    Values are added as decimals. A group with one that no decimal holds gets the ordinary mean.
+    """
+    value = as_column(value)
+    decimal = value.try_cast("decimal(38, 24)")
+    all_fit = F.count_if(decimal.cast("double") == value) == F.count(value)
+    exact = F.try_divide(F.try_sum(decimal).cast("double"), F.count(value))
+    return F.coalesce(F.when(all_fit, exact), F.avg(value))
+
+
 def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     """The mean of values that each stand for ``weight`` rows; null if the weights add up to 0."""
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))

@@ -45,11 +45,3 @@ def not_negative(value: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``, or null if ``whole`` is zero."""
     return F.try_divide(100.0 * as_column(part), whole)
-
-
-def for_ranking(value: Column | str, decimals: int = 9) -> Column:
-    """A computed figure without its rounding noise, so that equal figures really tie.
-
-    The last digits of a mean depend on the order in which its rows were added.
-    """
-    return F.round(value, decimals)

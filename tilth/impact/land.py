@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.aggregates import total, total_where
-from tilth.functions.numbers import for_ranking, percent
+from tilth.functions.aggregates import exact_mean, total, total_where
+from tilth.functions.numbers import percent
 from tilth.operators.joins import lookup
 from tilth.operators.ordering import with_row_numbers, with_top_places
 from tilth.operators.tables import all_present, nan_to_null, slice_panel
@@ -26,18 +26,18 @@ def department_outlook(
     past = (
         nan_to_null(slice_panel(yields, years=settings.past_years))
         .groupBy("nom_dep")
-        .agg(F.avg("yield").alias("hist_yield"), F.avg("area").alias("hist_area"))
+        .agg(exact_mean("yield").alias("hist_yield"), exact_mean("area").alias("hist_area"))
     )
     future = (
         nan_to_null(slice_panel(forecasts, years=settings.future_years))
         .where(all_present(["nom_dep", "predicted_yield"]))
         .groupBy("scenario", "nom_dep")
-        .agg(F.avg("predicted_yield").alias("future_yield"))
+        .agg(exact_mean("predicted_yield").alias("future_yield"))
     )
     return (
         lookup(future, past, ["nom_dep"], "inner")
         .withColumn("abs_change", F.col("future_yield") - F.col("hist_yield"))
-        .withColumn("pct_change", percent("abs_change", "hist_yield"))
+        .withColumn("pct_change", F.try_divide("abs_change", "hist_yield") * 100)
         .withColumn("hist_production", F.col("hist_yield") * F.col("hist_area"))
         .withColumn("future_area_needed", F.try_divide("hist_production", "future_yield"))
         .withColumn("extra_land_ha", F.col("future_area_needed") - F.col("hist_area"))
@@ -50,13 +50,13 @@ def yield_vulnerability(outlook: DataFrame) -> DataFrame:
     changes = outlook.select(
         "scenario", "nom_dep", "hist_yield", "future_yield", "abs_change", "pct_change"
     )
-    order = [for_ranking("pct_change").asc_nulls_last(), "nom_dep"]
+    order = [F.asc_nulls_last("pct_change"), "nom_dep"]
     return with_row_numbers(changes, "place", order, ["scenario"])
 
 
 def vulnerability_summary(outlook: DataFrame) -> DataFrame:
     """Per scenario: how many departments decline, the mean change and the worst department."""
-    ranked = F.struct(for_ranking("pct_change"), "nom_dep", "pct_change")
+    ranked = F.struct("pct_change", "nom_dep")
     worst = F.min(F.when(F.isnotnull("pct_change"), ranked))
     return outlook.groupBy("scenario").agg(
         F.count("*").alias("n_departments"),
@@ -79,7 +79,7 @@ def land_use(outlook: DataFrame, n_top: int = 15) -> DataFrame:
         "extra_land_ha",
         "co2_t",
     )
-    order = [for_ranking("extra_land_ha", decimals=6).desc(), "nom_dep"]
+    order = [F.desc("extra_land_ha"), "nom_dep"]
     known = F.isnotnull("extra_land_ha")
     return with_top_places(needs, "top_place", n_top, order, ["nom_dep"], ["scenario"], known)
 
@@ -102,7 +102,7 @@ def carbon_totals(outlook: DataFrame, settings: ImpactSettings = ImpactSettings(
 
 def with_weakest_flag(outlook: DataFrame, n_weakest: int) -> DataFrame:
     """Mark as ``dropped`` the last departments of each scenario by future yield, then name."""
-    from_the_end = [for_ranking("future_yield"), F.desc("nom_dep")]
+    from_the_end = ["future_yield", F.desc("nom_dep")]
     ranked = with_top_places(outlook, "dropped", n_weakest, from_the_end, ["nom_dep"], ["scenario"])
     return ranked.withColumn("dropped", F.isnotnull("dropped"))
 

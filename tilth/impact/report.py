@@ -43,4 +43,4 @@ def run_impact_report(
 ) -> DataFrame:
     """The report for a stored silver yield table and a folder of published forecasts."""
     yields = read_table(spark, silver_dir, SILVER_YIELD)
-    return impact_report(read_forecast_csv(spark, forecast_dir), yields, settings)
+    return impact_report(materialize(read_forecast_csv(spark, forecast_dir)), yields, settings)

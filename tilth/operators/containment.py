@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tilth.operators.joins import lookup, matching
 
-# Parts at least this long are anchored by this many leading characters, shorter ones by one.
+# Parts at least this long are anchored by this many leading characters. Shorter ones have so few
+# lengths that a piece of each is cut everywhere.
 ANCHOR_WIDTH = 5
 
 
@@ -19,20 +20,19 @@ def contained_pairs(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     does, cuts a piece of each length, and looks for exactly that piece among the parts. The
     work for one whole thus does not grow with the number of parts that resemble each other.
     """
-    parts = parts.select("part").where(F.col("part") != "")
-    length = F.length("part")
-    width = F.when(length >= ANCHOR_WIDTH, ANCHOR_WIDTH).otherwise(1)
-    anchors = parts.select(F.left("part", width).alias("anchor"), length.alias("length"))
+    parts = parts.select("part", F.length("part").alias("length")).where(F.col("part") != "")
+    is_short = F.col("length") < ANCHOR_WIDTH
+    anchors = parts.where(~is_short).select(F.left("part", F.lit(ANCHOR_WIDTH)), "length")
+    short_lengths = parts.where(is_short).agg(F.collect_set("length")).scalar()
 
     positions = (
         wholes.select("whole")
         .where(F.col("whole") != "")
         .distinct()
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("whole"))))
-        .withColumn("width", F.explode(F.lit([1, ANCHOR_WIDTH])))
-        .withColumn("anchor", F.substr("whole", "start", "width"))
-    )
-    pieces = lookup(positions, anchors.distinct(), ["anchor"], "inner").select(
-        F.substr("whole", "start", "length").alias("part"), "whole"
     )
+    anchor = {"anchor": F.substr("whole", "start", F.lit(ANCHOR_WIDTH))}
+    long = lookup(positions, anchors.toDF("anchor", "length").distinct(), anchor, "inner")
+    short = positions.withColumn("length", short_lengths).withColumn("length", F.explode("length"))
+    pieces = long.union(short).select(F.substr("whole", "start", "length").alias("part"), "whole")
     return matching(pieces, parts, ["part"]).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import moments, total
 from tilth.functions.numbers import holds
-from tilth.operators.joins import broadcast_if_small, lookup, matching, not_matching
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.ordering import IN_TASK_ROWS, with_running_totals
 from tilth.sources.scratch import materialize
 
@@ -31,25 +31,24 @@ def describe_groups(
 ) -> DataFrame:
     """Per group: ``n``, mean, sample deviation, extremes and the named quantiles of ``column``.
 
-    Null values are skipped. A first pass takes the moments. Groups of up to ``in_task_rows``
-    values are then gathered under a hash of their keys, which is far cheaper to sort than the
-    keys. Larger groups, and any that share a hash, are described across the cluster instead.
+    Null values are skipped. The rows are read once: each task packs its values of a group into one
+    list, which is stored. A group of up to ``in_task_rows`` values is then sorted in one task, and
+    a larger one is described across the cluster.
     """
-    group = F.xxhash64(*keys).alias("_group")
-    summary = materialize(rows.groupBy(*keys).agg(group, *moments(column)))
-    fits = (F.count("*") == 1) & (F.sum("n") <= in_task_rows)
-    others = summary.groupBy("_group").agg(fits.alias("fits")).where(~F.col("fits"))
-    tagged = rows.select(*keys, column, group)
-
-    def describe_small(members: DataFrame) -> DataFrame:
-        picked = members.groupBy("_group").agg(_sorted(column)).select("_group", *_pick(quantiles))
-        return _in_order(summary.join(picked, "_group"), keys, quantiles)
-
-    if others.isEmpty():
-        return describe_small(tagged)
-    others = materialize(others)
-    large = _describe_large(matching(tagged, others, ["_group"]), keys, column, quantiles)
-    return describe_small(not_matching(tagged, others, ["_group"])).unionByName(large)
+    # The hash leads because it is far cheaper to sort by than the keys.
+    in_task = rows.groupBy(F.xxhash64(*keys), *keys, F.spark_partition_id())
+    packed = in_task.agg(F.collect_list(column).alias("_values"))
+    packed = materialize(packed.select(*keys, "_values", F.size("_values").alias("_size")))
+    sizes = packed.groupBy(*keys).agg(F.sum("_size").alias("_size"))
+    large = sizes.where(F.col("_size") > in_task_rows).select(*keys)
+    if large.isEmpty():
+        return _describe_small(packed, keys, quantiles)
+    large = materialize(large)
+    small = lookup(packed, large, keys, "left_anti", match_nulls=True)
+    spread = lookup(packed, large, keys, "left_semi", match_nulls=True)
+    spread = spread.select(*keys, F.explode("_values").alias(column))
+    described = _describe_large(spread, keys, column, quantiles)
+    return _describe_small(small, keys, quantiles).unionByName(described)
 
 
 def describe_column(
@@ -79,6 +78,28 @@ def _in_order(described: DataFrame, keys: Sequence[str], names: Iterable[str]) -
     return described.select(*keys, "n", "mean_value", "std_value", "min_value", *names, "max_value")
 
 
+def _describe_small(
+    packed: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    values = F.sort_array(F.flatten(F.collect_list("_values")))
+    n, mean, zero = F.col("n"), F.col("mean_value"), F.lit(0.0)
+    squares = F.aggregate("_sorted", zero, lambda so_far, x: so_far + (x - mean) * (x - mean))
+    return (
+        packed.groupBy(*keys)
+        .agg(values.alias("_sorted"), F.sum("_size").alias("n"))
+        .withColumn("mean_value", F.try_divide(F.aggregate("_sorted", zero, lambda a, b: a + b), n))
+        .select(
+            *keys,
+            n,
+            mean,
+            F.when(n > 1, F.sqrt(squares / (n - 1))).alias("std_value"),
+            F.array_min("_sorted").alias("min_value"),
+            *_pick(quantiles),
+            F.array_max("_sorted").alias("max_value"),
+        )
+    )
+
+
 def _describe_large(
     rows: DataFrame, keys: Sequence[str], column: str, quantiles: Mapping[str, float]
 ) -> DataFrame:

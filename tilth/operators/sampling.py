@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 _HASH_VALUES = 2**64
 
 
-def exact_sample(rows: DataFrame, size: int, identity: Sequence[str], seed: int) -> DataFrame:
+def exact_sample(
+    rows: DataFrame, size: int, identity: Sequence[str], seed: int, tie_breakers: Sequence[str] = ()
+) -> DataFrame:
     """Draw ``min(size, row count)`` rows without replacement, each with the same chance.
 
-    The ``identity`` columns must tell all rows apart, copies included. Their seeded hash is the
-    row's lottery ticket, and the lowest tickets win, so neither partitioning nor retried tasks
-    change the draw. Only tickets are ranked; the rows are filtered where they are read.
+    The seeded hash of the ``identity`` columns is the row's lottery ticket, and the lowest tickets
+    win, so neither partitioning nor retried tasks change the draw. Together with ``tie_breakers``
+    they must tell all rows apart. Only tickets are ranked; rows are filtered where they are read.
     """
     if size < 1:
         raise ValueError("the sample size must be positive")
@@ -24,7 +26,7 @@ def exact_sample(rows: DataFrame, size: int, identity: Sequence[str], seed: int)
     if population <= size:
         return rows
     draw = F.xxhash64(F.lit(seed), *identity)
-    tickets = rows.select(draw.alias("_draw"), *identity)
+    tickets = rows.select(draw.alias("_draw"), *identity, *tie_breakers)
 
     # Rank only a shortlist of slightly more than ``size`` tickets, widening it if it falls short.
     expected, found = size + 6 * math.sqrt(size), 0
@@ -36,4 +38,4 @@ def exact_sample(rows: DataFrame, size: int, identity: Sequence[str], seed: int)
         expected *= 2
 
     last_ticket = F.struct(*[F.lit(part).alias(name) for name, part in last.asDict().items()])
-    return rows.where(F.struct(draw.alias("_draw"), *identity) <= last_ticket)
+    return rows.where(F.struct(draw.alias("_draw"), *identity, *tie_breakers) <= last_ticket)

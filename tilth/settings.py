@@ -36,7 +36,8 @@ class FeatureSettings:
 
     A winter is the ``autumn_months`` of one year followed by the ``winter_months`` of the next.
     ``in_task_days`` is the most daily rows of one department's year that a single task should
-    take. ``None`` saves the check, for a feed known to have a few rows per day at most.
+    take. ``None`` saves the check, for a feed known to have a few rows per day at most. The last
+    three settings choose the columns of the daily table that are measured.
     """
 
     dry_below_mm: float = 0.1
@@ -48,6 +49,9 @@ class FeatureSettings:
     autumn_months: tuple[int, ...] = (9, 10, 11, 12)
     winter_months: tuple[int, ...] = (1, 2)
     in_task_days: int | None = 1_000_000
+    rain_column: str = "precip"
+    extreme_temp_column: str = "temp_max"
+    seasonal_temp_column: str = "temp_mean"
 
     def __post_init__(self) -> None:
         if self.min_spell_days < 1 or (self.in_task_days is not None and self.in_task_days < 1):

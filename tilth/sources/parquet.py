@@ -10,7 +10,7 @@ from tilth.functions.parsing import parse_as
 from tilth.schemas import Table, conform
 from tilth.sources.files import require_paths
 
-ROW_ADDRESS = ["source_file", "source_row"]
+ROW_ADDRESS, SOURCE_FILE = ["row_hash", "source_row"], "source_file"
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
@@ -45,11 +45,11 @@ def write_table(rows: DataFrame, folder: str, table: Table) -> DataFrame:
 
 
 def read_with_row_address(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with the ``ROW_ADDRESS`` columns, which tell even equal rows apart.
+    """Read a table with ``ROW_ADDRESS`` and ``SOURCE_FILE``, which tell even equal rows apart.
 
-    The address is the row's file within the table and its position there. It is the same
-    wherever the table is copied and however its files are split over tasks.
+    The address is a hash of the row and its position in its file. It is the same whatever the
+    files are called and however they are split over tasks.
     """
     rows = read_table(spark, folder, table)
-    file = F.substring_index("_metadata.file_path", table.path(""), -1)
-    return rows.withColumns(dict(zip(ROW_ADDRESS, [file, F.col("_metadata.row_index")])))
+    parts = [F.xxhash64(*rows.columns), F.col("_metadata.row_index"), F.col("_metadata.file_path")]
+    return rows.withColumns(dict(zip([*ROW_ADDRESS, SOURCE_FILE], parts)))
