@@ -7,9 +7,11 @@ import pytest
 
 from tests.builders import frame, only_row, tuples
 from tilth.dashboard import history, projection, queries
+from tilth.dashboard.tables import projection_table
 from tilth.impact import land, money
 from tilth.impact.report import impact_report
 from tilth.operators.joins import DuplicateKeyError
+from tilth.regions.keys import french_name_fixes
 from tilth.schemas import FORECASTS, HARVESTS, SILVER_YIELD
 from tilth.settings import ImpactSettings
 
@@ -114,7 +116,7 @@ def test_equal_departments_tie_whatever_the_order_of_their_rows(spark):
     forecasts = [("s", name, 2045, value) for name, order in orders.items() for value in order]
     yields = frame(spark, SILVER_YIELD, [(name, 2012, 0.25, 100.0, None) for name in orders])
     outlook = land.department_outlook(frame(spark, FORECASTS, forecasts).coalesce(1), yields)
-    assert outlook.select("future_yield").distinct().count() > 1
+    assert outlook.select("future_yield").distinct().count() == 1
     by_name = list(enumerate(orders, start=1))
     assert tuples(land.yield_vulnerability(outlook), "place", "nom_dep") == by_name
     assert tuples(land.land_use(outlook), "top_place", "nom_dep") == by_name
@@ -122,6 +124,25 @@ def test_equal_departments_tie_whatever_the_order_of_their_rows(spark):
     assert only_row(land.vulnerability_summary(outlook))["worst_department"] == "A"
 
 
+def test_ranks_follow_the_last_digit_and_zero_yields_tie(spark):
+    futures = {"A": 5.0000000000004, "B": 5.0000000000001, "C": 0.0, "D": 0.0}
+    forecasts = [("s", name, 2045, value) for name, value in futures.items()]
+    yields = [(name, 2012, value, 1.0, None) for name, value in zip(futures, [4, 4, 4.1, 5.27])]
+    outlook = land.department_outlook(
+        frame(spark, FORECASTS, forecasts), frame(spark, SILVER_YIELD, yields)
+    )
+    ranked = tuples(land.yield_vulnerability(outlook), "place", "nom_dep", "pct_change")
+    assert [name for _, name, _ in ranked] == ["C", "D", "B", "A"]
+    assert ranked[0][2] == ranked[1][2] == -100
+
+
+def test_a_repeated_baseline_fails_even_without_forecasts_for_it(spark):
+    baseline = frame(spark, "department string, area_baseline double", [("Lot", 1.0)] * 2)
+    regions = frame(spark, "feature_no long, name string", [])
+    with pytest.raises(DuplicateKeyError, match="Lot"):
+        projection_table(frame(spark, FORECASTS, []), baseline, regions, french_name_fixes(spark))
+
+
 def test_dropping_the_weakest_department_saves_land(three_departments):
     gain = land.reallocation_gain(land.department_outlook(*three_departments), KEEP_TWO_DROP_ONE)
     assert tuples(gain) == [("s", 2, 5, 305, 100, 5, 120, 12_000, 96)]

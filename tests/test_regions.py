@@ -101,5 +101,7 @@ def test_map_values_are_means_or_sums_and_nothing_else(spark):
         (0, "Ain", 40, 4, 0.5),
         unreported,
     ]
+    areas = matching.region_year_values(*inputs, 2018, "sum", ["area"])
+    assert tuples(areas, "name", "area") == [("Ain", 2), ("Lot", None)]
     with pytest.raises(ValueError, match="median"):
         matching.region_year_values(*inputs, 2018, "median")

@@ -106,15 +106,27 @@ def test_csv_round_trip_is_exact(spark, tmp_path):
 def test_forecast_outputs_round_trip_and_replace_earlier_ones(spark, tmp_path):
     rows = [("scenario_126", name, 2040, 5e-324) for name in AWKWARD_NAMES] * 2
     rows += [("007", None, None, None), ("scenario_585", "nom_dep", -1, -INF)]
-    csv_files.write_forecast_csv(frame(spark, FORECASTS, [("old", "Ain", 1, 1.0)]), str(tmp_path))
+    rows += [("_a/b *", "Ain", 1, 1.0), ("", "Ain", 1, 1.0)]
+    earlier = [(scenario, "Ain", 1, 1.0) for scenario in ("007", "scenario_245")]
+    csv_files.write_forecast_csv(frame(spark, FORECASTS, earlier), str(tmp_path))
     with_nan = frame(spark, FORECASTS, [*rows, ("007", "x", 1, NAN)])
     csv_files.write_forecast_csv(with_nan, str(tmp_path), ["scenario_245"])
     expected = frame(spark, FORECASTS, [*rows, ("007", "x", 1, None)])
     assert tuples(csv_files.read_forecast_csv(spark, str(tmp_path))) == tuples(expected)
-    (without_rows,) = tmp_path.glob("predictions/scenario=scenario_245/*.csv")
+    (without_rows,) = tmp_path.glob("scenario_245_predictions.csv/*.csv")
     assert without_rows.read_text() == "nom_dep,year,predicted_yield\n"
 
 
+def test_a_forecast_file_is_read_by_its_header_or_refused(spark, tmp_path):
+    path = tmp_path / "scenario_126_predictions.csv"
+    path.write_text("nom_dep,predicted_yield,year\nAin,5.5,2040")
+    read = csv_files.read_forecast_csv(spark, str(tmp_path))
+    assert tuples(read) == [("scenario_126", "Ain", 2040, 5.5)]
+    path.write_text("nom_dep,yield,year\nAin,5.5,2040")
+    with pytest.raises(SchemaError, match="126_predictions.csv lacks required columns: predicted"):
+        csv_files.read_forecast_csv(spark, str(tmp_path))
+
+
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, configure, cluster_like):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     (tmp_path / "office").mkdir()
@@ -135,6 +147,21 @@ def test_geojson_is_split_into_numbered_features(spark, tmp_path):
     assert [(number, json.loads(feature)) for number, feature in read] == list(enumerate(features))
 
 
+def test_one_large_geojson_file_is_read_by_many_tasks(spark, tmp_path, configure, cluster_like):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    names = [*AWKWARD_NAMES, "{", '}]"{[', "\\{", "{{é"] * 10
+    shape = {"coordinates": [[[0, 1.5]]], "geometries": [{}, {"type": "Point"}]}
+    features = [{"geometry": shape, "properties": {"nom": name, name: 1}} for name in names]
+    other = {"properties": {"name": "[{"}}
+    text = json.dumps({"crs": other, "bbox": [0, 1], "features": features, "last": other})
+    (tmp_path / "map.geojson").write_text(text)
+    read = tuples(read_boundaries(spark, str(tmp_path)))
+    assert [(number, json.loads(feature)) for number, feature in read] == list(enumerate(features))
+    (tmp_path / "map.geojson").write_text(text[:900])
+    with pytest.raises(SchemaError, match="map.geojson is not a complete JSON"):
+        read_boundaries(spark, str(tmp_path))
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert all(
@@ -182,6 +209,19 @@ def test_small_merges_are_compacted_without_rewriting_the_base(spark, tmp_path):
     assert base_files < files and len({Path(file).parent for file in files}) == 2
 
 
+def test_a_long_series_of_merges_leaves_few_files(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive=True, max_pending=1)
+    for number in range(9):
+        table.merge(frame(spark, COUNTS, [("a", 1)]), f"batch_{number}")
+    assert tuples(table.read(), "n") == [(9,)]
+    assert [len(list(tmp_path.glob(files))) for files in ("counts/*.json", "*/data/*")] == [2, 4]
+    newest = max(tmp_path.glob("counts/*.json"), key=lambda path: path.stat().st_mtime_ns)
+    assert json.loads(newest.read_text())["label_ranges"] == {"batch": [[0, 8]]}
+    # A stop while the last compaction wrote its manifest, made up by cutting that file short.
+    newest.write_text(newest.read_text()[:40])
+    assert tuples(table.read(), "n") == [(9,)]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive=True)
     table.merge(frame(spark, COUNTS, [("0", 1)]), "first")

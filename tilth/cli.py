@@ -16,16 +16,21 @@ from tilth.models.panel import PANEL_TREES, PATIENCE
 from tilth.models.regressors import MODEL_TYPES
 from tilth.models.runs import DEFAULT_EXPERIMENT
 from tilth.operators.tables import slice_panel, union_tagged
+from tilth.plans.dashboard import DashboardFiles, map_values, run_dashboard
 from tilth.plans.forecast import DEFAULT_MODEL_TYPES, run_forecast_stage
 from tilth.plans.full_run import FullRun
 from tilth.plans.gold import run_gold_stage
+from tilth.plans.handover import reconcile_handover
 from tilth.plans.holdout import run_holdout_forecast
+from tilth.plans.scoring import score_with_stored_run
 from tilth.plans.silver import run_silver_stage
 from tilth.reporting import log
+from tilth.schemas import HARVEST_MEASURES, NAME_FIXES
 from tilth.session import build_session
-from tilth.settings import LAST_TRAINING_YEAR, ImpactSettings
+from tilth.settings import HISTORICAL, LAST_TRAINING_YEAR, ImpactSettings
 from tilth.sources.csv_files import read_lines
 from tilth.sources.geojson import read_boundaries
+from tilth.sources.parquet import read_table
 from tilth.streaming import feed
 
 _INGESTS = {"harvests": ingest_harvests, "forecasts": ingest_forecasts}
@@ -88,10 +93,32 @@ def _impact(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_impact_report(spark, args.silver_dir, args.forecast_dir, settings)
 
 
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast the scenarios with a stored model, without training."""
+    return score_with_stored_run(spark, args.models_dir, args.gold_dir, args.output_dir, args.run)
+
+
+def _handover(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Reconcile published forecasts with what the loader and the impact analysis read."""
+    return reconcile_handover(spark, args.forecast_dir, args.silver_dir, args.reports_dir)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the dashboard's tables, from harvest, forecast and map files."""
+    files = DashboardFiles(args.harvests_csv, args.forecast_dir, args.geojson)
+    fixes = read_table(spark, args.name_fixes, NAME_FIXES) if args.name_fixes else None
+    return run_dashboard(spark, files, args.output_dir, args.growth, fixes)
+
+
+def _map(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List one year's map values from the dashboard's stored tables."""
+    return map_values(spark, args.dashboard_dir, args.year, args.measure, args.series)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a folder of delivered CSV files whose headers differ."""
     loaded = _INGESTS[args.kind](read_lines(spark, args.folder))
-    loaded.warn()
+    loaded.warn(args.reports)
     return loaded.rows
 
 
@@ -154,7 +181,21 @@ def _parser() -> ArgumentParser:
     impact.add_argument("--keep", type=int, default=usual.n_best_kept, help="best departments")
     impact.add_argument("--drop", type=int, default=usual.n_weakest_dropped, help="weakest ones")
 
-    command(_ingest, "folder").add_argument("--kind", choices=_INGESTS, required=True)
+    score = command(_score, "models_dir", "gold_dir", "output_dir")
+    score.add_argument("--run", help="the run's name; by default the one with the lowest error")
+    command(_handover, "forecast_dir", "silver_dir", "reports_dir")
+
+    dashboard = command(_dashboard, "harvests_csv", "forecast_dir", "geojson", "output_dir")
+    dashboard.add_argument("--growth", type=float, default=0.0, help="of area, in percent a year")
+    dashboard.add_argument("--name-fixes", metavar="DIR", help="a folder with name_fixes.parquet")
+    values = command(_map, "dashboard_dir")
+    values.add_argument("year", type=int)
+    values.add_argument("measure", choices=HARVEST_MEASURES)
+    values.add_argument("--series", default=HISTORICAL, help="historical, or a scenario")
+
+    ingest = command(_ingest, "folder")
+    ingest.add_argument("--kind", choices=_INGESTS, required=True)
+    ingest.add_argument("--reports", metavar="DIR", help="keep the lists of what was left out")
     command(_boundaries, "geojson")
 
     stream = command(_stream, "feed_dir", "store_dir")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.aggregates import total
+from tilth.functions.numbers import as_column
 from tilth.functions.text import strip
 from tilth.operators.ordering import with_row_numbers
 from tilth.operators.tables import all_present, nan_to_null, slice_panel
@@ -24,13 +25,15 @@ def observed_harvests(harvests: DataFrame) -> DataFrame:
     return dated.withColumn("department", strip("department"))
 
 
-def headline_figures(production: str, area: str, yield_: str) -> list[Column]:
+def headline_figures(
+    production: Column | str, area: Column | str, yield_: Column | str
+) -> list[Column]:
     """Aggregates for total production, total area and the area-weighted yield.
 
     Area whose yield is unknown stays in the denominator and so lowers the weighted yield.
     """
     whole_area = F.greatest(total(area), F.lit(_SMALLEST_AREA_HA))
-    weighted = total(F.col(yield_) * F.col(area)) / whole_area
+    weighted = total(as_column(yield_) * as_column(area)) / whole_area
     return [
         total(production).alias("total_production"),
         total(area).alias("total_area"),

@@ -40,15 +40,23 @@ def project_production(
     Adds the baseline's columns, ``area_adj`` and ``production_pred``, all null without one.
     A baseline that holds a department twice fails, since it would double that production.
     """
+    require_unique(baseline, ["department"], "the baseline area table")
+    return with_production(lookup(predictions, baseline, ["department"]), growth_pct, baseline_year)
+
+
+def with_production(
+    rows: DataFrame, growth_pct: float = 0.0, baseline_year: int = BASELINE_YEAR
+) -> DataFrame:
+    """Add ``area_adj`` and ``production_pred`` to predictions that have their ``area_baseline``."""
+    check_growth(growth_pct)
+    area = F.col("area_baseline") * _growth(F.lit(growth_pct / 100), baseline_year)
+    return rows.withColumns({"area_adj": area, "production_pred": F.col("yield_pred") * area})
+
+
+def check_growth(growth_pct: float) -> None:
+    """Raise ``ValueError`` for a yearly growth rate outside the offered range."""
     if not -MAX_GROWTH_PCT <= growth_pct <= MAX_GROWTH_PCT:
         raise ValueError(f"growth_pct must lie within {MAX_GROWTH_PCT} of zero: {growth_pct}")
-    require_unique(baseline, ["department"], "the baseline area table")
-    growth = _growth(F.lit(growth_pct / 100), baseline_year)
-    return (
-        lookup(predictions, baseline, ["department"])
-        .withColumn("area_adj", F.col("area_baseline") * growth)
-        .withColumn("production_pred", F.col("yield_pred") * F.col("area_adj"))
-    )
 
 
 def without_baseline(predictions: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -61,11 +69,13 @@ def predicted_kpis(projection: DataFrame, metric: str = "production_pred") -> Da
     if metric not in PROJECTED_METRICS:
         raise ValueError(f"metric must be one of {', '.join(PROJECTED_METRICS)}: {metric!r}")
     shown = all_present(["department_geo", metric])
-    return (
-        projection.withColumns({name: F.when(shown, F.col(name)) for name in PROJECTED_METRICS})
-        .groupBy(*_SCENARIO_YEAR)
-        .agg(F.count(metric).alias("n_rows"), *headline_figures(*PROJECTED_METRICS))
-    )
+    figures = shown_figures(shown, *PROJECTED_METRICS)
+    return projection.groupBy(*_SCENARIO_YEAR).agg(F.count_if(shown).alias("n_rows"), *figures)
+
+
+def shown_figures(shown: Column, production: str, area: str, yield_: str) -> list[Column]:
+    """The ``headline_figures`` of the rows that meet a condition."""
+    return headline_figures(*[F.when(shown, F.col(name)) for name in (production, area, yield_)])
 
 
 def scenario_totals(projection: DataFrame) -> DataFrame:

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.dashboard.history import baseline_area, observed_harvests
-from tilth.dashboard.projection import project_production, usable_forecasts, without_baseline
-from tilth.operators.joins import lookup, matching
+from tilth.dashboard.projection import usable_forecasts, with_production, without_baseline
+from tilth.operators.joins import lookup, matching, require_unique
 from tilth.operators.tables import union_tagged
 from tilth.regions.matching import place_departments, unplaced, with_places
 from tilth.reporting import warn_about
 from tilth.sources.scratch import materialize
+from tilth.threads import run_together
 
 
-def history_table(harvests: DataFrame, regions: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Observed harvests with their official map names; departments without one are logged."""
+def history_table(
+    harvests: DataFrame, regions: DataFrame, fixes: DataFrame, reports_dir: str | None = None
+) -> DataFrame:
+    """Observed harvests with their official map names; departments without one are reported."""
     observed = observed_harvests(harvests)
     places = materialize(place_departments(observed, regions, fixes))
-    warn_about("observed departments without a map name", unplaced(places))
+    warn_about("observed departments without a map name", unplaced(places), reports_dir)
     return with_places(observed, places)
 
 
@@ -28,16 +33,27 @@ def projection_table(
     regions: DataFrame,
     fixes: DataFrame,
     growth_pct: float = 0.0,
+    reports_dir: str | None = None,
 ) -> DataFrame:
-    """Projected area and production with map names; departments lacking either are logged."""
+    """Projected area and production with map names; departments lacking either are reported.
+
+    A baseline that holds any department twice fails, whether or not it has forecasts.
+    """
+    require_unique(baseline, ["department"], "the baseline area table")
     predictions = usable_forecasts(forecasts)
     # All that is known per department is gathered first, so the forecasts are joined only once.
     places = place_departments(predictions, regions, fixes)
     departments = materialize(lookup(places, baseline, ["department"]))
-    unprojected = departments.where(F.isnull("area_baseline")).select("department")
-    warn_about("forecast departments without a map name", unplaced(departments))
-    warn_about("forecast departments without a baseline area", unprojected)
-    return project_production(predictions, departments, growth_pct)
+    lacking = {
+        "a map name": unplaced(departments),
+        "a baseline area": departments.where(F.isnull("area_baseline")).select("department"),
+    }
+    reports = [
+        partial(warn_about, f"forecast departments without {what}", names, reports_dir)
+        for what, names in lacking.items()
+    ]
+    run_together(forecasts.sparkSession, reports)
+    return with_production(lookup(predictions, departments, ["department"]), growth_pct)
 
 
 def dashboard_warnings(

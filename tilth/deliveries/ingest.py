@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from tilth.operators.tables import all_present, union_all
 from tilth.reporting import warn_about
 from tilth.schemas import HARVEST_MEASURES
 from tilth.settings import SCENARIO_LABELS
+from tilth.sources.csv_files import FORECAST_SUFFIX
 from tilth.sources.scratch import materialize
+from tilth.threads import run_together
 
 HARVEST_SEPARATOR = ";"
 HARVEST_COLUMNS = ["department", "year", *HARVEST_MEASURES]
@@ -29,7 +32,7 @@ HARVEST_COLUMNS = ["department", "year", *HARVEST_MEASURES]
 FORECAST_SEPARATOR = ","
 FORECAST_COLUMNS = ["department", "year", "yield_pred"]
 FORECAST_SYNONYMS = {"nom_dep": "department", "predicted_yield": "yield_pred"}
-FORECAST_FILES = {f"{label}_predictions.csv": label for label in SCENARIO_LABELS.values()}
+FORECAST_FILES = {label + FORECAST_SUFFIX: label for label in SCENARIO_LABELS.values()}
 
 
 @dataclass(frozen=True)
@@ -44,10 +47,11 @@ class Ingest:
         """The rejected lines together with the refused files, whose ``line_no`` is null."""
         return union_all([self.rejected_lines, self.refused_files])
 
-    def warn(self) -> None:
-        """Log the refused files and the rejected lines."""
-        warn_about("refused files", self.refused_files)
-        warn_about("rejected lines", self.rejected_lines)
+    def warn(self, reports_dir: str | None = None) -> None:
+        """Store the complete lists of refused files and rejected lines, and log where."""
+        lists = {"refused files": self.refused_files, "rejected lines": self.rejected_lines}
+        writes = [partial(warn_about, title, rows, reports_dir) for title, rows in lists.items()]
+        run_together(self.rows.sparkSession, writes)
 
 
 def check_harvest_headers(lines: DataFrame) -> DataFrame:
@@ -98,7 +102,9 @@ def _forecast_files(lines: DataFrame) -> DataFrame:
 
 
 def _scenario_of_file() -> Column:
-    return recode(F.substring_index("file_name", "/", -1), FORECAST_FILES)
+    """The scenario in a file's name, or in that of the output of which the file is a part."""
+    output = F.regexp_replace("file_name", r"/part-[^/]*\.csv\z", "")
+    return recode(F.substring_index(output, "/", -1), FORECAST_FILES)
 
 
 def _missing(required: Sequence[str]) -> Column:

@@ -14,14 +14,11 @@ from tilth.models.runs import DEFAULT_EXPERIMENT, Run
 from tilth.models.yield_model import YieldModel, unscored_departments
 from tilth.plans.gold import read_gold
 from tilth.reporting import report, warn_about
-from tilth.schemas import LONG, TEXT, Table
 from tilth.settings import SCENARIO_LABELS
 from tilth.sources.csv_files import read_forecast_csv, write_forecast_csv
-from tilth.sources.parquet import write_table
 from tilth.threads import run_together
 
 DEFAULT_MODEL_TYPES = (BoostedTrees.name,)
-UNSCORED = Table("unscored_departments", {"nom_dep": TEXT, "n_scenario_years": LONG})
 
 
 def planned_runs(
@@ -48,8 +45,8 @@ def run_forecast_stage(
     runs = planned_runs(models_dir, experiment, model_types)
     gold = read_gold(spark, gold_dir)
     codes = DepartmentCodes.learn(gold.labelled())
-    unscored = write_table(unscored_departments(gold.scenarios, codes), models_dir, UNSCORED)
-    warn_about("scenario departments without a code", unscored)
+    unscored = unscored_departments(gold.scenarios, codes)
+    warn_about("scenario departments without a code", unscored, f"{models_dir}/reports")
     fits = [partial(step, run, gold, codes) for run in runs for step in (Run.evaluate, _publish)]
     run_together(spark, fits)
     for run in runs:

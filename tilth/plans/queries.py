@@ -12,10 +12,16 @@ from tilth.features.datasets import GoldDatasets
 from tilth.features.yearly import climate_features
 from tilth.models.encoding import DepartmentCodes
 from tilth.models.regressors import BoostedTrees
+from tilth.models.runs import CANDIDATES, compare_regressors
 from tilth.models.yield_model import YieldModel
+from tilth.operators.tables import slice_panel
 from tilth.plans.forecast import run_forecast_stage
 from tilth.plans.gold import run_gold_stage, store_gold
-from tilth.schemas import CLIMATE_READINGS, HARVESTS, SILVER_CLIMATE, SILVER_YIELD
+from tilth.plans.handover import reconcile_handover
+from tilth.plans.scoring import score_with_stored_run
+from tilth.schemas import CLIMATE_READINGS, FORECASTS, HARVESTS, SILVER_CLIMATE, SILVER_YIELD
+from tilth.settings import SCENARIO_LABELS
+from tilth.sources.csv_files import write_forecast_csv
 from tilth.sources.parquet import read_table, read_tables, write_table
 from tilth.sources.scratch import materialize, scratch_folder
 from tilth.threads import run_together
@@ -50,7 +56,28 @@ def forecast_production_outlook(spark: SparkSession, data_dir: str) -> DataFrame
     return production_outlook(materialize(model.forecast(gold.scenarios)), baseline)
 
 
+def best_run_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the compared runs, then forecast the scenarios with the stored model of the best."""
+    gold_dir, models_dir = scratch_folder(spark, "gold"), scratch_folder(spark, "models")
+    compare_regressors(_gold_from_raw(spark, data_dir, gold_dir), CANDIDATES, models_dir)
+    return score_with_stored_run(spark, models_dir, gold_dir, scratch_folder(spark, "forecasts"))
+
+
+def forecast_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the forecasts, and reconcile them with what the loader and impact analysis get."""
+    forecasts, *raw = read_tables(spark, data_dir, FORECASTS, HARVESTS, CLIMATE_READINGS)
+    folder, scenarios = scratch_folder(spark, "handover"), list(SCENARIO_LABELS.values())
+    run_together(
+        spark,
+        [
+            lambda: write_table(clean_yields(*raw), folder, SILVER_YIELD),
+            lambda: write_forecast_csv(slice_panel(forecasts, scenarios), folder, scenarios),
+        ],
+    )
+    return reconcile_handover(spark, forecast_dir=folder, silver_dir=folder)
+
+
 def _gold_from_raw(spark: SparkSession, data_dir: str, gold_dir: str) -> GoldDatasets:
     harvests, readings = read_tables(spark, data_dir, HARVESTS, CLIMATE_READINGS)
-    features = climate_features(daily_climate(readings))
+    features = climate_features(materialize(daily_climate(readings)))
     return store_gold(clean_yields(harvests, readings), features, gold_dir)

@@ -10,7 +10,7 @@ from tilth.schemas import SchemaError
 # Properties that usually hold a region's name, from most to least likely.
 NAME_PROPERTIES = ("nom", "name", "NOM_DEP", "Nom", "department", "DEP_NOM")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def region_table(boundaries: DataFrame, name_field: str | None = None) -> DataFrame:
@@ -29,10 +29,9 @@ def find_name_field(boundaries: DataFrame) -> str:
 
     A well-known property wins; otherwise the first that holds text too long to be a code.
     """
-    texts = F.transform("properties", lambda entry: F.array(entry["key"], _text_of(entry)))
-    described = _properties(boundaries).select("feature_no", texts.alias("texts"))
-    first = described.orderBy(F.isnull("texts"), "feature_no").first()
-    properties = dict(first.texts or []) if first else {}
+    properties = _first_properties(boundaries.orderBy("feature_no").limit(1))
+    if properties is None:
+        properties = _first_properties(boundaries) or {}
     known = [key for key in NAME_PROPERTIES if key in properties]
     wordy = [key for key, text in properties.items() if text and len(text) > 2]
     if not known and not wordy:
@@ -40,6 +39,14 @@ def find_name_field(boundaries: DataFrame) -> str:
     return (known + wordy)[0]
 
 
+def _first_properties(boundaries: DataFrame) -> dict[str, str | None] | None:
+    """The keys and texts of the first feature that has properties, if any has."""
+    texts = F.transform("properties", lambda entry: F.array(entry["key"], _text_of(entry)))
+    described = _properties(boundaries).select("feature_no", texts.alias("texts"))
+    first = described.orderBy(F.isnull("texts"), "feature_no").first()
+    return dict(first.texts) if first and first.texts is not None else None
+
+
 def _properties(boundaries: DataFrame) -> DataFrame:
     """Each feature's ``properties`` as (key, value) entries in document order, or null.
 
@@ -47,7 +54,7 @@ def _properties(boundaries: DataFrame) -> DataFrame:
     have one element exposes anything that trails the feature.
     """
     schema = "ARRAY<STRUCT<properties: MAP<STRING, VARIANT>>>"
-    as_list = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, _STRICT_JSON)
+    as_list = F.from_json(F.concat(F.lit("["), "feature", F.lit("]")), schema, STRICT_JSON)
     entries = F.when(F.size("parsed") == 1, F.map_entries(F.get("parsed", 0)["properties"]))
     parsed = boundaries.withColumn("parsed", as_list)
     return parsed.select("feature_no", entries.alias("properties"))

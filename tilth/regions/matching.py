@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,11 +60,16 @@ def unplaced(places: DataFrame) -> DataFrame:
 
 
 def region_year_values(
-    harvests: DataFrame, regions: DataFrame, fixes: DataFrame, year: int, aggregate: str = "mean"
+    harvests: DataFrame,
+    regions: DataFrame,
+    fixes: DataFrame,
+    year: int,
+    aggregate: str = "mean",
+    measures: Sequence[str] = ("production", "yield"),
 ) -> DataFrame:
-    """One year's production and yield for every region, as the ``mean`` or ``sum`` of its reports.
+    """One year's harvest ``measures`` for every region, as the ``mean`` or ``sum`` of its reports.
 
-    ``coverage`` is the share of regions that have a production figure.
+    ``coverage`` is the share of regions that have a figure for the first of them.
     """
     if aggregate not in _MAP_AGGREGATES:
         raise ValueError(f"aggregate must be one of {', '.join(_MAP_AGGREGATES)}: {aggregate!r}")
@@ -71,11 +78,11 @@ def region_year_values(
     values = (
         with_key(reports, "map_key", "department", "map", fixes)
         .groupBy("map_key")
-        .agg(combine("production").alias("production"), combine("yield").alias("yield"))
+        .agg(*[combine(name).alias(name) for name in measures])
     )
     keyed = with_key(regions.select("feature_no", "name"), "map_key", "name", "map", fixes)
     painted = materialize(lookup(keyed, values, ["map_key"]).drop("map_key"))
-    coverage = F.try_divide(F.count("production"), F.count("*"))
+    coverage = F.try_divide(F.count(measures[0]), F.count("*"))
     return with_figures(painted, painted.agg(coverage.alias("coverage")))
 
 

@@ -28,7 +28,7 @@ def region_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lookup from canonical key to official name; colliding spellings are logged."""
+    """The lookup from canonical key to official name; colliding spellings are reported."""
     succession = materialize(_succession(spark, data_dir))
     warn_about("region names that collide", matching.name_collisions(succession))
     return matching.region_dictionary(succession)

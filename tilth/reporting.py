@@ -1,33 +1,47 @@
-"""Log lines through which jobs report summaries and warn about data problems."""
+"""How jobs report summaries and data problems."""
 
 from __future__ import annotations
 
 import logging
+import re
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
+
+from tilth.sources.scratch import scratch_folder
 
 log = logging.getLogger("tilth")
 
-LOGGED_ROWS = 20
+REPORTS_SETTING = "spark.tilth.reports.dir"
+
+
+class Findings(NamedTuple):
+    """Where the complete list of a problem's cases is stored, and how long it is."""
+
+    path: str
+    count: int
 
 
 def report(title: str, summary: DataFrame) -> None:
-    """Log a summary table of a few rows, one line for each."""
-    for row in summary.take(LOGGED_ROWS):
+    """Log every row of a summary table."""
+    for row in summary.toLocalIterator():
         log.info("%s: %s", title, _as_text(row))
 
 
-def warn_about(title: str, findings: DataFrame) -> int:
-    """Warn with the number of findings and the first of them; stay silent if there are none."""
-    tally = Observation()
-    counted = findings.observe(tally, F.count("*").alias("n"))
-    examples = counted.orderBy(findings.columns).take(LOGGED_ROWS)
-    count = len(examples) if len(examples) < LOGGED_ROWS else tally.get["n"]
+def warn_about(title: str, findings: DataFrame, folder: str | None = None) -> Findings:
+    """Store all findings as a table named after the title, and warn with their count and path.
+
+    The table goes to ``folder``, else to the one in ``spark.tilth.reports.dir``, else to a scratch
+    folder. Without findings it is empty and nothing is logged.
+    """
+    spark = findings.sparkSession
+    folder = folder or spark.conf.get(REPORTS_SETTING, None) or scratch_folder(spark, "reports")
+    path = f"{folder}/{re.sub('[^0-9a-z]+', '_', title)}.parquet"
+    findings.write.mode("overwrite").parquet(path)
+    count = spark.read.schema(findings.schema).parquet(path).count()
     if count:
-        more = "; ..." if count > len(examples) else ""
-        log.warning("%s (%d): %s%s", title, count, "; ".join(map(_as_text, examples)), more)
-    return count
+        log.warning("%s (%d): listed in %s", title, count, path)
+    return Findings(path, count)
 
 
 def _as_text(row: Row) -> str:

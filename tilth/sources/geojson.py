@@ -1,25 +1,65 @@
-"""GeoJSON boundary files."""
+"""GeoJSON boundary files of any size.
+
+A FeatureCollection is one JSON value, which Spark's JSON reader would hand to a single task. Here
+the text is cut at every ``{`` instead, so that a file splits like any other. Running counts of
+quotes and brackets then tell which fragments make up each feature.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.operators.ordering import with_row_numbers
+from tilth.operators.ordering import with_running_totals
+from tilth.schemas import SchemaError
 from tilth.sources.files import require_paths
 
+_IN_FILE = ["split", "order"]
+
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """Split FeatureCollection files into ``feature_no`` from 0 and ``feature`` as JSON text.
 
-    Features are numbered by file name and then by position. One task reads each file, so a very
-    large map should be delivered as many files.
+    Features are the objects in a collection's list, numbered by file name and then by position.
+    One that is not valid JSON becomes null, and a file that is cut short fails.
     """
     require_paths(spark, [path])
-    collections = spark.read.json(path, "features ARRAY<STRING>", multiLine=True, mode="FAILFAST")
-    features = collections.select(
+    fragments = spark.read.text(path, lineSep="{").select(
         F.col("_metadata.file_path").alias("file"),
-        F.posexplode("features").alias("position", "feature"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("order"),
+        F.concat(F.lit("{"), "value").alias("text"),
     )
-    numbered = with_row_numbers(features, "number", ["file", "position"])
-    return numbered.select((F.col("number") - 1).alias("feature_no"), "feature")
+    # The text before a file's first brace is a fragment too, so a collection lies at depth 2.
+    listed = _with_nesting(fragments).where("braces >= 2 AND brackets >= 1")
+    opens = F.expr("braces = 2 AND NOT in_string").cast("int")
+    numbered = with_running_totals(listed, {"number": opens}, ["file", *_IN_FILE])
+    pieces = F.sort_array(F.collect_list(F.struct("file", *_IN_FILE, "text")))["text"]
+    features = numbered.groupBy((F.col("number") - 1).alias("feature_no"))
+    return features.agg(F.get_json_object(F.array_join(pieces, ""), "$").alias("feature"))
+
+
+def _with_nesting(fragments: DataFrame) -> DataFrame:
+    """Add whether a fragment starts ``in_string``, and within how many braces and brackets."""
+    unescaped = F.regexp_replace("text", r"(?s)\\.", "")
+    quotes = _count(unescaped, '"')
+    quoted = with_running_totals(fragments, {"quotes": quotes}, _IN_FILE, ["file"])
+    reopened = F.concat(F.when(F.col("in_string"), '"').otherwise(""), unescaped)
+    outside = F.col("outside")
+    changes = (
+        quoted.withColumn("in_string", (F.col("quotes") - quotes) % 2 == 1)
+        .withColumn("outside", F.regexp_replace(reopened, '"[^"]*+"?', ""))
+        .withColumn("new_braces", _count(outside, "{") - _count(outside, "}"))
+        .withColumn("new_brackets", _count(outside, "[") - _count(outside, "]"))
+        .drop("quotes", "outside")
+    )
+    totals = {name: F.col(f"new_{name}") for name in ("braces", "brackets")}
+    nested = with_running_totals(changes, totals, _IN_FILE, ["file"])
+    left_open = F.sum(totals["braces"] + totals["brackets"]).alias("left_open")
+    if broken := nested.groupBy("file").agg(left_open).where("left_open != 1").take(1):
+        raise SchemaError(f"{broken[0].file} is not a complete JSON document")
+    return nested.withColumns({name: F.col(name) - own for name, own in totals.items()})
+
+
+def _count(text: Column, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
