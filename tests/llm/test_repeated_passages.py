@@ -45,8 +45,11 @@ def direct_removal(rows, width):
     return sorted(results)
 
 
-@pytest.mark.parametrize("width, shard_bytes", [(50, 1 << 20), (50, 2000), (7, 20_000)])
-def test_removal_is_exact_however_shards_are_cut(spark, cluster_like, width, shard_bytes):
+@pytest.mark.parametrize(
+    ("width", "sizes"),
+    [(50, {}), (50, {"shard_bytes": 2000, "hot_runs": 32}), (7, {"shard_bytes": 20_000})],
+)
+def test_removal_is_exact_however_shards_are_cut(spark, cluster_like, width, sizes):
     rng = random.Random(5)
     common, long = prose(rng, 30, "de"), prose(rng, 7000)
     texts = [f"{prose(rng, 8)} {common[rng.randrange(90) :]} {prose(rng, 8)}" for _ in range(60)]
@@ -57,7 +60,7 @@ def test_removal_is_exact_however_shards_are_cut(spark, cluster_like, width, sha
     own = prose(rng, 30, "ru")
     rows += [rows[7], (100, own), (100, own), (100, f"{common} {own}"), (101, own[10:])]
     docs = with_clashing_columns(documents(spark, rows), "spans", "start", "text_key")
-    found = remove_repeated_passages(docs, width, shard_bytes).withColumn("spans", F.size("spans"))
+    found = remove_repeated_passages(docs, width, **sizes).withColumn("spans", F.size("spans"))
     assert tuples(found) == direct_removal(rows, width)
 
 

@@ -3,13 +3,10 @@
 A suffix array finds repeats only within its shard, so all copies of a window (a string of the
 minimum length) must meet in one:
 
-1. Every window gets an anchor, the least hash among its substrings of half its length. Equal
-   windows have equal anchors, so one whose anchor no other document has cannot be a repeat.
-2. The other windows go to the home of their anchor, the place where it first occurs. Neighbouring
-   windows mostly share a home and travel together as one passage.
-3. Homes are dealt into shards. Each shard's suffixes are sorted by induction, and runs of
+1. ``anchors`` finds the passages that may repeat, and gives all copies of a window the same home.
+2. Homes are dealt into shards. Each shard's suffixes are sorted by induction, and runs of
    suffixes with a long enough common prefix are the copies of one window.
-4. A home too large for a shard is split. Each part settles what it can and passes on only its
+3. A home too large for a shard is split. Each part settles what it can and passes on only its
    first copy of every window, and those are then compared across the parts.
 
 Hashes only decide where bytes go. What is removed is decided on the bytes, so the result is exact.
@@ -24,36 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import (
-    GOLDEN,
-    from_bytes,
-    mix,
-    opens_run,
-    owners_of,
-    ranges,
-    runs_of,
-    structs,
-    to_bytes,
-)
-from tilth.llm.batches import MB, map_chunks, map_groups, pack, text_column, unpack, with_computed
+from tilth.llm.anchors import shared_places
+from tilth.llm.arrays import from_bytes, opens_run, owners_of, ranges, runs_of, structs, to_bytes
+from tilth.llm.batches import MB, map_groups, text_column, with_computed
 from tilth.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from tilth.llm.spans import without_spans
 from tilth.operators.joins import lookup
 from tilth.sources.scratch import materialize
 
-# Passages and homes are cut at multiples of this many bytes, so a long text spreads over shards.
-_PAGE = 1 << 14
-_ANCHORS_PER_BUCKET = 1_000_000
-_HASHED_AT_ONCE = 1 << 16
 _NO_DOCUMENT = np.iinfo(np.int64).max
-
-_RUNS = "bucket long, doc_id array<long>, start array<int>, n_windows array<short>"
 _FINDINGS = "doc_id long, text_key long, start long, end long, unsettled binary"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = MB
+    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = MB, hot_runs: int = 4096
 ) -> DataFrame:
     """Cut every byte covered by ``min_bytes`` that also occur in a text of smaller ``doc_id``.
 
@@ -62,12 +44,13 @@ def remove_repeated_passages(
     (half-open) and the ``kept`` bytes, in which a cut may have split a character.
 
     Null text counts as empty. Repeats within one text, or between rows of the same id, stay. A
-    row without an id takes no part and keeps its text. Other columns are ignored.
+    row without an id takes no part and keeps its text. Other columns are ignored. ``shard_bytes``
+    and ``hot_runs`` size the tasks and do not affect the result.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     texts = docs.select(F.col("doc_id").cast("long"), text_column().cast("binary").alias("text"))
-    places = _with_shards(materialize(_shared_places(texts, min_bytes)), shard_bytes)
+    places = _with_shards(materialize(shared_places(texts, min_bytes, hot_runs)), shard_bytes)
     findings = map_groups(
         _cut_passages(texts, places),
         ["shard", "split_home"],
@@ -84,20 +67,6 @@ def remove_repeated_passages(
     return with_computed(marked, _remainders, _RESULT, "text", own_spans).drop("text", "text_key")
 
 
-def _shared_places(texts: DataFrame, width: int) -> DataFrame:
-    """(doc_id, start, length, home) of each stretch of windows with anchors that others share."""
-    texts = texts.dropna()
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # The anchor changes about four times in the length of a window.
-    n_buckets = 4 * n_bytes // (width * _ANCHORS_PER_BUCKET) + 1
-    find_runs = partial(_anchor_runs, width=width, n_buckets=n_buckets)
-    runs = map_chunks(texts, find_runs, f"{_RUNS}, anchor array<int>")
-    keep_shared = partial(_shared_runs, n_buckets=n_buckets)
-    shared = map_groups(runs, ["bucket"], keep_shared, f"{_RUNS}, home array<int>")
-    join_runs = partial(_join_runs, width=width)
-    return map_groups(shared, ["bucket"], join_runs, "doc_id long, start int, length int, home int")
-
-
 def _with_shards(places: DataFrame, shard_bytes: int) -> DataFrame:
     """Add ``shard``, and ``split_home`` where a home needs several shards of its own."""
     n_shards = (places.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
@@ -133,76 +102,6 @@ def _settled(findings: DataFrame) -> DataFrame:
     return judged.where(is_repeat | (F.col("doc_id") > F.col("first_doc")))
 
 
-def _anchors(data: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of the window at every position, by doubling the bytes that a value covers."""
-    values, covered, hashed = data.astype(np.uint64), 1, (width + 1) // 2
-    while covered < hashed:
-        step = min(covered, hashed - covered)
-        scrambled = (values[:-step] + np.uint64(covered)) * GOLDEN
-        scrambled ^= scrambled >> np.uint64(29)
-        values, covered = scrambled + values[step:], covered + step
-    values *= GOLDEN
-    while covered < width:
-        step = min(covered - hashed + 1, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
-def _anchor_runs(chunk: pa.RecordBatch, width: int, n_buckets: int) -> pa.Table:
-    """The runs of windows that share an anchor, packed by anchor."""
-    data, bounds = to_bytes(chunk["text"])
-    anchors = np.zeros(len(data), np.uint64)
-    for at in range(0, len(data) - width + 1, _HASHED_AT_ONCE):
-        found = _anchors(data[at : at + _HASHED_AT_ONCE + width - 1], width)
-        anchors[at : at + len(found)] = found
-    n_windows = np.maximum(np.diff(bounds) - width + 1, 0)
-    n_pages = -(-n_windows // _PAGE)
-    opens = np.append(opens_run(anchors), True)
-    opens[np.repeat(bounds[:-1], n_pages) + ranges(0, n_pages) * _PAGE] = True
-    opens[bounds[:-1] + n_windows] = True
-    positions, lengths = runs_of(opens[:-1])
-    row = np.searchsorted(bounds, positions, "right") - 1
-    inside = positions - bounds[row] < n_windows[row]
-    positions, lengths, row = positions[inside], lengths[inside], row[inside]
-    keys = mix(anchors[positions])
-    return pack(
-        (keys >> np.uint64(32)).astype(np.int64) % n_buckets,
-        doc_id=chunk["doc_id"].to_numpy()[row],
-        start=positions - bounds[row],
-        n_windows=lengths,
-        anchor=keys.astype(np.int32),
-    )
-
-
-def _shared_runs(bucket: pa.Table, n_buckets: int) -> pa.Table:
-    """The runs whose anchor several documents have, with its home, packed by document."""
-    doc_id, start, n_windows, anchor = unpack(bucket, "doc_id", "start", "n_windows", "anchor")
-    order = np.argsort(anchor)
-    firsts, sizes = runs_of(opens_run(anchor[order]))
-    docs = doc_id[order]
-    is_shared = np.minimum.reduceat(docs, firsts) < np.maximum.reduceat(docs, firsts)
-    shared = order[np.repeat(is_shared, sizes)]
-    shared = shared[np.lexsort((start[shared], doc_id[shared], anchor[shared]))]
-    doc_id, start, n_windows = doc_id[shared], start[shared], n_windows[shared]
-    firsts, sizes = runs_of(opens_run(anchor[shared]))
-    pages = mix(mix(doc_id.astype(np.uint64)) + (start // _PAGE).astype(np.uint64))
-    buckets = (pages >> np.uint64(32)).astype(np.int64) % n_buckets
-    homes = np.repeat(pages[firsts].astype(np.int32), sizes)
-    return pack(buckets, doc_id=doc_id, start=start, n_windows=n_windows, home=homes)
-
-
-def _join_runs(bucket: pa.Table, width: int) -> pa.Table:
-    """Join the neighbouring runs of a page that have the same home."""
-    columns = unpack(bucket, "doc_id", "start", "n_windows", "home")
-    order = np.lexsort((columns[1], columns[0]))
-    doc_id, start, n_windows, home = (column[order] for column in columns)
-    opens = opens_run(doc_id, start // _PAGE, home)
-    opens[1:] |= start[1:] != (start + n_windows)[:-1]
-    at = np.flatnonzero(opens)
-    length = np.add.reduceat(n_windows, at, dtype=np.int64) + width - 1
-    return pa.table({"doc_id": doc_id[at], "start": start[at], "length": length, "home": home[at]})
-
-
 def _first_documents(data: np.ndarray, holders: np.ndarray, width: int) -> np.ndarray:
     """For every position, the least holder among those where the same ``width`` bytes start."""
     suffixes = suffix_array(data)
