@@ -31,6 +31,11 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> D
         links = materialize(_small_star(_large_star(links)))
 
 
+def with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's ``node``, which is the node itself if it is the least."""
+    return lookup(rows, components, ["node"]).withColumn("root", F.coalesce("root", "node"))
+
+
 def stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """``connected_components`` of links that fit in memory."""
     nodes, ends = np.unique(np.concatenate([left, right]), return_inverse=True)

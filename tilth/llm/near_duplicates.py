@@ -2,12 +2,7 @@
 
 Texts with the same shingles become one node. Nodes that agree on a whole band of their signatures
 share a bucket, and are linked if their exact weighted Jaccard similarity reaches the threshold. A
-class is a connected component of those links. No bucket is capped or expanded into its pairs:
-
-1. Every member is compared with one pivot. That settles most buckets of any size in linear time.
-2. A bucket that still holds several classes is cut into tiles of bounded size. A task compares
-   the two sides of a tile and returns only the links that join classes. Members of the bucket's
-   main class are not compared with each other.
+class is a connected component of those links.
 """
 
 from __future__ import annotations
@@ -17,21 +12,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import GOLDEN, matrix_rows, mix, structs
-from tilth.llm.batches import MB, map_chunks, map_groups, text_column, with_computed
-from tilth.llm.components import LINKS, connected_components, stars
+from tilth.llm.arrays import GOLDEN, matrix_rows, mix, row_sums, structs
+from tilth.llm.batches import MB, text_column, with_computed
+from tilth.llm.buckets import similar_components
+from tilth.llm.components import with_roots
 from tilth.llm.darts import dart_signatures
-from tilth.llm.shingles import crossed_similarities, paired_similarities, shingles_of
+from tilth.llm.shingles import shingles_of
 from tilth.operators.joins import broadcast_if_small, lookup, matching
 from tilth.sources.scratch import materialize
 
-# The least that a member counts for in a tile, which bounds a tile's rows as well as its bytes.
-_MEMBER_BYTES = 2048
+_SKETCH = "digest binary, weight long, bands array<long>"
 
 
 @dataclass(frozen=True)
@@ -86,16 +80,16 @@ def _join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     texts = docs.select("doc_id", text_column())
     sketch = partial(_sketch, settings=settings)
-    sketches = with_computed(texts, sketch, "digest binary, bands array<long>", "text")
-    counted = sketches.withColumns(_row_key()).groupBy("digest", "bands", *_row_key())
+    sketches = with_computed(texts, sketch, _SKETCH, "text")
+    counted = sketches.withColumns(_row_key()).groupBy("digest", "weight", "bands", *_row_key())
     rows = materialize(counted.agg(F.count("*").alias("n_rows")))
     rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), *_row_key())
     nodes = materialize(
-        rows.groupBy("digest", "bands")
+        rows.groupBy("digest", "weight", "bands")
         .agg(F.min(rank).alias("first"), F.count("*").alias("n_docs"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    nodes = _with_roots(nodes.drop("bands"), _linked(texts, nodes, settings))
+    nodes = with_roots(nodes.drop("bands"), _linked(texts, nodes, settings))
     classes = nodes.groupBy("root").agg(
         F.min("first").alias("leader"), F.sum("n_docs").alias("class_size")
     )
@@ -105,59 +99,19 @@ def _classified(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     )
 
 
-def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
-    return lookup(rows, components, ["node"]).withColumn("root", F.coalesce("root", "node"))
-
-
 def _linked(texts: DataFrame, nodes: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The components of the graph of similar nodes that share a bucket."""
-    banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = materialize(lookup(banded, buckets.where("size > 1"), ["bucket"], "inner"))
+    """The components of the similar nodes. Only texts that share a bucket are shingled again."""
+    banded = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
+    # Of texts that share a passage, the shortest is the most similar to all the others.
+    pivot = F.min(F.struct("weight", "node"))["node"].alias("pivot")
+    buckets = banded.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1")
+    members = materialize(lookup(banded.drop("weight"), buckets, ["bucket"], "inner"))
 
     candidates = materialize(matching(nodes, members, ["node"]).select("node", "first.*"))
     shingle = partial(_units, width=settings.shingle_words)
     units = with_computed(_join_listed(texts, candidates, "inner"), shingle, "units binary", "text")
     units = materialize(units.select("node", "units").dropDuplicates(["node"]))
-
-    settled = connected_components(_pivot_links(members, units, settings.threshold))
-    rest = _with_roots(members.where("size > 2 AND node != pivot"), settled)
-    return connected_components(settled.unionByName(_tile_links(rest, units, settings)))
-
-
-def _pivot_links(members: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
-    pairs = members.select("node", F.col("pivot").alias("root")).where("node != root").distinct()
-    pairs = lookup(lookup(pairs, units, ["node"]), units.toDF("root", "root_units"), ["root"])
-    return map_chunks(pairs, partial(_similar_pairs, threshold=threshold), LINKS, "units")
-
-
-def _tile_links(members: DataFrame, units: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """The links between classes that meet in a bucket.
-
-    Members outside the bucket's main class fill its first blocks and the main class the rest. A
-    tile pairs one of the first blocks with itself or with a later block.
-    """
-    sizes = units.select("node", (F.length("units") + _MEMBER_BYTES).alias("bytes"))
-    members = materialize(lookup(members.select("bucket", "node", "root"), sizes, ["node"]))
-    per_class = members.groupBy("bucket", "root").agg(F.sum("bytes").alias("bytes"))
-    mixed = per_class.groupBy("bucket").agg(
-        F.max(F.struct("bytes", "root"))["root"].alias("main"),
-        F.ceil((F.sum("bytes") - F.max("bytes")) / settings.tile_bytes).alias("n_first"),
-        F.ceil(F.max("bytes") / settings.tile_bytes).alias("n_main"),
-    )
-    in_main, n_first, draw = F.col("root") == F.col("main"), F.col("n_first"), F.xxhash64("node")
-    block = F.when(in_main, n_first + F.pmod(draw, "n_main")).otherwise(F.pmod(draw, n_first))
-    n_partners = F.when(in_main, n_first).otherwise(n_first + F.col("n_main"))
-    placed = lookup(members, mixed.where("n_first > 0"), ["bucket"], "inner")
-    tiled = (
-        lookup(placed, units, ["node"])
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("bucket", "low", "high", "block", "root", "units")
-    )
-    link = partial(_link_classes, threshold=settings.threshold)
-    return map_groups(tiled, ["bucket", "low", "high"], link, LINKS)
+    return similar_components(members, units, settings.threshold, settings.tile_bytes)
 
 
 def _sketch(texts: pa.Array, settings: NearDuplicateSettings) -> pa.StructArray:
@@ -167,20 +121,9 @@ def _sketch(texts: pa.Array, settings: NearDuplicateSettings) -> pa.StructArray:
     salted = mix(signatures + np.arange(n_coordinates, dtype=np.uint64) * GOLDEN)
     bands = salted.reshape(len(texts), settings.n_bands, -1).sum(axis=2).view(np.int64)
     digests = [xxhash.xxh3_128_digest(units) for units in shingles.units().to_pylist()]
-    return structs(digest=pa.array(digests), bands=matrix_rows(bands))
+    weights = row_sums(shingles.counts, shingles.offsets)
+    return structs(digest=pa.array(digests), weight=weights, bands=matrix_rows(bands))
 
 
 def _units(texts: pa.Array, width: int) -> pa.StructArray:
     return structs(units=shingles_of(texts, width).units())
-
-
-def _similar_pairs(pairs: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
-    similar = paired_similarities(pairs["units"], pairs["root_units"]) >= threshold
-    return stars(pairs["node"].to_numpy()[similar], pairs["root"].to_numpy()[similar])
-
-
-def _link_classes(tile: pa.Table, threshold: float) -> pa.Table:
-    sides = [tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low", "high")]
-    similarities = crossed_similarities(*(side["units"].combine_chunks() for side in sides))
-    ends = np.nonzero(similarities >= threshold)
-    return pa.table(stars(*(side["root"].to_numpy()[end] for side, end in zip(sides, ends))))
