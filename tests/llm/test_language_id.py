@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tests.builders import frame, only_row, tuples
+from tests.builders import frame, tuples
 from tests.llm.corpora import SYLLABLES, documents, prose, with_clashing_columns
 from tilth.llm import queries
 from tilth.llm.language_id import (
@@ -72,7 +72,9 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
 def test_empty_tables(spark, model):
     assert with_language(documents(spark, []), model).count() == 0
     untrained = fit_language_model(frame(spark, LABELLED, []))
-    assert only_row(with_language(documents(spark, [(1, "word")]), untrained))["lang_pred"] == "und"
+    docs = documents(spark, [(1, "word"), (2, "42")])
+    assert tuples(with_language(docs, untrained), "lang_pred", "score") == [("und", 0)] * 2
+    assert tuples(keep_identified(docs, untrained)) == [(1, "word")]
 
 
 def test_held_out_sample_documents_are_identified(spark, medium_dir):

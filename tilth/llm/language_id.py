@@ -101,7 +101,12 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, whose language is determined with a score of ``min_score`` or more."""
+    """The rows, unchanged, whose language is determined with a score of ``min_score`` or more.
+
+    A model that learned nothing has no grounds to reject any text that has a letter.
+    """
+    if not model.languages:
+        return docs.where(text_column().rlike(r"\p{L}"))
     judged = with_language(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
     return judged.where(accepted).select("row.*")

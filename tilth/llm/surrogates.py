@@ -56,7 +56,8 @@ def replace_personal_data(docs: DataFrame, key: bytes, max_attempts: int = 8) ->
     edits = lookup(mentions, surrogates, ["kind", "entity"]).groupBy("row")
     edits = edits.agg(F.sort_array(F.collect_list(edit)).alias("edits"))
     pieces = F.zip_with("gaps", "edits.text", lambda gap, new: F.concat_ws("", gap, new))
-    rewritten = flagged.join(edits, "row").select(
+    edited = flagged.join(edits, "row", "left").withColumn("edits", F.coalesce("edits", F.array()))
+    rewritten = edited.select(
         *stand_ins,
         F.array_join(pieces, ""),
         F.size("edits"),
