@@ -8,6 +8,8 @@ stored as Parquet in the shared folder and read back, so a lost executor repeats
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.llm.decontamination import drop_contaminated
@@ -18,14 +20,17 @@ from tilth.llm.near_duplicates import drop_near_duplicates
 from tilth.llm.tables import DOMAIN_TARGETS, read_corpus_table, read_domain_labels
 from tilth.llm.tokens import Tokenizer
 from tilth.llm.training_shards import write_training_shards
+from tilth.session import build_session
 from tilth.sources.scratch import materialize, scratch_folder
 
+SHARDS_SETTING = "spark.tilth.shards.dir"
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and keep the texts that are in one.
 
     Null texts, texts without letters and texts mostly in an unknown script go. A row with a null
-    ``lang`` is judged by its text like any other; if no row has one, nothing can be identified.
+    ``lang`` is judged by its text like any other; if no row has one, all texts with letters stay.
     """
     return keep_identified(docs, fit_language_model(docs))
 
@@ -55,7 +60,7 @@ def write_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     The shards go to the folder in the setting ``spark.tilth.shards.dir``, which must be new, or
     else to a scratch folder that lasts as long as the application.
     """
-    folder = spark.conf.get("spark.tilth.shards.dir", None) or scratch_folder(spark, "shards")
+    folder = spark.conf.get(SHARDS_SETTING, None) or scratch_folder(spark, "shards")
     return write_training_shards(docs, folder, Tokenizer())
 
 
@@ -74,3 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="From raw documents to token shards in training order.")
+    parser.add_argument("tables_dir", help="the folder of documents, benchmark and labels")
+    parser.add_argument("shards_dir", help="a new folder for the shards")
+    args = parser.parse_args()
+    index = run(build_session(settings={SHARDS_SETTING: args.shards_dir}), args.tables_dir)
+    print(f"{index.count()} sequences are in {args.shards_dir}")
+
+
+if __name__ == "__main__":
+    main()
