@@ -35,6 +35,9 @@ from tilth.sources.scratch import materialize, scratch_folder
 
 MANIFEST, INDEX = "manifest.json", "index.parquet"
 
+# Ids in transit are compressed to about half. Zstandard's fastest level stops at two thirds.
+_ZSTD_LEVEL = 6
+
 _SPOOLED = "doc_id long, text_key long, spool string, start long, n_tokens long"
 _PARCELS = "shard long, pieces array<struct<place: long, length: long, doc_id: long>>, ids binary"
 _INDEX = (
@@ -119,12 +122,16 @@ def _locate(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
 
 
+def _compressed(ids: np.ndarray) -> bytes:
+    return pa.Codec("zstd", _ZSTD_LEVEL).compress(ids, asbytes=True)
+
+
 def _spool(chunk: pa.RecordBatch, tokenizer: Tokenizer, spools: str) -> pa.Table:
     """Store a chunk's ids under a new name, so that a repeated task harms no earlier file."""
     ids, offsets = tokenizer.encode(chunk["text"])
     (file_system, root), name = _locate(spools), uuid.uuid4().hex
-    with file_system.open_output_stream(f"{root}/{name}", compression="zstd") as stream:
-        stream.write(np.insert(ids, offsets[1:], tokenizer.end_of_text))
+    with file_system.open_output_stream(f"{root}/{name}") as stream:
+        stream.write(_compressed(np.insert(ids, offsets[1:], tokenizer.end_of_text)))
     return pa.table(
         {
             "doc_id": chunk["doc_id"],
@@ -162,7 +169,7 @@ def _parcels(
         {
             "shard": shard[by_shard[starts]],
             "pieces": lists(pieces, np.append(starts, len(shard))),
-            "ids": [pa.compress(bundle, "zstd", asbytes=True) for bundle in bundles],
+            "ids": list(map(_compressed, bundles)),
         }
     )
 
