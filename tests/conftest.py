@@ -12,6 +12,11 @@ from tests.builders import write_raw_tables
 from tests.odd_tables import odd_tables
 from tilth.session import build_session
 
+CLUSTER_LIKE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -44,12 +49,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def cluster_like(configure) -> None:
     """Plan small inputs as large ones would be: over many partitions, with shuffled joins."""
-    configure(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    configure(CLUSTER_LIKE)
 
 
 def _sample_dir(name: str) -> str:

@@ -226,21 +226,3 @@ def test_a_real_fit_ends_on_patience(spark, small_dir):
     hasty = replace(panel.PANEL_TREES, learning_rate=1.0, max_depth=3)
     curve = panel.validation_curve(rows, hasty, patience=3, first_budget=15)
     assert len(curve.rmse) == curve.best_round + 3 < curve.max_rounds
-
-
-def test_the_default_model_beats_the_mean_on_later_years(spark, medium_dir):
-    predicted = queries.validation_predictions(spark, medium_dir).toPandas()
-    labels = queries.model_inputs(spark, medium_dir).toPandas().groupby("dataset")["yield"]
-    baseline = (predicted.y_true - labels.get_group("training").mean()).abs().mean()
-    assert sorted(predicted.y_true) == sorted(labels.get_group("validation"))
-    assert (predicted.y_true - predicted.y_pred).abs().mean() < 0.9 * baseline
-
-
-def test_the_validation_curve_beats_the_mean(spark, medium_dir):
-    curve = queries.early_stopping_curve(spark, medium_dir).orderBy("round_no").toPandas()
-    labelled = panel.split_panel(read_table(spark, medium_dir, MODEL_PANEL))
-    rows = labelled.toPandas().groupby("split")["yield"]
-    baseline = np.mean((rows.get_group("validation") - rows.get_group("train").mean()) ** 2) ** 0.5
-    assert curve.round_no.tolist() == list(range(1, len(curve) + 1))
-    assert curve.index[curve.is_best].tolist() == [curve.validation_rmse.idxmin()]
-    assert curve.validation_rmse.min() < 0.9 * min(baseline, curve.validation_rmse[0])

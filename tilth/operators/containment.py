@@ -20,10 +20,10 @@ def contained_pairs(parts: DataFrame, wholes: DataFrame) -> DataFrame:
     does, cuts a piece of each length, and looks for exactly that piece among the parts. The
     work for one whole thus does not grow with the number of parts that resemble each other.
     """
-    parts = parts.select("part", F.length("part").alias("length")).where(F.col("part") != "")
-    is_short = F.col("length") < ANCHOR_WIDTH
-    anchors = parts.where(~is_short).select(F.left("part", F.lit(ANCHOR_WIDTH)), "length")
-    short_lengths = parts.where(is_short).agg(F.collect_set("length")).scalar()
+    parts = parts.select("part").where(F.col("part") != "")
+    length, width = F.length("part"), F.lit(ANCHOR_WIDTH)
+    by_anchor = parts.where(length >= width).groupBy(F.left("part", width).alias("anchor"))
+    anchors = by_anchor.agg(F.collect_set(length).alias("lengths"))
 
     positions = (
         wholes.select("whole")
@@ -31,8 +31,10 @@ def contained_pairs(parts: DataFrame, wholes: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("whole"))))
     )
-    anchor = {"anchor": F.substr("whole", "start", F.lit(ANCHOR_WIDTH))}
-    long = lookup(positions, anchors.toDF("anchor", "length").distinct(), anchor, "inner")
-    short = positions.withColumn("length", short_lengths).withColumn("length", F.explode("length"))
-    pieces = long.union(short).select(F.substr("whole", "start", "length").alias("part"), "whole")
+    lengths = F.concat(F.sequence(F.lit(1), width - 1), F.coalesce("lengths", F.array()))
+    pieces = (
+        lookup(positions, anchors, {"anchor": F.substr("whole", "start", width)})
+        .withColumn("length", F.explode(lengths))
+        .select(F.substr("whole", "start", "length").alias("part"), "whole")
+    )
     return matching(pieces, parts, ["part"]).distinct()

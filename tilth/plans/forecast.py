@@ -16,6 +16,7 @@ from tilth.plans.gold import read_gold
 from tilth.reporting import report, warn_about
 from tilth.settings import SCENARIO_LABELS
 from tilth.sources.csv_files import read_forecast_csv, write_forecast_csv
+from tilth.sources.scratch import materialize
 from tilth.threads import run_together
 
 DEFAULT_MODEL_TYPES = (BoostedTrees.name,)
@@ -57,4 +58,5 @@ def run_forecast_stage(
 def _publish(run: Run, gold: GoldDatasets, codes: DepartmentCodes) -> None:
     model = YieldModel.fit(gold.labelled(), codes, run.regressor)
     model.save(run.final_model_dir)
-    write_forecast_csv(model.forecast(gold.scenarios), run.model_dir, SCENARIO_LABELS.values())
+    forecasts = materialize(model.forecast(gold.scenarios))
+    write_forecast_csv(forecasts, run.model_dir, SCENARIO_LABELS.values())

@@ -12,6 +12,7 @@ from tilth.schemas import SCENARIOS
 from tilth.settings import SCENARIO_LABELS
 from tilth.sources.csv_files import read_forecast_csv, write_forecast_csv
 from tilth.sources.parquet import read_table
+from tilth.sources.scratch import materialize
 
 
 def score_with_stored_run(
@@ -30,7 +31,7 @@ def score_with_stored_run(
     scenarios, labels = read_table(spark, gold_dir, SCENARIOS), SCENARIO_LABELS.values()
     unscored = unscored_departments(scenarios, model.codes)
     warn_about("scenario departments without a code", unscored, f"{output_dir}/reports")
-    write_forecast_csv(model.forecast(scenarios), output_dir, labels)
+    write_forecast_csv(materialize(model.forecast(scenarios)), output_dir, labels)
     return read_forecast_csv(spark, output_dir, labels).withColumns(
         {"candidate": F.lit(record.run_name), "validation_rmse": F.lit(record.rmse).cast("double")}
     )

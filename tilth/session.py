@@ -20,7 +20,11 @@ _SQL_DEFAULTS = {
     # more than 50 million rows to one task and overflow its partial aggregate.
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "512k",
+    # A split holds thousands of yearly series; beyond 128, Spark sorts it to list their values.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.sql.session.timeZone": "UTC",
+    # One folder per year is listed faster directly than by a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 

@@ -11,6 +11,8 @@ from tilth.settings import DAILY_MEASURES
 from tilth.sources.keyed_table import FIRST_COMMIT, LAST_COMMIT, KeyedTable, Partitioning
 from tilth.sources.scratch import materialize
 
+BUCKETS_SETTING = "spark.tilth.store.buckets"
+
 _MEASURES = list(DAILY_MEASURES.values())
 
 DAILY_TOTALS = Table(
@@ -29,11 +31,13 @@ class DailyClimateStore:
     A mean cannot be updated once rain has been raised to zero, so means and clipping are left
     to reading time. Adding a batch then costs as much as the batch, whatever the table's size.
 
-    Days are partitioned by year and into ``n_buckets`` by scenario and department. Give a new
-    store about one bucket per gigabyte of a year's days; an existing one keeps its number.
+    Days are partitioned by year and into ``n_buckets`` by scenario and department, by default as
+    many as ``spark.tilth.store.buckets`` says. Give a new store about one bucket per gigabyte of a
+    year's days; an existing one keeps its number.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 1) -> None:
+    def __init__(self, spark: SparkSession, folder: str, n_buckets: int | None = None) -> None:
+        n_buckets = n_buckets or int(spark.conf.get(BUCKETS_SETTING, "1"))
         partitioning = Partitioning("year", ["scenario", "nom_dep"], n_buckets)
         self.totals = KeyedTable(
             spark, folder, DAILY_TOTALS, DAY_KEY, additive=True, partitioning=partitioning
