@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from tilth.llm.arrays import lists, offsets_of, opens_run
+from tilth.llm.columns import columns_except
 
 MB = 1 << 20
 
@@ -101,18 +102,6 @@ def with_computed(
     return rows.select(*columns_except(rows, *fields.names), F.inline(F.array(run(*inputs))))
 
 
-def columns_except(rows: DataFrame, *names: str) -> list[Column]:
-    """All columns but the named ones, whatever characters their names hold."""
-    dropped = {name.lower() for name in names}
-    kept = [name for name in rows.columns if name.lower() not in dropped]
-    return [F.col("`" + name.replace("`", "``") + "`") for name in kept]
-
-
-def text_column() -> Column:
-    """The ``text`` column as a string, even where it was stored as untyped nulls."""
-    return F.col("text").cast("string").alias("text")
-
-
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row of lists per ``bucket``: tiny records cost far less to shuffle this way."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import distinct, lists, merge_spans, owners_of, ranges, structs
-from tilth.llm.batches import MB, columns_except, text_column, with_computed
+from tilth.llm.batches import MB, with_computed
+from tilth.llm.columns import columns_except, text_column
 from tilth.llm.fm_index import FMIndex
 from tilth.llm.spans import without_spans
 from tilth.llm.words import ALPHANUMERIC, Words, places_in, split_words

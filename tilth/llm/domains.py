@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import distinct, lists, matrix_rows, owners_of, structs
-from tilth.llm.batches import text_column, with_computed
+from tilth.llm.batches import with_computed
+from tilth.llm.columns import text_column
 from tilth.llm.words import ALPHANUMERIC_OR_SYMBOLS, places_in, split_words
 from tilth.sources.scratch import materialize
 

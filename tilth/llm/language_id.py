@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import from_bytes, offsets_of, owners_of, ranges, row_sums, structs, to_bytes
-from tilth.llm.batches import MB, map_chunks, text_column, with_computed
+from tilth.llm.batches import MB, map_chunks, with_computed
+from tilth.llm.columns import text_column
 from tilth.llm.words import LETTERS, places_in, split_words
 from tilth.operators.joins import with_figures
 from tilth.sources.scratch import materialize

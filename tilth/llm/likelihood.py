@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import lists, row_sums, structs
-from tilth.llm.batches import MB, columns_except, map_chunks, slices, text_column, with_computed
+from tilth.llm.batches import MB, map_chunks, slices, with_computed
+from tilth.llm.columns import columns_except, text_column
 from tilth.llm.lattice import Lattice, PieceTrie, read_pieces
 from tilth.llm.tokens import tokenizer_file
 from tilth.llm.words import NON_SPACE, places_in, split_words

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.batches import text_column
+from tilth.llm.columns import text_column
 from tilth.llm.domains import DomainClassifier, with_memberships
 from tilth.sources.scratch import materialize
 

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import GOLDEN, matrix_rows, mix, row_sums, structs
-from tilth.llm.batches import MB, text_column, with_computed
+from tilth.llm.batches import MB, with_computed
 from tilth.llm.buckets import similar_components
+from tilth.llm.columns import text_column
 from tilth.llm.components import with_roots
 from tilth.llm.darts import dart_signatures
 from tilth.llm.shingles import shingles_of

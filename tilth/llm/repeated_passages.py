@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tilth.llm.anchors import shared_places
 from tilth.llm.arrays import from_bytes, opens_run, owners_of, ranges, runs_of, structs, to_bytes
-from tilth.llm.batches import MB, map_groups, text_column, with_computed
+from tilth.llm.batches import MB, map_groups, with_computed
+from tilth.llm.columns import text_column
 from tilth.llm.induced_sorting import permuted_common_prefixes, suffix_array
 from tilth.llm.spans import without_spans
 from tilth.operators.joins import lookup

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.llm import lookalikes
-from tilth.llm.batches import columns_except, text_column
+from tilth.llm.columns import columns_except, text_column
 from tilth.llm.entities import ALL_GIVEN_NAMES, entity_of, has_mention, kind_of, mention_pattern
 from tilth.operators.joins import lookup
 from tilth.sources.scratch import materialize

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.llm.arrays import lists, opens_run, owners_of, ranges, row_sums, runs_of
-from tilth.llm.batches import MB, map_chunks, map_groups, text_column
+from tilth.llm.batches import MB, map_chunks, map_groups
+from tilth.llm.columns import text_column
 from tilth.llm.feistel import FeistelPermutation
 from tilth.llm.tokens import Tokenizer
 from tilth.operators.ordering import with_running_totals
