@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from functools import partial
+from itertools import accumulate
 from pathlib import Path
 from typing import NamedTuple
 
@@ -101,11 +102,10 @@ def score_documents(
     or empty text is just an end. Repeated rows each get their scores, and columns with these names
     are replaced.
 
-    The ``n_frequent`` commonest words go to every task. Only the others are joined with the table
+    Up to ``n_frequent`` common words go to every task. Only the others are joined with the table
     of counts, which keeps that join small and free of hot keys, and every count exact.
     """
-    short = model.counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = short.orderBy(F.desc("n"), "word").limit(n_frequent).toArrow().combine_chunks()
+    frequent = _frequent_words(model.counts, n_frequent)
     score = partial(_score, pieces=model.pieces, frequent=frequent, n_texts=model.n_texts)
     kept = columns_except(docs, "text", *_RESULTS)
     stand_ins = [f"kept_{n}" for n in range(len(kept))]
@@ -131,6 +131,15 @@ def score_documents(
     return scored.toDF(*docs.select(*kept).columns, *_RESULTS)
 
 
+def _frequent_words(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` of the commonest words. A histogram of the counts spares sorting them."""
+    short = counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
+    level = F.floor(8 * F.log2("n"))
+    sizes = dict(sorted(short.groupBy(level).count().collect(), reverse=True))
+    too_low = [own for own, total in zip(sizes, accumulate(sizes.values())) if total > limit]
+    return short.where(level > max(too_low, default=-1)).toArrow().combine_chunks()
+
+
 def _count_tokens(chunk: pa.RecordBatch) -> pa.Table:
     words = split_words(chunk["text"], NON_SPACE)
     tokens = pa.concat_arrays([words.vocabulary, pa.array([_END], words.vocabulary.type)])
