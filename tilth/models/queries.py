@@ -36,7 +36,7 @@ from tilth.sources.parquet import read_table, read_tables
 from tilth.sources.scratch import materialize, scratch_folder
 
 # A shorter search for the best round; the full one allows 5000 rounds with a patience of 200.
-QUICK_PANEL_TREES = replace(panel.PANEL_TREES, n_trees=200)
+QUICK_PANEL_TREES = replace(panel.PANEL_TREES, n_trees=120)
 QUICK_PATIENCE = 20
 
 
