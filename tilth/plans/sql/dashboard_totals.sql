@@ -12,7 +12,7 @@ WITH reports AS (
     UNION ALL
     SELECT scenario, year, department_geo, yield_pred, first_area * pow(0.985, year - 2014) AS grown, yield_pred * grown
     FROM {projection_dashboard} LEFT JOIN baseline USING (department)
-    WHERE department <> '' AND isfinite(yield_pred)
+    WHERE scenario IN ('scenario_126', 'scenario_245', 'scenario_585') AND department <> '' AND isfinite(yield_pred)
 )
 SELECT series, year, count(*) AS n_rows, coalesce(sum(area), 0) AS total_area,
        coalesce(sum(production), 0) AS total_production,
