@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
@@ -21,6 +21,8 @@ MB = 1 << 20
 # What a row counts for besides its text, so that chunks of tiny texts are bounded too.
 _ROW_BYTES = 16
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * MB
+
 
 def slices(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Cut texts into stretches of at most ``chunk_bytes`` plus one text."""
@@ -54,6 +56,7 @@ def map_chunks(
     chunk_bytes: int = 4 * MB,
 ) -> DataFrame:
     """The rows that ``compute`` makes of each chunk, cast to ``schema``."""
+    _prefer_small_batches(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,13 +83,14 @@ def with_computed(
     compute: Callable[..., pa.StructArray],
     schema: str,
     *inputs: Column | str,
-    chunk_bytes: int = 4 * MB,
+    chunk_bytes: int = 2 * MB,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names, without a shuffle.
 
     ``compute`` gets the inputs in chunks sized by the first, a text, and returns a struct per
     row. The other columns never leave the JVM.
     """
+    _prefer_small_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_type(fields)
 
@@ -115,3 +119,9 @@ def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
 def unpack(packed: pa.Table, *names: str) -> list[np.ndarray]:
     """The flat values of list columns."""
     return [pc.list_flatten(packed[name]).to_numpy() for name in names]
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's 64 MB batches, which a task holds several times over, unless a size is set."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)

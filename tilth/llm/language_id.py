@@ -98,7 +98,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     text = F.make_valid_utf8(text_column())
     identify = partial(_identify, model=model)
-    return with_computed(docs, identify, "lang_pred string, score double", text, chunk_bytes=2 * MB)
+    return with_computed(docs, identify, "lang_pred string, score double", text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
