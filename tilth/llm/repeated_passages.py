@@ -30,6 +30,8 @@ from tilth.llm.spans import without_spans
 from tilth.operators.joins import lookup
 from tilth.sources.scratch import materialize
 
+# What a place counts for besides its text, so that short ones do not crowd a shard with rows.
+_PLACE_BYTES = 128
 _NO_DOCUMENT = np.iinfo(np.int64).max
 _FINDINGS = "doc_id long, text_key long, start long, end long, unsettled binary"
 _RESULT = "n_bytes long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"
@@ -70,8 +72,9 @@ def remove_repeated_passages(
 
 def _with_shards(places: DataFrame, shard_bytes: int) -> DataFrame:
     """Add ``shard``, and ``split_home`` where a home needs several shards of its own."""
-    n_shards = (places.agg(F.sum("length")).first()[0] or 0) // shard_bytes + 1
-    parts = places.groupBy("home").agg(F.ceil(F.sum("length") / shard_bytes).alias("n_parts"))
+    load = F.sum(F.col("length") + _PLACE_BYTES)
+    n_shards = (places.agg(load).first()[0] or 0) // shard_bytes + 1
+    parts = places.groupBy("home").agg(F.ceil(load / shard_bytes).alias("n_parts"))
     part = F.pmod(F.xxhash64("doc_id", "start"), F.col("n_parts"))
     return lookup(places, materialize(parts.where("n_parts > 1")), ["home"]).select(
         "doc_id",
