@@ -57,8 +57,8 @@ def test_orders_are_unrelated_to_the_input_and_to_each_other():
 
 def test_shards_hold_all_tokens_in_keyed_order(spark, tokenizer, plain, tmp_path, cluster_like):
     rng, layout = random.Random(13), ShardLayout(64, 100, "seven")
-    rows = [(None, "first"), (0, "é" * 20_000), (1, None), (2, ""), (3, "twice"), (3, "twice")]
-    rows += [(n, prose(rng, rng.randint(1, 90), "de")) for n in range(4, 60)]
+    rows = [(None, "first"), (0, "é" * 20_000), (1, None), (2, ""), (3, "twice")]
+    rows += [(n, prose(rng, rng.randint(1, 90), "de")) for n in range(4, 60)] + [(3, "twice")]
     docs = with_clashing_columns(documents(spark, rows), "n_tokens", "end", "spool")
     index = write_training_shards(docs, f"{tmp_path}/a b", tokenizer, layout).toPandas()
     index, stored = index.sort_values("slot"), np.stack(list(read_sequences(f"{tmp_path}/a b")))
@@ -78,6 +78,15 @@ def test_shards_hold_all_tokens_in_keyed_order(spark, tokenizer, plain, tmp_path
     assert np.array_equal(np.stack(list(read_sequences(f"{tmp_path}/again"))), stored)
 
 
+def test_copies_follow_in_passes_and_share_no_sequence(spark, tokenizer, tmp_path, cluster_like):
+    passes = [[None, *range(12)], [None, *range(0, 12, 2)], [*range(0, 12, 2)]]
+    rows = [(doc_id, "a") for ids in passes for doc_id in ids]
+    index = write_training_shards(documents(spark, rows), str(tmp_path), tokenizer, ShardLayout(8))
+    sequences = [ids for _, ids in tuples(index, "sequence_no", "doc_ids")]
+    assert sum(sequences, []) == sum(passes, [])
+    assert all(len(set(ids)) == len(ids) for ids in sequences)
+
+
 def test_an_empty_table_gives_no_shard_and_a_used_folder_is_refused(spark, tokenizer, tmp_path):
     assert tuples(write_training_shards(documents(spark, []), str(tmp_path), tokenizer)) == []
     assert list(read_sequences(str(tmp_path))) == []

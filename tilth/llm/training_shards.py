@@ -1,9 +1,11 @@
 """Token sequences stored in the order in which they will be trained on.
 
 Documents are joined in the order of their ids, each followed by the end-of-text id, and cut into
-sequences of one length. A keyed Feistel permutation gives every sequence a global slot. Each range
-of slots is one binary file of fixed stride, so a trainer reads straight through, and resumes from
-any step with one seek. The bytes depend on the documents and the layout, not on the cluster.
+sequences of one length. Second copies follow all first ones, and so on, since a document that met
+its own copy within a sequence would teach a model to repeat itself. A keyed Feistel permutation
+gives every sequence a global slot. Each range of slots is one binary file of fixed stride, so a
+trainer reads straight through, and resumes from any step with one seek. The bytes depend on the
+documents and the layout, not on the cluster.
 
 Text is tokenised once and the ids are spooled to the shared folder. Only their counts are sorted;
 the ids themselves move once, straight to their shard.
@@ -30,7 +32,8 @@ from tilth.llm.batches import MB, map_chunks, map_groups
 from tilth.llm.columns import text_column
 from tilth.llm.feistel import FeistelPermutation
 from tilth.llm.tokens import Tokenizer
-from tilth.operators.ordering import with_running_totals
+from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.ordering import with_row_numbers, with_running_totals
 from tilth.sources.files import list_names, qualified, write_json
 from tilth.sources.scratch import materialize, scratch_folder
 
@@ -39,6 +42,7 @@ MANIFEST, INDEX = "manifest.json", "index.parquet"
 # Ids in transit are compressed to about half. Zstandard's fastest level stops at two thirds.
 _ZSTD_LEVEL = 6
 
+_DOCUMENT = ["doc_id", "text_key"]
 _SPOOLED = "doc_id long, text_key long, spool string, start long, n_tokens long"
 _PARCELS = "shard long, pieces array<struct<place: long, length: long, doc_id: long>>, ids binary"
 _INDEX = (
@@ -70,8 +74,9 @@ def write_training_shards(
     it and the ``xxh64`` of its bytes. Only the last sequence is padded, with end-of-text ids.
 
     Null and empty texts add nothing; long ones run on through many sequences. Repeated rows are
-    each written. Rows without an id come first, and those of one id in the order of a hash of
-    their text. Other columns are ignored. An empty table gives a manifest and no shard.
+    each written, in successive passes over the ids. Rows without an id come first, and those of
+    one id in the order of a hash of their text. Other columns are ignored. An empty table gives a
+    manifest and no shard.
     """
     spark = docs.sparkSession
     if list_names(spark, folder):
@@ -84,8 +89,9 @@ def write_training_shards(
     n_tokens = spooled.agg(F.sum("n_tokens")).first()[0] or 0
     order = FeistelPermutation(-(-n_tokens // layout.sequence_length), layout.key)
 
-    in_stream = ["doc_id", "text_key", "spool", "start"]
-    placed = with_running_totals(spooled, {"end": F.col("n_tokens")}, in_stream)
+    lengths = {"end": F.col("n_tokens")}
+    placed = with_running_totals(_with_copy_numbers(spooled), lengths, ["copy", *_DOCUMENT])
+    placed = placed.drop("copy", "text_key")
     plan = {"layout": layout, "order": order, "dtype": tokenizer.dtype}
     parcels = map_groups(placed, ["spool"], partial(_parcels, spools=spools, **plan), _PARCELS)
     target = qualified(spark, folder)
@@ -144,6 +150,18 @@ def _spool(chunk: pa.RecordBatch, tokenizer: Tokenizer, spools: str) -> pa.Table
     )
 
 
+def _with_copy_numbers(spooled: DataFrame) -> DataFrame:
+    """Number each document's rows from 1 as ``copy``. Only the repeated ones are sorted for it."""
+    repeated = materialize(spooled.groupBy(*_DOCUMENT).count().where("count > 1").drop("count"))
+    firsts, n_repeated = spooled.withColumn("copy", F.lit(1)), repeated.count()
+    if not n_repeated:
+        return firsts
+    repeated = broadcast_if_small(repeated, n_repeated)
+    copies = lookup(spooled, repeated, _DOCUMENT, "left_semi", match_nulls=True)
+    copies = with_row_numbers(copies, "copy", ["spool", "start"], _DOCUMENT)
+    return lookup(firsts, repeated, _DOCUMENT, "left_anti", match_nulls=True).unionByName(copies)
+
+
 def _parcels(
     docs: pa.Table, spools: str, layout: ShardLayout, order: FeistelPermutation, dtype: np.dtype
 ) -> pa.Table:
