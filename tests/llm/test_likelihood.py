@@ -2,6 +2,7 @@
 
 import math
 import random
+import struct
 from collections import Counter
 
 import numpy as np
@@ -48,6 +49,24 @@ def test_the_recursions_sum_over_all_segmentations(prior):
     np.testing.assert_allclose(counts, list(expected.values()))
 
 
+def stored_piece(text, score, kind=1):
+    """One entry of a SentencePiece file. Kind 1 is ordinary, 2 unknown and 4 added by hand."""
+    name = text.replace(" ", "\N{LOWER ONE EIGHTH BLOCK}").encode()
+    fields = bytes([0x0A, len(name)]) + name + struct.pack("<BfBB", 0x15, score, 0x18, kind)
+    return bytes([0x0A, len(fields)]) + fields
+
+
+def test_the_scores_of_a_unigram_vocabulary_weigh_the_segmentations(tmp_path):
+    shares = {" a": 0.4, "b": 0.3, " ab": 0.2, " ": 0.06, "a": 0.04, "z": 1e-9}
+    entries = [stored_piece("<unk>", 0, kind=2), stored_piece("<mask>", 0, kind=4)]
+    entries += [stored_piece(piece, math.log(share)) for piece, share in shares.items()]
+    (tmp_path / "unigram.model").write_bytes(b"".join(entries))
+    pieces = read_pieces(tmp_path / "unigram.model")
+    lattice = Lattice(pa.array([b"ab"]), PieceTrie(list(pieces)))
+    (found,) = np.exp(lattice.log_marginals(np.log(list(pieces.values()))))
+    assert found == pytest.approx(0.2 + 0.4 * 0.3 + 0.06 * 0.04 * 0.3, rel=1e-5)
+
+
 def tokens_of(text):
     return [*(text or "").encode().lower().split(), None]
 

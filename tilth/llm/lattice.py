@@ -21,14 +21,17 @@ def read_pieces(path: str | Path) -> dict[bytes, float]:
 
     A space opens a word. The scores of a unigram model are log probabilities. Those of a BPE model
     are whole numbers that only rank the pieces, and become probabilities by Zipf's law. Every
-    single byte is a piece, at the least probability if need be, so that any text can be cut.
+    single byte is a piece, at the least probability if need be, so that any text can be cut. So
+    is a symbol added to a unigram model by hand, whose score of 0 is only a placeholder.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=str(path))
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ids = [n for n in range(model.vocab_size()) if not any(test(n) for test in special)]
     scores = np.array([model.get_score(n) for n in ids])
-    ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
-    masses = 1 / ranks if (scores == scores.round()).all() else np.exp(scores)
+    if (scores == scores.round()).all():
+        masses = 1 / (np.argsort(np.argsort(-scores, kind="stable")) + 1)
+    else:
+        masses = np.exp(np.where(scores < 0, scores, scores.min()))
     pieces = Counter({bytes([byte]): masses.min() for byte in range(256)})
     for n, mass in zip(ids, masses):
         piece = model.id_to_piece(n).replace("\N{LOWER ONE EIGHTH BLOCK}", " ").encode()
