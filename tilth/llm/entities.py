@@ -1,8 +1,8 @@
 """Expressions that find personal data in text and say which entity each mention stands for.
 
 Structured values are found by their shape. A person is found by a title or a known given name
-before a capitalised word; the words of that name are then also found on their own in the same
-text. Names with neither cue, and names in scripts without capitals, are not found.
+before a capitalised word; the words of that name, and all known given names, are then also found on
+their own in the same text. Names with neither cue, and in scripts without capitals, are not found.
 """
 
 from __future__ import annotations
@@ -58,11 +58,16 @@ def has_mention(text: Column) -> Column:
 
 
 def mention_pattern(text: Column) -> Column:
-    """The pattern of all mentions in a text: structured values, and the words of its names."""
+    """The pattern of all mentions in a text: structured values, and the words of its names.
+
+    A text with a name has every known given name replaced. One that stayed could be the surrogate
+    of another, and two people would become one.
+    """
     people = F.regexp_extract_all(text, F.lit(_WORD_START + _PERSON), 0)
     words = F.flatten(F.transform(people, lambda person: F.split(person, r"\.? |-")))
     words = F.array_join(F.array_except(words, F.lit(TITLES)), "|")
-    names = F.concat(F.lit("|(?:"), words, F.lit("|"), F.upper(words), F.lit(f"){_WORD_END}"))
+    known = F.lit(f"|{_GIVEN}|{_GIVEN.upper()}){_WORD_END}")
+    names = F.concat(F.lit(r"|(?=\p{Lu})(?:"), words, F.lit("|"), F.upper(words), known)
     opening = F.lit(f"{_WORD_START}(?:{_STRUCTURED}")
     return F.concat_ws("", opening, F.when(words != "", names), F.lit(")"))
 
