@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.catalog import named_queries
 from tilth.features.yearly import climate_features
+from tilth.operators.joins import split_by_key_filter
 from tilth.operators.ordering import top_rows
 from tilth.schemas import CLIMATE_READINGS, conform
 from tilth.sources import parquet
@@ -35,6 +36,15 @@ def test_top_lists_are_cut_in_every_task_before_the_shuffle(spark, small_dir, pl
     assert "TakeOrderedAndProject" in plan_of(top_rows(spark.range(99), 20, [F.desc("id")]))
 
 
+def test_a_key_filter_misses_no_key_and_shuffles_no_row(spark, plan_of, cluster_like):
+    rows, changed = spark.range(100_000), spark.range(0, 100_000, 50)
+    suspect, unchanged = split_by_key_filter(rows, changed, ["id"], n_words=1000)
+    assert re.search(r"BroadcastHashJoin.*LeftAnti.*\n\W+Range.*step=1,", plan_of(unchanged))
+    passed, others = ({row.id for row in part.collect()} for part in (suspect, unchanged))
+    assert passed ^ others == set(range(100_000))
+    assert set(range(0, 100_000, 50)) <= passed and len(passed) < 2000 + 98_000 / 300
+
+
 @pytest.mark.parametrize(
     "name",
     ["dry_runs", "dry_spells", "gold_features", "yearly_distribution", "target_correlations"],

@@ -177,10 +177,10 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch.checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize("max_broadcast_keys", [0, 100])
+@pytest.mark.parametrize("filter_words", [1, 100])
 @pytest.mark.parametrize(("additive", "expected"), [(False, [1, None, 30]), (True, [1, 22, 30])])
-def test_merges_insert_and_update_once(spark, tmp_path, additive, expected, max_broadcast_keys):
-    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive, 16, max_broadcast_keys)
+def test_merges_insert_and_update_once(spark, tmp_path, additive, expected, filter_words):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive, 16, filter_words)
     assert table.read().count() == 0
     assert table.merge(frame(spark, COUNTS, [("a", 1), ("b", 2)]), "first")
     assert table.merge(frame(spark, COUNTS, [("b", 20), ("c", 30)]), "second")
@@ -189,6 +189,14 @@ def test_merges_insert_and_update_once(spark, tmp_path, additive, expected, max_
     assert tuples(table.read()) == list(zip("abc", expected, [1, 1, 2], [1, 3, 2]))
 
 
+def test_a_saturated_key_filter_changes_no_row(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive=True, filter_words=1)
+    table.merge(frame(spark, COUNTS, [(f"{n:03}", n or None) for n in range(600)]), "base")
+    table.merge(frame(spark, COUNTS, [(f"{n:03}", 1) for n in range(300, 600)]), "late")
+    expected = [(f"{n:03}", n + n // 300 or None, 1, 1 + n // 300) for n in range(600)]
+    assert tuples(table.read()) == expected
+
+
 def test_compaction_bounds_the_files_read_and_remembers_labels(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["name"], additive=True, max_pending=2)
     for number in [0, 1, 2, 3, 4, 0]:

@@ -13,6 +13,7 @@ tables are measured before the join is planned.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ JoinKeys = Sequence[str] | Mapping[str, Column | str]
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_LISTED_VALUES = 1_000
+FILTER_WORDS = 1 << 21
 
 
 class DuplicateKeyError(ValueError):
@@ -65,6 +67,24 @@ def not_matching(rows: DataFrame, other: DataFrame, on: JoinKeys) -> DataFrame:
     return lookup(rows, other.select(*on).distinct(), on, "left_anti")
 
 
+def split_by_key_filter(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], n_words: int = FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key surely does not.
+
+    Each key sets three bits in a Bloom filter of at most ``n_words`` 64-bit words. That can be
+    broadcast however many keys there are, so ``rows`` is never shuffled. At two keys per word,
+    about one absent key in 500 passes the filter; at twenty, one in four.
+    """
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = [F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, place) for place in places])
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(n_words))
+    words = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
+
+
 def with_membership(rows: DataFrame, flag: str, other: DataFrame, on: JoinKeys) -> DataFrame:
     """Add a boolean column that says whether the row's key occurs in ``other``."""
     members = other.select(*on).distinct().withColumn(flag, F.lit(True))
