@@ -82,3 +82,10 @@ def test_copies_keep_their_weight_in_a_tree_that_ends_early(spark):
 def test_the_curve_finds_one_department_among_tens_of_thousands(wide_panel):
     curve = panel.validation_curve(wide_panel, BoostedTrees(n_trees=30), patience=2)
     assert curve.rmse == [0, 0, 0]
+
+
+def test_a_model_of_tens_of_thousands_of_departments_is_refitted_and_stored(wide_panel, tmp_path):
+    panel.PanelModel.fit(wide_panel, BoostedTrees(n_trees=30), patience=1).save(str(tmp_path))
+    stored = panel.PanelModel.load(wide_panel.sparkSession, str(tmp_path))
+    predicted = stored.predict(wide_panel).groupBy("yield", "y_pred").count()
+    assert tuples(predicted) == [(0, 0, 209_993), (9, 9, 7)]
