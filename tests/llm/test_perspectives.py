@@ -62,3 +62,18 @@ def test_a_long_dialogue_is_cut_between_messages_without_loss(spark, tokenizer,
     parts = [cut[key].text for key in sorted(cut) if key[::2] == (1, "a")]
     assert len(parts) > 10 and "".join(parts) == whole[1, 0, "a"].text
     assert cut[2, 0, "a"] == whole[2, 0, "a"]
+
+
+@pytest.mark.parametrize("conv_id", [1, None])
+def test_a_sample_holds_its_whole_dialogue_at_any_size(spark, tokenizer, conv_id):
+    turns = [(conv_id, n, "ab"[n % 2], f"é {n} " + "word " * 4000) for n in range(1, 70)]
+    turns += [(conv_id, 0, "c", "only at the start 🌾"), (2, 0, "a", "short"), turns[-1]]
+    found = samples(spark, tokenizer, turns)
+    assert set(found) == {(2, 0, "a"), *((conv_id, 0, who) for who in "abc")}
+    assert found == samples(spark, tokenizer, turns, part_bytes=1 << 30)
+
+
+def test_a_participant_gets_the_parts_in_which_they_are_silent(spark, tokenizer):
+    turns = [(1, n, "a" if n < 60 else "b", f"message {n}") for n in range(61)]
+    whole, cut = samples(spark, tokenizer, turns), samples(spark, tokenizer, turns, part_bytes=1000)
+    assert "".join(cut[key].text for key in sorted(cut) if key[2] == "b") == whole[1, 0, "b"].text

@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tilth.llm.batches import MB
 from tilth.llm.columns import text_column
 from tilth.llm.tokens import Tokenizer
-from tilth.operators.joins import broadcast_if_small, lookup
+from tilth.operators.joins import broadcast_if_small, lookup, with_figures
 from tilth.operators.ordering import with_running_totals
 from tilth.sources.scratch import materialize
 
@@ -32,6 +32,9 @@ MESSAGE_START, MESSAGE_END = "<|im_start|>", "<|im_end|>"
 
 # What a message counts for besides its text, so that a part of empty messages is bounded too.
 _MESSAGE_BYTES = 64
+# The most of one dialogue that a task renders at once. No result depends on it.
+_PIECE_BYTES = MB
+_ORDER = ["unplaced", "turn", "speaker", "text"]
 _SAMPLES = (
     "part long, perspective string, n_messages int, text string, "
     "loss_spans array<struct<start: int, end: int>>, input_ids array<int>, loss_mask array<boolean>"
@@ -39,7 +42,7 @@ _SAMPLES = (
 
 
 def rotate_perspectives(
-    turns: DataFrame, tokenizer: Tokenizer, speaker: str = "role", part_bytes: int = MB
+    turns: DataFrame, tokenizer: Tokenizer, speaker: str = "role", part_bytes: int | None = None
 ) -> DataFrame:
     """Render rows of (conv_id, turn, ``speaker``, text) once for every participant.
 
@@ -48,11 +51,12 @@ def rotate_perspectives(
     ``loss_mask``. The loss covers the participant's texts and their end markers. The markers have
     ids of their own, so a message cannot forge one.
 
-    A dialogue of over ``part_bytes`` is cut between messages into parts, numbered from 0, and each
-    is rendered for those who speak in it. No message is dropped or shortened. Messages follow
-    ``turn``, nulls last and ties by speaker and text; repeated rows are each shown. A null text is
-    empty. A null speaker is shown as the user ``unknown`` and has no sample, like ``system``. Rows
-    without a ``conv_id`` form one dialogue. Other columns are ignored.
+    A sample holds its whole dialogue, however long, as part 0. Only if ``part_bytes`` is given, it
+    is cut between messages into parts of about that size, which put together are the whole sample:
+    a participant also gets those in which they are silent. Messages follow ``turn``, nulls last and
+    ties by speaker and text; repeated rows are each shown. A null text is empty. A null speaker is
+    shown as the user ``unknown`` and has no sample, like ``system``. Rows without a ``conv_id``
+    form one dialogue. Other columns are ignored.
     """
     rows = turns.select(
         "conv_id",
@@ -61,33 +65,74 @@ def rotate_perspectives(
         F.col(speaker).cast("string").alias("speaker"),
         F.coalesce(F.make_valid_utf8(text_column()), F.lit("")).alias("text"),
     ).withColumn("size", F.octet_length("text") + _MESSAGE_BYTES)
-    order = ["unplaced", "turn", "speaker", "text"]
-    messages = F.sort_array(F.collect_list(F.struct(*order)))
-    dialogues = (
-        _with_parts(rows, order, part_bytes)
-        .groupBy("conv_id", "part")
+    short, long = _split_by_size(rows, part_bytes or _PIECE_BYTES)
+    whole = _gather(short.withColumn("part", F.lit(0).cast("long")))
+    samples = _samples(whole.withColumn("participants", F.array_distinct("speaker")), tokenizer)
+    if long is None:
+        return samples
+    participants = long.groupBy("conv_id").agg(F.collect_set("speaker").alias("participants"))
+    parts = _gather(_with_parts(long, part_bytes or _PIECE_BYTES))
+    rendered = _samples(with_figures(parts, participants, ["conv_id"]), tokenizer)
+    return samples.unionByName(rendered if part_bytes else _put_together(rendered))
+
+
+def _split_by_size(rows: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
+    """The messages of the dialogues of up to ``limit`` bytes, and those of the others, if any."""
+    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
+    long = materialize(sizes.where(F.col("size") > limit).select("conv_id"))
+    n_long = long.count()
+    if not n_long:
+        return rows, None
+    long = broadcast_if_small(long, n_long)
+    messages = lookup(rows, long, ["conv_id"], "left_semi", match_nulls=True)
+    messages = materialize(messages.withColumn("copy", F.monotonically_increasing_id()))
+    return lookup(rows, long, ["conv_id"], "left_anti", match_nulls=True), messages
+
+
+def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part``. The messages are sorted for it in ranges that spread over tasks."""
+    placed = with_running_totals(rows, {"end": F.col("size")}, [*_ORDER, "copy"], ["conv_id"])
+    return placed.withColumn("part", F.floor((F.col("end") - F.col("size")) / part_bytes))
+
+
+def _gather(rows: DataFrame) -> DataFrame:
+    messages = F.sort_array(F.collect_list(F.struct(*_ORDER)))
+    return (
+        rows.groupBy("conv_id", "part")
         .agg(messages.alias("messages"), F.sum("size").alias("size"))
         .select("conv_id", "part", "size", "messages.speaker", "messages.text")
     )
+
+
+def _samples(dialogues: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     schema = StructType([dialogues.schema["conv_id"], *StructType.fromDDL(_SAMPLES)])
     render = partial(_render_all, tokenizer=tokenizer, layout=to_arrow_schema(schema))
     return dialogues.mapInArrow(render, schema)
 
 
-def _with_parts(rows: DataFrame, order: list[str], part_bytes: int) -> DataFrame:
-    """Add ``part``. Only long dialogues are sorted for it, in ranges that spread over tasks."""
-    sizes = rows.groupBy("conv_id").agg(F.sum("size").alias("size"))
-    long = materialize(sizes.where(F.col("size") > part_bytes).select("conv_id"))
-    whole, n_long = rows.withColumn("part", F.lit(0).cast("long")), long.count()
-    if not n_long:
-        return whole
-    long = broadcast_if_small(long, n_long)
-    cut = lookup(rows, long, ["conv_id"], "left_semi", match_nulls=True)
-    cut = materialize(cut.withColumn("copy", F.monotonically_increasing_id()))
-    cut = with_running_totals(cut, {"end": F.col("size")}, [*order, "copy"], ["conv_id"])
-    cut = cut.withColumn("part", F.floor((F.col("end") - F.col("size")) / part_bytes))
-    whole = lookup(whole, long, ["conv_id"], "left_anti", match_nulls=True)
-    return whole.unionByName(cut.drop("copy", "end"))
+def _put_together(parts: DataFrame) -> DataFrame:
+    """The whole samples whose rendered ``parts`` these are."""
+    key, length = ["conv_id", "perspective"], F.length("text")
+    before = F.sum(length).over(Window.partitionBy(*key).orderBy("part")) - length
+
+    def shifted(span: Column) -> Column:
+        return F.struct(*[(span[end] + F.col("before")).alias(end) for end in ("start", "end")])
+
+    piece = F.struct("part", "text", "loss_spans", "input_ids", "loss_mask")
+    lists = ["loss_spans", "input_ids", "loss_mask"]
+    return (
+        parts.withColumn("before", before.cast("int"))
+        .withColumn("loss_spans", F.transform("loss_spans", shifted))
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("n_messages").alias("n"))
+        .select(
+            *key,
+            F.lit(0).cast("long").alias("part"),
+            F.col("n").cast("int").alias("n_messages"),
+            F.array_join("pieces.text", "").alias("text"),
+            *[F.flatten(f"pieces.{name}").alias(name) for name in lists],
+        )
+    )
 
 
 def _render_all(
@@ -121,7 +166,7 @@ def _render(dialogues: list[dict], tokenizer: Tokenizer) -> Iterator[dict]:
     ids, offsets = tokenizer.encode(pa.array(texts, pa.large_string()))
     ids_of = dict(zip(texts, np.split(ids, offsets[1:-1])))
     for dialogue in dialogues:
-        for perspective in sorted(set(dialogue["speaker"]) - {None, SYSTEM}):
+        for perspective in sorted(set(dialogue["participants"]) - {None, SYSTEM}):
             yield _sample(dialogue, perspective, ids_of, tokenizer)
 
 
