@@ -91,3 +91,9 @@ def test_years_that_pass_a_saturated_filter_wrongly_are_left_out(spark, tmp_path
     store, chosen = crowded_store(spark, tmp_path, readings, 1), "int(nom_dep) % 2 = 0"
     expected = tuples(daily_climate(readings.where(chosen)))
     assert tuples(store.days_in(readings.where(chosen))) == expected
+
+
+def test_large_batches_are_read_without_shuffling_their_days(spark, tmp_path, readings, shuffled):
+    store = crowded_store(spark, tmp_path, readings, 1000)
+    days, n_rows = shuffled(lambda: tuples(store.days()))
+    assert days == tuples(daily_climate(readings)) and n_rows < 60
