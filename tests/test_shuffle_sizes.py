@@ -97,3 +97,14 @@ def test_large_batches_are_read_without_shuffling_their_days(spark, tmp_path, re
     store = crowded_store(spark, tmp_path, readings, 1000)
     days, n_rows = shuffled(lambda: tuples(store.days()))
     assert days == tuples(daily_climate(readings)) and n_rows < 60
+
+
+def test_duplicate_readings_are_counted_by_series(spark, raw_dir, shuffled):
+    figures, n_rows = shuffled(lambda: tuples(table_overview(spark, raw_dir)))
+    assert figures[0] == ("climate_readings", N_DAYS, 7, 0, 0, 0) and n_rows < N_DAYS / 10
+
+
+def test_duplicates_are_exact_in_a_series_too_large_for_one_task(spark):
+    values = "array(0D, -0D, NULL, double('NaN'), id % 1000)[id % 5] AS x"
+    rows = spark.range(400_000).selectExpr("string(NULL) AS name", values)
+    assert only_row(overview(rows, ["x"], ["name"])) == only_row(overview(rows, ["x"]))

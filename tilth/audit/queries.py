@@ -12,7 +12,7 @@ from tilth.operators import profiles
 from tilth.operators.joins import with_figures
 from tilth.operators.tables import union_tagged
 from tilth.reporting import report
-from tilth.schemas import CLIMATE_READINGS, HARVEST_MEASURES, HARVESTS
+from tilth.schemas import CLIMATE_READINGS, HARVEST_MEASURES, HARVESTS, SERIES_KEY
 from tilth.sources.parquet import read_table, read_tables
 from tilth.sources.scratch import materialize
 
@@ -28,7 +28,8 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     harvests = harvests.drop("row_no")
     report("type", _per_table(profiles.column_types(harvests), profiles.column_types(readings)))
     return _per_table(
-        profiles.overview(harvests, HARVEST_MEASURES), profiles.overview(readings, ["value"])
+        profiles.overview(harvests, HARVEST_MEASURES),
+        profiles.overview(readings, ["value"], [*SERIES_KEY, "metric"]),
     )
 
 
