@@ -108,3 +108,12 @@ def test_duplicates_are_exact_in_a_series_too_large_for_one_task(spark):
     values = "array(0D, -0D, NULL, double('NaN'), id % 1000)[id % 5] AS x"
     rows = spark.range(400_000).selectExpr("string(NULL) AS name", values)
     assert only_row(overview(rows, ["x"], ["name"])) == only_row(overview(rows, ["x"]))
+
+
+def test_a_feature_store_shuffles_series_and_not_days(spark, tmp_path, readings, shuffled):
+    store, late = FeatureStore(spark, str(tmp_path)), F.dayofyear("time") == 300
+    _, n_rows = shuffled(
+        lambda: (store.start(readings.where(~late)), store.refresh(readings.where(late), "late"))
+    )
+    expected = tuples(climate_features(daily_climate(readings)))
+    assert tuples(store.features().drop("refreshed")) == expected and n_rows < N_DAYS / 10
