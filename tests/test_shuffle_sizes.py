@@ -117,3 +117,10 @@ def test_a_feature_store_shuffles_series_and_not_days(spark, tmp_path, readings,
     )
     expected = tuples(climate_features(daily_climate(readings)))
     assert tuples(store.features().drop("refreshed")) == expected and n_rows < N_DAYS / 10
+
+
+def test_the_first_two_stages_shuffle_series_and_not_days(spark, raw_dir, tmp_path, shuffled):
+    harvests = read_table(spark, raw_dir, HARVESTS).withColumnRenamed("row_no", "")
+    write_csv(harvests, raw_dir, HARVESTS.name, ";")
+    stages, n_rows = shuffled(lambda: FullRun(raw_dir, str(tmp_path)).run(spark, last_stage=2))
+    assert stages == [1, 2] and n_rows < N_DAYS / 10

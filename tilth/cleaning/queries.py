@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.cleaning.climate import daily_climate, incomplete_departments
+from tilth.cleaning.climate import daily_climate, incomplete_departments, store_daily_climate
 from tilth.cleaning.harvests import clean_yields
-from tilth.schemas import CLIMATE_READINGS, HARVESTS, SILVER_CLIMATE, SILVER_YIELD
+from tilth.schemas import CLIMATE_READINGS, HARVESTS, SILVER_YIELD
 from tilth.sources.parquet import read_table, read_tables, write_table
 from tilth.sources.scratch import scratch_folder
 
@@ -19,8 +19,8 @@ def silver_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean wide climate row per scenario, department and day."""
-    daily = daily_climate(read_table(spark, data_dir, CLIMATE_READINGS))
-    return write_table(daily, scratch_folder(spark, "silver"), SILVER_CLIMATE)
+    readings = read_table(spark, data_dir, CLIMATE_READINGS)
+    return store_daily_climate(readings, scratch_folder(spark, "silver"))
 
 
 def missing_metric_departments(spark: SparkSession, data_dir: str) -> DataFrame:

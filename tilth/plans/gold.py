@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tilth.features.datasets import GoldDatasets, label_features, split_datasets
 from tilth.features.yearly import climate_features
+from tilth.operators.packing import short_rows
 from tilth.schemas import (
     GOLD_FEATURES,
     SCENARIOS,
@@ -40,7 +41,8 @@ def store_gold(
     last_training_year: int = LAST_TRAINING_YEAR,
 ) -> GoldDatasets:
     """Store the features, and cut the other three tables from that stored copy."""
-    features = write_table(features, gold_dir, GOLD_FEATURES)
+    with short_rows(features.sparkSession):
+        features = write_table(features, gold_dir, GOLD_FEATURES)
     gold = split_datasets(label_features(yields, features), features, last_training_year)
     writes = [
         partial(write_table, gold.training, gold_dir, TRAINING),
