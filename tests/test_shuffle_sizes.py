@@ -124,3 +124,8 @@ def test_the_first_two_stages_shuffle_series_and_not_days(spark, raw_dir, tmp_pa
     write_csv(harvests, raw_dir, HARVESTS.name, ";")
     stages, n_rows = shuffled(lambda: FullRun(raw_dir, str(tmp_path)).run(spark, last_stage=2))
     assert stages == [1, 2] and n_rows < N_DAYS / 10
+
+
+def test_the_modelling_tables_shuffle_series_and_not_days(spark, raw_dir, shuffled):
+    n_labelled, n_rows = shuffled(lambda: gold_datasets(spark, raw_dir).count())
+    assert n_labelled == 40 and n_rows < N_DAYS / 10

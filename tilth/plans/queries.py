@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.cleaning.climate import daily_climate
+from tilth.cleaning.climate import store_daily_climate
 from tilth.cleaning.harvests import clean_yields
 from tilth.dashboard.history import baseline_area
 from tilth.dashboard.projection import production_outlook
@@ -19,7 +19,7 @@ from tilth.plans.forecast import run_forecast_stage
 from tilth.plans.gold import run_gold_stage, store_gold
 from tilth.plans.handover import reconcile_handover
 from tilth.plans.scoring import score_with_stored_run
-from tilth.schemas import CLIMATE_READINGS, FORECASTS, HARVESTS, SILVER_CLIMATE, SILVER_YIELD
+from tilth.schemas import CLIMATE_READINGS, FORECASTS, HARVESTS, SILVER_YIELD
 from tilth.settings import SCENARIO_LABELS
 from tilth.sources.csv_files import write_forecast_csv
 from tilth.sources.parquet import read_table, read_tables, write_table
@@ -35,7 +35,7 @@ def gold_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: write_table(clean_yields(harvests, readings), silver_dir, SILVER_YIELD),
-            lambda: write_table(daily_climate(readings), silver_dir, SILVER_CLIMATE),
+            lambda: store_daily_climate(readings, silver_dir),
         ],
     )
     return run_gold_stage(spark, silver_dir, scratch_folder(spark, "gold")).stacked()
@@ -79,5 +79,5 @@ def forecast_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _gold_from_raw(spark: SparkSession, data_dir: str, gold_dir: str) -> GoldDatasets:
     harvests, readings = read_tables(spark, data_dir, HARVESTS, CLIMATE_READINGS)
-    features = climate_features(materialize(daily_climate(readings)))
+    features = climate_features(store_daily_climate(readings, scratch_folder(spark, "silver")))
     return store_gold(clean_yields(harvests, readings), features, gold_dir)
