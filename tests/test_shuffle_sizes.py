@@ -129,3 +129,10 @@ def test_the_first_two_stages_shuffle_series_and_not_days(spark, raw_dir, tmp_pa
 def test_the_modelling_tables_shuffle_series_and_not_days(spark, raw_dir, shuffled):
     n_labelled, n_rows = shuffled(lambda: gold_datasets(spark, raw_dir).count())
     assert n_labelled == 40 and n_rows < N_DAYS / 10
+
+
+def test_a_store_is_started_with_one_shuffle_of_its_series(spark, tmp_path, readings, shuffled):
+    store = DailyClimateStore(spark, str(tmp_path))
+    _, n_rows = shuffled(lambda: store.add(readings, INITIAL))
+    statuses = store.days_with_status(INITIAL).groupBy("status").count()
+    assert tuples(statuses) == [("unchanged", N_DAYS)] and n_rows < 60
