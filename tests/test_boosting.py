@@ -89,3 +89,32 @@ def test_a_model_of_tens_of_thousands_of_departments_is_refitted_and_stored(wide
     stored = panel.PanelModel.load(wide_panel.sparkSession, str(tmp_path))
     predicted = stored.predict(wide_panel).groupBy("yield", "y_pred").count()
     assert tuples(predicted) == [(0, 0, 209_993), (9, 9, 7)]
+
+
+def test_a_tree_takes_one_job_per_level(spark, rows, learned):
+    context = spark.sparkContext
+    with learned.boost(rows, BoostedTrees(max_depth=3)) as growing:
+        next(growing)
+        context.setLocalProperty("spark.jobGroup.id", "second_tree")
+        try:
+            next(growing)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup("second_tree")) == 3
+
+
+def test_the_refit_runs_beside_the_curve_and_ends_at_its_best_round(rows, monkeypatch):
+    split = panel.split_panel(rows.withColumn("year", 2008 + F.col("row_no") % 7))
+    settings = replace(panel.PANEL_TREES, n_trees=6, max_depth=2)
+    expected = grow(panel.Preprocessing.learn(split), split, settings)
+    grow_tree, rounds = boosting._grow, []
+
+    def recorded(blocks, layout, round_no, reduce_depth):
+        rounds.append(round_no)
+        return grow_tree(blocks, layout, round_no, reduce_depth)
+
+    monkeypatch.setattr(boosting, "_grow", recorded)
+    model = panel.PanelModel.fit(split, settings, patience=2)
+    assert model.trees == settings and np.array_equal(model.fitted, expected)
+    assert sorted(rounds) == sorted([*range(6)] * 2) and 0 not in rounds[rounds.index(5) :]
