@@ -1,7 +1,10 @@
 """Days and readings must cross the network as series, and only where they have to."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tilth.schemas import CLIMATE_READINGS, HARVESTS, YEAR_KEY
 from tilth.settings import PRECIPITATION
 from tilth.sources.csv_files import write_csv
 from tilth.sources.parquet import read_table, write_table
+from tilth.sources.scratch import scratch_folder
 from tilth.streaming.daily_store import DailyClimateStore
 from tilth.streaming.late import INITIAL, FeatureStore
 
@@ -136,3 +140,16 @@ def test_a_store_is_started_with_one_shuffle_of_its_series(spark, tmp_path, read
     _, n_rows = shuffled(lambda: store.add(readings, INITIAL))
     statuses = store.days_with_status(INITIAL).groupBy("status").count()
     assert tuples(statuses) == [("unchanged", N_DAYS)] and n_rows < 60
+
+
+def test_a_refresh_stores_no_copy_of_the_unchanged_days(spark, tmp_path, readings):
+    store = FeatureStore(spark, str(tmp_path / "store"))
+    store.start(readings)
+    scratch = Path(urlparse(scratch_folder(spark, "empty")).path).parent
+    earlier = set(scratch.rglob("part-*.parquet"))
+    late = readings.where(F.dayofyear("time") == 300).withColumn("value", F.lit(50.0))
+    store.refresh(late, "late")
+    added = set(scratch.rglob("part-*.parquet")) - earlier
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in added) < N_DAYS / 10
+    expected = climate_features(daily_climate(readings.union(late)))
+    assert tuples(store.features().drop("refreshed")) == tuples(expected)
