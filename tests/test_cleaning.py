@@ -67,3 +67,11 @@ def test_rain_is_averaged_before_it_is_clipped(spark):
 def test_rain_in_metres_can_be_scaled(spark):
     readings = frame(spark, CLIMATE_READINGS, [reading("2000-01-01", PRECIPITATION, 0.025)])
     assert tuples(daily_climate(readings, precip_scale=1000), "precip") == [(25,)]
+
+
+def test_packed_days_are_averaged_without_a_hash_table_of_days(spark, capsys):
+    rain = [reading("2000-01-01", PRECIPITATION, value) for value in (1.0, 2.0, 6.0)]
+    days = daily_climate(frame(spark, CLIMATE_READINGS, rain).repartition(3), packed=True)
+    days.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert tuples(days, "precip") == [(3,)]
