@@ -1,9 +1,11 @@
 """Packed shuffles give the rows of plain ones."""
 
 from datetime import datetime
+from itertools import product
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import INF, frame, noon, tuples
@@ -37,3 +39,20 @@ def test_the_batch_limit_is_left_as_it_was(spark):
     session.conf.set(BATCH_SETTING, "1000")
     with packing.short_rows(session):
         assert session.conf.get(BATCH_SETTING) == "1000"
+
+
+def test_streaks_follow_time_and_code_across_packs_and_chunks(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(packing, "CHUNK_ROWS", 20)
+    times = [None, datetime(1969, 12, 31, 23), datetime(2059, 9, 20, 3)]
+    times += [noon("2059-09-10", later) for later in range(30)]
+    dice, keys = Random(1), product([None, "a", "b"], [None, "01", "é"], times)
+    values = [(*key, dice.choice([None, 1.0, *[0.0] * 8])) for key in keys]
+    dice.shuffle(values)
+    rows = frame(spark, "name string, code string, time timestamp_ntz, x double", values)
+    dry, in_order = F.col("x") == 0, Window.partitionBy("name").orderBy("time", "code")
+    last_wet = F.max(F.when(dry, 0).otherwise(F.col("no"))).over(in_order)
+    numbered = rows.withColumn("no", F.row_number().over(in_order))
+    expected = numbered.select(*rows.columns, F.col("no") - last_wet)
+    found = packing.repartition_packed(rows.coalesce(2), ["name"], ["code"], {"streak": dry})
+    assert tuples(found) == tuples(expected)

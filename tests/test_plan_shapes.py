@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import daily, frame
 from tilth.catalog import named_queries
 from tilth.features.yearly import climate_features
 from tilth.operators.joins import split_by_key_filter
 from tilth.operators.ordering import top_rows
-from tilth.schemas import CLIMATE_READINGS, conform
+from tilth.schemas import CLIMATE_READINGS, SILVER_CLIMATE, conform
 from tilth.sources import parquet
 
 QUERIES = named_queries()
@@ -106,3 +107,8 @@ def test_filters_and_projections_reach_the_scan(spark, small_dir, plan_of, name,
 def test_grids_and_pairings_need_no_product_and_no_python(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)
+
+
+def test_dry_streaks_take_no_window_over_the_days(spark, plan_of):
+    days = frame(spark, SILVER_CLIMATE, [daily("2000-01-01", 0.0)])
+    assert "Window" not in plan_of(climate_features(days)).rsplit("HashAggregate", 1)[1]

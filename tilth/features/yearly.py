@@ -1,8 +1,8 @@
 """The 16 yearly (gold) features, from the clean daily table.
 
-Dry runs are found by a window over one department's year, which the calendar normally keeps
-small however many raw readings there were. If a feed crowds a year with codes or with times of
-day, the runs are followed across tasks instead. The results are the same either way.
+Dry runs are found within the packed days of one department's year, which the calendar normally
+keeps small however many raw readings there were. If a feed crowds a year with codes or with times
+of day, the runs are followed across tasks instead. The results are the same either way.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def weather_stress(daily: DataFrame, settings: FeatureSettings = FeatureSettings
 
 def seasonal_stats(daily: DataFrame, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Per year: daily mean temperature and total rain, in and outside the growing season."""
-    figures = nan_to_null(daily).groupBy(*YEAR_KEY).agg(*_seasonal_figures(settings))
+    figures = _with_month(nan_to_null(daily)).groupBy(*YEAR_KEY).agg(*_seasonal_figures(settings))
     return figures.select(*YEAR_KEY, *SEASONAL_FEATURES)
 
 
@@ -108,8 +108,8 @@ def climate_features(daily: DataFrame, settings: FeatureSettings = FeatureSettin
             *_spell_figures(settings),
             *_extreme_figures(settings),
             *_seasonal_figures(settings),
-            period_total(in_months(settings.autumn_months), rain).alias("autumn_rain"),
-            period_total(in_months(settings.winter_months), rain).alias("new_year_rain"),
+            period_total(_in(settings.autumn_months), rain).alias("autumn_rain"),
+            period_total(_in(settings.winter_months), rain).alias("new_year_rain"),
         )
     )
     year_before = (
@@ -170,22 +170,23 @@ def _with_count_so_far(
 
 
 def _with_dry_streak(daily: DataFrame, settings: FeatureSettings, *measures: str) -> DataFrame:
-    """Key, rain, ``measures`` and ``dry_streak``: the rows since the year's last one not dry."""
+    """Key, ``month``, rain, ``measures`` and ``dry_streak``: rows since the last one not dry."""
     daily = daily.select(*dict.fromkeys([*_SERIES, *_DAY_ORDER, settings.rain_column, *measures]))
     dry = _is_dry(settings)
     if _has_crowded_year(daily, settings):
         runs = with_running_totals(daily, {"run": (~dry).cast("int")}, _DAY_ORDER, _SERIES)
         streak = {"dry_streak": dry.cast("int")}
-        return with_running_totals(runs, streak, _DAY_ORDER, [*_SERIES, "run"])
-    day_no, so_far = F.col("day_no"), _so_far(_SERIES, _DAY_ORDER)
-    last_wet = F.coalesce(F.max(F.when(~dry, day_no)).over(so_far), F.min(day_no).over(so_far) - 1)
-    return (
-        repartition_packed(daily, _SERIES, ["code_dep"])
-        .sortWithinPartitions(*_SERIES, *_DAY_ORDER)
-        # Only differences within a year are used, so counting through the task saves a window.
-        .withColumn("day_no", F.monotonically_increasing_id())
-        .withColumn("dry_streak", day_no - last_wet)
-    )
+        return _with_month(with_running_totals(runs, streak, _DAY_ORDER, [*_SERIES, "run"]))
+    return _with_month(repartition_packed(daily, _SERIES, ["code_dep"], {"dry_streak": dry}))
+
+
+def _with_month(daily: DataFrame) -> DataFrame:
+    """Work out the month once, and not again for each of the figures that depend on it."""
+    return daily.withColumn("month", F.month("time"))
+
+
+def _in(months: Iterable[int]) -> Column:
+    return F.col("month").isin(list(months))
 
 
 def _spell_figures(settings: FeatureSettings) -> list[Column]:
@@ -206,7 +207,7 @@ def _extreme_figures(settings: FeatureSettings) -> list[Column]:
 
 
 def _seasonal_figures(settings: FeatureSettings) -> list[Column]:
-    growing = in_months(settings.growing_months)
+    growing = _in(settings.growing_months)
     statistics = {"max": F.max, "mean": F.avg, "min": F.min, "std": F.stddev_samp}
     figures = []
     for name, in_season in {"growing": growing, "non_growing": ~growing}.items():
