@@ -3,6 +3,7 @@
 from collections import defaultdict
 from dataclasses import replace
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -226,3 +227,12 @@ def test_a_real_fit_ends_on_patience(spark, small_dir):
     hasty = replace(panel.PANEL_TREES, learning_rate=1.0, max_depth=3)
     curve = panel.validation_curve(rows, hasty, patience=3, first_budget=15)
     assert len(curve.rmse) == curve.best_round + 3 < curve.max_rounds
+
+
+def test_candidates_share_one_preparation_of_the_training_rows(tmp_path, gold, monkeypatch):
+    steps = {"learn_medians": learn_medians, "training_examples": training_examples}
+    spies = {name: Mock(wraps=step) for name, step in steps.items()}
+    for name, spy in spies.items():
+        monkeypatch.setattr(f"tilth.models.yield_model.{name}", spy)
+    ranked = compare_regressors(gold, [BoostedTrees(1, 1), LinearRegression()], str(tmp_path))
+    assert ranked.count() == 2 and [spy.call_count for spy in spies.values()] == [1, 1]

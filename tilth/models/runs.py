@@ -14,7 +14,7 @@ from tilth.features.datasets import GoldDatasets
 from tilth.models.encoding import DepartmentCodes
 from tilth.models.metrics import SCORES, regression_metrics
 from tilth.models.regressors import BoostedTrees, LinearRegression, RandomForest, Regressor
-from tilth.models.yield_model import YieldModel
+from tilth.models.yield_model import TrainingSet, YieldModel
 from tilth.operators.ordering import top_rows
 from tilth.operators.tables import literal_table, union_all
 from tilth.schemas import DOUBLE, LONG, TEXT, Table
@@ -84,7 +84,11 @@ class Run:
 
     def evaluate(self, gold: GoldDatasets, codes: DepartmentCodes) -> YieldModel:
         """Fit on the training rows; store the model, its parameters and its validation scores."""
-        model = YieldModel.fit(gold.training, codes, self.regressor)
+        return self.evaluate_prepared(gold, TrainingSet.prepare(gold.training, codes))
+
+    def evaluate_prepared(self, gold: GoldDatasets, training: TrainingSet) -> YieldModel:
+        """``evaluate``, given the prepared training rows of ``gold``."""
+        model = training.fit(self.regressor)
         model.save(self.evaluated_model_dir)
         settings = {"model_type": self.regressor.name, **asdict(self.regressor)}
         parameters = [
@@ -141,7 +145,8 @@ def compare_regressors(
         Run(models_dir, f"{experiment}_{number}", regressor)
         for number, regressor in enumerate(candidates, start=1)
     ]
-    run_together(spark, [partial(run.evaluate, gold, codes) for run in runs])
+    training = TrainingSet.prepare(gold.training, codes)
+    run_together(spark, [partial(run.evaluate_prepared, gold, training) for run in runs])
     records = union_all(
         run.record(spark).select(
             F.lit(run.regressor.name).alias("model_type"),

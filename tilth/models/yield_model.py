@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tilth.functions.text import recode
 from tilth.models.encoding import DepartmentCodes
 from tilth.models.imputation import FillValues, learn_medians
-from tilth.models.regressors import Regressor, fit_regressor, regressor_named, with_features
+from tilth.models.regressors import Regressor, regressor_named, training_examples, with_features
 from tilth.schemas import CLIMATE_FEATURES, DEPARTMENT_YEAR
 from tilth.settings import SCENARIO_LABELS
 from tilth.sources.files import read_json, require_paths, write_json
@@ -20,6 +20,27 @@ from tilth.sources.files import read_json, require_paths, write_json
 MODEL_FEATURES = ["dep_code", *CLIMATE_FEATURES]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled gold rows, prepared once for any number of fits."""
+
+    examples: DataFrame
+    codes: DepartmentCodes
+    fill_values: FillValues
+
+    @classmethod
+    def prepare(cls, training: DataFrame, codes: DepartmentCodes) -> TrainingSet:
+        """Encode and store the rows. Those with null features are kept, at the median."""
+        fill_values = learn_medians(training, CLIMATE_FEATURES)
+        rows = with_features(codes.encode(training), MODEL_FEATURES, fill_values)
+        return cls(training_examples(rows), codes, fill_values)
+
+    def fit(self, regressor: Regressor) -> YieldModel:
+        """Learn one model from the rows."""
+        fitted = regressor.estimator().fit(self.examples)
+        return YieldModel(regressor, fitted, self.codes, self.fill_values)
+
+
 @dataclass(frozen=True)
 class YieldModel:
     """A fitted regressor with the department codes and fill values that prepare its input."""
@@ -32,9 +53,7 @@ class YieldModel:
     @classmethod
     def fit(cls, training: DataFrame, codes: DepartmentCodes, regressor: Regressor) -> YieldModel:
         """Learn from labelled gold rows. Rows with null features are kept, at the median."""
-        fill_values = learn_medians(training, CLIMATE_FEATURES)
-        examples = with_features(codes.encode(training), MODEL_FEATURES, fill_values)
-        return cls(regressor, fit_regressor(examples, regressor), codes, fill_values)
+        return TrainingSet.prepare(training, codes).fit(regressor)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``y_pred`` to gold rows, whose departments must all have a code."""
